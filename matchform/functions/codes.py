@@ -14,7 +14,7 @@ DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 def strict_date(text: Column) -> Column:
     """Parse a ``yyyy-mm-dd`` string; null when absent or not a calendar date."""
-    return F.when(text.rlike(DATE_PATTERN), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def first_date(dates: Column) -> Column:

@@ -185,6 +185,8 @@ def form_rows(
     half_life: float | str = DEFAULT_HALF_LIFE,
     bucket_days: int = DEFAULT_BUCKET_DAYS,
     keys: Sequence[str] = (),
+    teams: DataFrame | None = None,
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """Match-level decayed sums for both sides, carrying the match attributes.
 
@@ -192,9 +194,15 @@ def form_rows(
     ``team_0, team_1, home_adv_0, start_date, result`` and ``m_0``, ``m_1`` for
     all eight measures.  Match attributes travel as grouping keys, so the
     pivot stays a hash aggregate.
+
+    ``teams`` (a ``team`` column) limits the summed histories to those teams
+    and ``only`` (a ``match_id`` column) the returned matches; a match of
+    ``only`` needs both its teams in ``teams``.
     """
     keys = list(keys)
     rows = _measure_rows_with_match(base, keys)
+    if teams is not None:
+        rows = rows.join(teams.select("team"), "team", "left_semi")
     sums = decayed_prior_sums(
         rows,
         MEASURES,
@@ -202,6 +210,8 @@ def form_rows(
         half_life=half_life,
         bucket_days=bucket_days,
     )
+    if only is not None:
+        sums = sums.join(only.select("match_id"), "match_id", "left_semi")
     return _pivot(sums, [*keys, "match_id", "start_date", "team_0", "team_1", "home_adv_0", "result"])
 
 
@@ -250,13 +260,16 @@ def feature_table(
     base: DataFrame,
     half_life: float = DEFAULT_HALF_LIFE,
     bucket_days: int = DEFAULT_BUCKET_DAYS,
+    teams: DataFrame | None = None,
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """Home advantage and recency-weighted pre-match form of both teams.
 
     Only matches where both sides have usable history are kept; ratios are
-    rounded half to even at 2 decimals.
+    rounded half to even at 2 decimals.  ``teams`` and ``only`` restrict the
+    work as in ``form_rows`` (used to refresh part of a stored table).
     """
-    wide = form_rows(base, half_life, bucket_days)
+    wide = form_rows(base, half_life, bucket_days, teams=teams, only=only)
     return wide.where(usable_history()).select(*_feature_select())
 
 
