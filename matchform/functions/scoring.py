@@ -31,26 +31,11 @@ def over_stats(over: Column) -> Column:
 
     A missing or empty delivery list gives zeros.
     """
-    init = F.struct(
-        _zero().alias("runs"),
-        _zero().alias("wickets"),
-        _zero().alias("extras"),
-        _zero().alias("deliveries"),
-    )
-
-    def step(acc: Column, d: Column) -> Column:
-        return F.struct(
-            (acc["runs"] + F.coalesce(d["runs"]["total"].cast("bigint"), _zero())).alias("runs"),
-            (acc["wickets"] + F.when(d["wickets"].isNotNull(), 1).otherwise(0)).alias("wickets"),
-            (acc["extras"] + F.coalesce(d["runs"]["extras"].cast("bigint"), _zero())).alias(
-                "extras"
-            ),
-            (acc["deliveries"] + 1).alias("deliveries"),
-        )
-
-    return F.coalesce(
-        F.aggregate(over["deliveries"], init, step),
-        init,
+    return F.struct(
+        _delivery_sum(over, lambda d: d["runs"]["total"]).alias("runs"),
+        _wicket_balls(over).alias("wickets"),
+        _delivery_sum(over, lambda d: d["runs"]["extras"]).alias("extras"),
+        F.coalesce(F.size(over["deliveries"]), F.lit(0)).cast("bigint").alias("deliveries"),
     )
 
 
@@ -63,31 +48,50 @@ def counted_overs(overs: Column, cutoff: Column | int = MAX_OVERS) -> Column:
     return F.filter(overs, lambda o: (o["over"] < c) & (c > 0))
 
 
+def _over_sum(overs: Column, per_over) -> Column:
+    """Sum of ``per_over(over)`` (a bigint) over a list of overs; 0 for none."""
+    return F.coalesce(F.aggregate(overs, _zero(), lambda acc, o: acc + per_over(o)), _zero())
+
+
+def _delivery_sum(over: Column, value) -> Column:
+    """Sum of ``value(delivery)`` over one over's deliveries; 0 for none."""
+    return F.coalesce(
+        F.aggregate(
+            over["deliveries"],
+            _zero(),
+            lambda acc, d: acc + F.coalesce(value(d).cast("bigint"), _zero()),
+        ),
+        _zero(),
+    )
+
+
+def _wicket_balls(over: Column) -> Column:
+    return F.coalesce(
+        F.size(F.filter(over["deliveries"], lambda d: d["wickets"].isNotNull())), F.lit(0)
+    ).cast("bigint")
+
+
 def innings_card(innings: Column, cutoff: Column | int = MAX_OVERS) -> Column:
     """Scorecard struct of one innings over the overs numbered below ``cutoff``.
 
     Fields: ``team, counted, runs, wickets, extras, overs, balls, deliveries``
     where ``counted`` is the number of counted overs.  With no counted overs
-    every count is 0 (a zero card).
+    every count is 0 (a zero card).  Each total is one fold with a primitive
+    accumulator: folding a struct allocates a row per step and is several
+    times slower.
     """
-    stats = F.transform(counted_overs(innings["overs"], cutoff), over_stats)
-    k = F.coalesce(F.size(stats), F.lit(0)).cast("bigint")
-    last_balls = F.coalesce(F.try_element_at(stats, F.lit(-1))["deliveries"], _zero())
+    counted = counted_overs(innings["overs"], cutoff)
+    k = F.coalesce(F.size(counted), F.lit(0)).cast("bigint")
+    last = F.try_element_at(counted, F.lit(-1))
+    last_balls = F.coalesce(F.size(last["deliveries"]), F.lit(0)).cast("bigint")
     whole = F.when(k > 0, k - 1 + F.floor(last_balls / 6)).otherwise(_zero()).cast("bigint")
     balls = F.when(k > 0, last_balls % 6).otherwise(_zero()).cast("bigint")
-
-    def total(field: str) -> Column:
-        return F.coalesce(
-            F.aggregate(stats, _zero(), lambda acc, s: acc + s[field]),
-            _zero(),
-        )
-
     return F.struct(
         innings["team"].alias("team"),
         k.alias("counted"),
-        total("runs").alias("runs"),
-        total("wickets").alias("wickets"),
-        total("extras").alias("extras"),
+        _over_sum(counted, lambda o: _delivery_sum(o, lambda d: d["runs"]["total"])).alias("runs"),
+        _over_sum(counted, _wicket_balls).alias("wickets"),
+        _over_sum(counted, lambda o: _delivery_sum(o, lambda d: d["runs"]["extras"])).alias("extras"),
         whole.alias("overs"),
         balls.alias("balls"),
         (whole * 6 + balls).alias("deliveries"),

@@ -55,10 +55,9 @@ def rejected_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def base_table_strict(spark: SparkSession, folder: str) -> DataFrame:
-    """Strict build: fails naming the first bad match, else returns the stored base table."""
+    """Strict build: one row saying whether it built or which match stopped it."""
     out = jobs.Tables(run_folder(spark, "base_table_strict"))
-    jobs.build_base(spark, _docs(spark, folder), read_venues(spark, folder), out, strict=True)
-    return jobs.stored_base(spark, out)
+    return jobs.strict_build_report(spark, _docs(spark, folder), read_venues(spark, folder), out)
 
 
 def feature_table(spark: SparkSession, folder: str) -> DataFrame:
