@@ -38,7 +38,7 @@ from pyspark.sql import types as T
 from matchform.functions.codes import day_number
 
 DEFAULT_HALF_LIFE = 180.0
-DEFAULT_BUCKET_DAYS = 32
+DEFAULT_BUCKET_DAYS = 7
 # Largest bucket width, in half-lives, so that in-bucket factors stay <= 2^64.
 MAX_BUCKET_HALF_LIVES = 64
 

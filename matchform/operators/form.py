@@ -99,7 +99,7 @@ def team_form(
     )
 
 
-def prior_totals(base: DataFrame, bucket_days: int = 366) -> DataFrame:
+def prior_totals(base: DataFrame, bucket_days: int = DEFAULT_BUCKET_DAYS) -> DataFrame:
     """Per team and match, plain career totals over the team's earlier matches."""
     sums = decayed_prior_sums(measure_rows(base), MEASURES, half_life=None, bucket_days=bucket_days)
     return sums.select(

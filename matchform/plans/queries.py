@@ -17,7 +17,7 @@ from matchform.operators import form, matches, model, quality, reports
 from matchform.operators.decay import decay_weights as weights_of
 from matchform.operators.lookups import roster_only
 from matchform.plans import jobs
-from matchform.plans.workspace import run_folder
+from matchform.plans.workspace import checkpoint_root, run_folder
 from matchform.sources.tables import read_match_docs, read_roster, read_venues
 
 
@@ -29,6 +29,18 @@ def _base(spark: SparkSession, folder: str) -> DataFrame:
     return matches.base_table(_docs(spark, folder), read_venues(spark, folder))
 
 
+def _base_cut(spark: SparkSession, folder: str) -> DataFrame:
+    """The base table, checkpointed for queries that read it more than once.
+
+    The decayed sums read their input twice (per-bucket totals and the
+    per-match window), so the documents are scored once and the thin result is
+    written to the shared checkpoint folder; a lost executor then recomputes
+    from there.
+    """
+    checkpoint_root(spark)
+    return _base(spark, folder).checkpoint()
+
+
 def _verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return matches.verdicts(_docs(spark, folder), read_venues(spark, folder))
 
@@ -37,6 +49,11 @@ def _roster_base(spark: SparkSession, folder: str) -> DataFrame:
     return roster_only(_base(spark, folder), read_roster(spark, folder))
 
 
+def _roster_base_cut(spark: SparkSession, folder: str) -> DataFrame:
+    checkpoint_root(spark)
+    return _roster_base(spark, folder).checkpoint()
+
+
 # Stored tables ---------------------------------------------------------------
 
 
@@ -185,43 +202,43 @@ def distinct_teams(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decay_weights(spark: SparkSession, folder: str) -> DataFrame:
-    return weights_of(_base(spark, folder))
+    return weights_of(_base_cut(spark, folder))
 
 
 def team_form(spark: SparkSession, folder: str) -> DataFrame:
-    return form.team_form(_base(spark, folder))
+    return form.team_form(_base_cut(spark, folder))
 
 
 def prior_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return form.prior_totals(_base(spark, folder))
+    return form.prior_totals(_base_cut(spark, folder))
 
 
 def pre_match_sums(spark: SparkSession, folder: str) -> DataFrame:
-    return form.pre_match_sums(_base(spark, folder))
+    return form.pre_match_sums(_base_cut(spark, folder))
 
 
 def full_grid_form(spark: SparkSession, folder: str) -> DataFrame:
-    return form.full_grid_form(_base(spark, folder), read_roster(spark, folder))
+    return form.full_grid_form(_base_cut(spark, folder), read_roster(spark, folder))
 
 
 def latest_team_form(spark: SparkSession, folder: str) -> DataFrame:
-    return form.latest_team_form(_base(spark, folder))
+    return form.latest_team_form(_base_cut(spark, folder))
 
 
 def half_life_grid(spark: SparkSession, folder: str) -> DataFrame:
-    return form.half_life_grid(_base(spark, folder))
+    return form.half_life_grid(_base_cut(spark, folder))
 
 
 def roster_feature_table(spark: SparkSession, folder: str) -> DataFrame:
-    return form.feature_table(_roster_base(spark, folder))
+    return form.feature_table(_roster_base_cut(spark, folder))
 
 
 def labelled_features(spark: SparkSession, folder: str) -> DataFrame:
-    return form.labelled_features(_base(spark, folder))
+    return form.labelled_features(_base_cut(spark, folder))
 
 
 def form_calibration(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.form_calibration(form.labelled_features(_base(spark, folder)))
+    return reports.form_calibration(form.labelled_features(_base_cut(spark, folder)))
 
 
 # Outcome model --------------------------------------------------------------------
@@ -229,12 +246,12 @@ def form_calibration(spark: SparkSession, folder: str) -> DataFrame:
 
 def outcome_model(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the outcome model on all labelled matches; one row per coefficient."""
-    labelled = form.labelled_features(_base(spark, folder))
+    labelled = form.labelled_features(_base_cut(spark, folder))
     return model.coefficients(model.fit(labelled))
 
 
 def outcome_model_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     """Fit on the earlier matches, score the later ones held out by date."""
-    labelled = form.labelled_features(_base(spark, folder))
+    labelled = form.labelled_features(_base_cut(spark, folder))
     return model.evaluate_by_date(labelled)
 
