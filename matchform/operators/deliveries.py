@@ -1,18 +1,21 @@
 """Nested documents -> deliveries, overs, innings scorecards, fall of wickets.
 
-All of these read the current well-formed version of each match.  The dedup
-shuffle on ``match_id`` carries the innings arrays once; everything after it
-is narrow: ``posexplode`` keeps list positions, higher-order functions score
-overs in place, and the fall-of-wickets window is clustered by
-``(match_id, innings_no)``, which the dedup's hash partitioning on ``match_id``
-already satisfies, so it adds a sort but no second shuffle.
+All of these read the current well-formed version of each match.  Tables
+that reduce a document (per-innings scorecards, per-over summaries) score
+every landing inside its own row first and only then drop superseded
+landings, so the dedup shuffle on ``match_id`` carries small arrays of
+numbers instead of the nested innings.  Ball-level tables (``deliveries``,
+``fall_of_wickets``) are as large as the input, so they dedup the innings
+arrays first; the fall-of-wickets window is clustered by
+``(match_id, innings_no)``, which the dedup's hash partitioning on
+``match_id`` already satisfies, so it adds a sort but no second shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchform.functions import scoring
@@ -71,19 +74,51 @@ def deliveries(docs: DataFrame) -> DataFrame:
     )
 
 
-def over_summary(docs: DataFrame) -> DataFrame:
-    """Per listed over: runs, wicket balls, extras and listed deliveries."""
-    s = scoring.over_stats(F.col("ov"))
-    return over_rows(docs).select(
+def current_reduced(docs: DataFrame, reduced: Column) -> DataFrame:
+    """``match_id`` and ``_r``, a value computed per landing, for current well-formed documents.
+
+    ``reduced`` is evaluated on every landing before the dedup, so only it
+    crosses the shuffle.
+    """
+    landed = docs_ops.landed_documents(docs).select(
         "match_id",
-        "innings_no",
-        "over_pos",
-        "over_no",
-        s["runs"].alias("runs"),
-        s["wickets"].alias("wickets"),
-        s["extras"].alias("extras"),
-        s["deliveries"].alias("deliveries"),
+        "path",
+        "received_at",
+        docs_ops.is_malformed().alias("_malformed"),
+        reduced.alias("_r"),
     )
+    return docs_ops.latest(landed).where(~F.col("_malformed")).select("match_id", "_r")
+
+
+def per_innings(build) -> Column:
+    """One array of all ``build(innings, innings_no)`` arrays over a document's innings.
+
+    ``build`` returns an array of structs for one innings (``innings_no`` counts
+    from 1); an innings that yields null contributes nothing.
+    """
+    arrays = F.transform(F.col("innings"), lambda inn, i: build(inn, (i + 1).cast("int")))
+    return F.flatten(F.filter(arrays, lambda a: a.isNotNull()))
+
+
+def _over_rows(inn: Column, innings_no: Column) -> Column:
+    def one(o: Column, pos: Column) -> Column:
+        s = scoring.over_stats(o)
+        return F.struct(
+            innings_no.alias("innings_no"),
+            pos.cast("int").alias("over_pos"),
+            o["over"].alias("over_no"),
+            s["runs"].alias("runs"),
+            s["wickets"].alias("wickets"),
+            s["extras"].alias("extras"),
+            s["deliveries"].alias("deliveries"),
+        )
+
+    return F.transform(inn["overs"], one)
+
+
+def over_summary(docs: DataFrame) -> DataFrame:
+    """Per listed over: runs, wicket balls, extras and listed deliveries."""
+    return current_reduced(docs, per_innings(_over_rows)).select("match_id", F.inline("_r"))
 
 
 def runs_by_over_number(docs: DataFrame) -> DataFrame:
@@ -127,21 +162,32 @@ def _card_columns(card) -> list:
     ]
 
 
+def _card_struct(card: Column, innings_no: Column, cutoff: Column | None = None) -> Column:
+    head = [innings_no.alias("innings_no")]
+    if cutoff is not None:
+        head.append(cutoff.cast("int").alias("cutoff"))
+    return F.struct(*head, *_card_columns(card))
+
+
 def innings_scorecard(docs: DataFrame, max_overs: int = scoring.MAX_OVERS) -> DataFrame:
     """Scorecard of every listed innings over its overs numbered below ``max_overs``."""
-    card = scoring.innings_card(F.col("inn"), max_overs)
-    return innings_rows(docs).select("match_id", "innings_no", *_card_columns(card))
+
+    def cards(inn: Column, innings_no: Column) -> Column:
+        return F.array(_card_struct(scoring.innings_card(inn, max_overs), innings_no))
+
+    return current_reduced(docs, per_innings(cards)).select("match_id", F.inline("_r"))
 
 
 def scorecard_at_over(docs: DataFrame, cutoffs: Sequence[int] = (10, 20, 30, 40, 50)) -> DataFrame:
     """Innings scorecards after each over cutoff (repeated cutoffs give one row)."""
-    distinct = sorted({int(c) for c in cutoffs})
-    cut = F.explode(F.array(*[F.lit(c) for c in distinct])).alias("cutoff")
-    rows = innings_rows(docs).select("match_id", "innings_no", "inn", cut)
-    card = scoring.innings_card(F.col("inn"), F.col("cutoff"))
-    return rows.select(
-        "match_id", "innings_no", F.col("cutoff").cast("int").alias("cutoff"), *_card_columns(card)
-    )
+    distinct = F.array(*[F.lit(c) for c in sorted({int(c) for c in cutoffs})])
+
+    def cards(inn: Column, innings_no: Column) -> Column:
+        return F.transform(
+            distinct, lambda c: _card_struct(scoring.innings_card(inn, c), innings_no, c)
+        )
+
+    return current_reduced(docs, per_innings(cards)).select("match_id", F.inline("_r"))
 
 
 def fall_of_wickets(docs: DataFrame, max_overs: int = scoring.MAX_OVERS) -> DataFrame:

@@ -19,9 +19,24 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over at least as many tasks as the cluster has cores.
+
+    Scoring nested documents is CPU work done per row.  A Parquet file splits
+    only at row-group boundaries, so a table of few large row groups would be
+    scored by a handful of tasks; then a round-robin repartition (a shuffle of
+    that small input) lets every core work.  A large input already has more
+    splits than cores and is returned unchanged, adding no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_match_docs(spark: SparkSession, folder: str) -> DataFrame:
-    """The landed-documents table ``match_docs`` of ``folder``."""
-    return spark.read.parquet(table_path(folder, "match_docs"))
+    """The landed-documents table ``match_docs`` of ``folder``, spread over the cores."""
+    return spread(spark.read.parquet(table_path(folder, "match_docs")))
 
 
 def read_venues(spark: SparkSession, folder: str) -> DataFrame:
