@@ -210,3 +210,26 @@ def fall_of_wickets(docs: DataFrame, max_overs: int = scoring.MAX_OVERS) -> Data
         "over_no",
         "ball_pos",
     )
+
+
+def first_innings_cards(docs: DataFrame, cutoffs: Sequence[int] = (10, 20, 30, 40, 50)) -> DataFrame:
+    """Runs and wickets of each current document's first innings after each over cutoff.
+
+    Columns ``match_id, cutoff, runs, wickets``; a document without innings
+    gives no rows.  Cards are scored per landing, so only these few numbers
+    cross the dedup shuffle.
+    """
+    distinct = F.array(*[F.lit(c) for c in sorted({int(c) for c in cutoffs})])
+    first = F.get(F.col("innings"), 0)
+    cards = F.when(
+        first.isNotNull(),
+        F.transform(
+            distinct,
+            lambda c: F.struct(
+                c.cast("int").alias("cutoff"),
+                scoring.innings_card(first, c)["runs"].alias("runs"),
+                scoring.innings_card(first, c)["wickets"].alias("wickets"),
+            ),
+        ),
+    )
+    return current_reduced(docs, cards).select("match_id", F.inline("_r"))

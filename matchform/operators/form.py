@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchform.functions.codes import home_advantage, ratio, round_half_even
@@ -467,3 +467,74 @@ def fixture_features(
         *ratio_columns(1),
     )
 
+
+
+def team_rankings(
+    base: DataFrame,
+    as_of=None,
+    half_life: float = DEFAULT_HALF_LIFE,
+    max_teams: int = 100_000,
+) -> DataFrame:
+    """Teams ranked by recency-weighted win percentage as of day ``as_of``.
+
+    ``as_of`` defaults to the day after the last match.  A team's win
+    percentage as of day D is ``100 * W / M`` over its matches dated before D,
+    with both sums weighted ``2^(-(D - d_j) / half_life)``, rounded half to
+    even at 2 decimals; ranks follow that rounded value (equal values share a
+    rank, as ``rank`` does).  The same figures one calendar month earlier give
+    ``previous_rank`` (null for a team with no match before then), and
+    ``movement`` is ``previous_rank - rank``: positive means the team rose.
+
+    Both dates are summed in one grouped pass with partial aggregation, so a
+    hot team costs one row per task.  The ranking windows see one row per
+    team; that table's size is checked against ``max_teams`` before a
+    single task ranks it.
+    """
+    if half_life <= 0:
+        raise ValueError("half_life must be positive")
+    if as_of is None:
+        day = base.agg(F.date_add(F.max("start_date"), 1)).scalar()
+    else:
+        day = F.lit(as_of).cast("date")
+    before = F.add_months(day, -1)
+    rows = measure_rows(base).select("team", "start_date", "wins", "matches").where(
+        F.col("start_date") < day
+    )
+
+    def weighted(value: str, at: Column) -> Column:
+        w = F.pow(F.lit(2.0), -F.datediff(at, F.col("start_date")).cast("double") / F.lit(float(half_life)))
+        return F.sum(F.when(F.col("start_date") < at, F.col(value).cast("double") * w))
+
+    sums = rows.groupBy("team").agg(
+        F.count(F.lit(1)).alias("matches"),
+        weighted("wins", day).alias("w_now"),
+        weighted("matches", day).alias("m_now"),
+        weighted("wins", before).alias("w_then"),
+        weighted("matches", before).alias("m_then"),
+    )
+    n_teams = sums.agg(F.count(F.lit(1))).scalar()
+    table = sums.select(
+        F.when(n_teams <= max_teams, F.col("team"))
+        .otherwise(F.raise_error(F.lit("too many teams to rank in one task")))
+        .alias("team"),
+        "matches",
+        round_half_even(ratio(F.col("w_now") * 100, F.col("m_now"))).alias("win_percentage"),
+        round_half_even(ratio(F.col("w_then") * 100, F.col("m_then"))).alias("_then"),
+    )
+    now = Window.orderBy(F.col("win_percentage").desc())
+    then = Window.partitionBy(F.col("_then").isNull()).orderBy(F.col("_then").desc())
+    ranked = table.select(
+        "team",
+        "matches",
+        "win_percentage",
+        F.rank().over(now).cast("int").alias("rank"),
+        F.when(F.col("_then").isNotNull(), F.rank().over(then)).cast("int").alias("previous_rank"),
+    )
+    return ranked.select(
+        "team",
+        "matches",
+        "win_percentage",
+        "rank",
+        "previous_rank",
+        (F.col("previous_rank") - F.col("rank")).cast("int").alias("movement"),
+    )

@@ -7,7 +7,7 @@ matches, a busy venue country) costs one row per task, not one row per match.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchform.functions.codes import batting_first, ratio
@@ -187,3 +187,67 @@ def form_calibration(labelled: DataFrame) -> DataFrame:
     return agg.select(
         "bucket", "matches", "side0_wins", (F.col("side0_wins") / F.col("matches")).alias("side0_share")
     )
+
+
+def chase_outcomes(base: DataFrame, band_width: float = 0.5) -> DataFrame:
+    """How often the chasing side won, per band of the required run rate.
+
+    The target is the first-innings total plus one and the required rate is
+    target / 50 overs, known at the start of the second innings.  Bands are
+    ``band_width`` runs per over wide and named by their lower bound; the band
+    is found with integer arithmetic on the target, so band edges are exact.
+    """
+    runs_per_band = int(round(band_width * 50))
+    if runs_per_band <= 0 or runs_per_band != band_width * 50:
+        raise ValueError("band_width must be a positive multiple of 0.02")
+    first = _first_runs(base)
+    target = F.col("first_runs") + 1
+    band = F.floor(target / runs_per_band).cast("bigint")
+    agg = first.groupBy(band.alias("_band")).agg(
+        _count().alias("matches"),
+        F.count_if(F.col("result") != F.col("first_side")).alias("chase_wins"),
+        F.min(target).cast("bigint").alias("min_target"),
+        F.max(target).cast("bigint").alias("max_target"),
+    )
+    return agg.select(
+        (F.col("_band") * runs_per_band / 50.0).alias("rate_band"),
+        "min_target",
+        "max_target",
+        "matches",
+        "chase_wins",
+        (F.col("chase_wins") / F.col("matches")).alias("chase_share"),
+    )
+
+
+def venue_par_by_over(cards: DataFrame, base: DataFrame) -> DataFrame:
+    """Typical first-innings score per venue country after each over cutoff.
+
+    ``cards`` holds ``match_id, cutoff, runs, wickets`` (see
+    ``deliveries.first_innings_cards``); only base matches count.  ``par_runs``
+    is the exact median (the lower middle value, as ``percentile_disc(0.5)``),
+    found from a histogram of scores: a per-(country, cutoff, runs) count is
+    a map-side combined aggregate, and the running count that locates the
+    median runs over one group's distinct scores, a few hundred rows at most
+    however many matches a hot country has.
+    """
+    rows = cards.join(base.select("match_id", "country"), "match_id")
+    hist = rows.groupBy("country", "cutoff", "runs").agg(
+        _count().alias("n"), F.sum("wickets").cast("bigint").alias("wk")
+    )
+    group = Window.partitionBy("country", "cutoff")
+    running = group.orderBy("runs").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    located = hist.select(
+        "country",
+        "cutoff",
+        "runs",
+        "n",
+        "wk",
+        F.sum("n").over(running).alias("_cum"),
+        F.sum("n").over(group).alias("_total"),
+    )
+    return located.groupBy("country", "cutoff").agg(
+        F.sum("n").alias("innings"),
+        (F.sum(F.col("runs") * F.col("n")) / F.sum("n")).alias("mean_runs"),
+        (F.sum("wk") / F.sum("n")).alias("mean_wickets"),
+        F.min(F.when(F.col("_cum") * 2 >= F.col("_total"), F.col("runs"))).cast("bigint").alias("par_runs"),
+    )

@@ -657,6 +657,80 @@ FROM cur"""
 )
 
 
+CHASE_OUTCOMES_SQL = (
+    "WITH "
+    + BASE_CTE
+    + """,
+chases AS (
+  SELECT CASE WHEN xor(toss_winner, toss_decision) = 0 THEN runs_0 ELSE runs_1 END + 1 AS target,
+         result <> xor(toss_winner, toss_decision) AS chased
+  FROM base
+),
+banded AS (SELECT target // 25 AS band, target, chased FROM chases)
+SELECT band * 25 / 50.0 AS rate_band, min(target) AS min_target, max(target) AS max_target,
+       count(*) AS matches, count(*) FILTER (WHERE chased) AS chase_wins,
+       count(*) FILTER (WHERE chased) / count(*) AS chase_share
+FROM banded GROUP BY band"""
+)
+
+VENUE_PAR_BY_OVER_SQL = (
+    "WITH "
+    + BASE_CTE
+    + """,
+first_cards AS (
+  SELECT c.match_id, CAST(k.cutoff AS INTEGER) AS cutoff, """
+    + _card("list_filter(c.innings[1].overs, lambda o: o.over < k.cutoff AND k.cutoff > 0)", "")
+    + """
+  FROM wellformed c, (SELECT unnest([10, 20, 30, 40, 50]) AS cutoff) k
+  WHERE len(c.innings) >= 1
+)
+SELECT b.country, f.cutoff, count(*) AS innings, avg(f.runs) AS mean_runs,
+       avg(f.wickets) AS mean_wickets, CAST(quantile_disc(f.runs, 0.5) AS BIGINT) AS par_runs
+FROM first_cards f JOIN base b USING (match_id)
+GROUP BY ALL"""
+)
+
+TEAM_RANKINGS_SQL = (
+    "WITH "
+    + BASE_CTE
+    + PERSPECTIVE_CTE
+    + MEASURES_CTE
+    + """,
+days AS (
+  SELECT max(start_date) + 1 AS now_day, CAST(max(start_date) + 1 - INTERVAL 1 MONTH AS DATE) AS then_day
+  FROM base
+),
+sums AS (
+  SELECT team, count(*) AS matches,
+         sum(wins * pow(2.0, -(now_day - start_date) / 180.0)) AS w_now,
+         sum(matches * pow(2.0, -(now_day - start_date) / 180.0)) AS m_now,
+         sum(wins * pow(2.0, -(then_day - start_date) / 180.0)) FILTER (WHERE start_date < then_day) AS w_then,
+         sum(matches * pow(2.0, -(then_day - start_date) / 180.0)) FILTER (WHERE start_date < then_day) AS m_then
+  FROM measured, days
+  WHERE start_date < now_day
+  GROUP BY team
+),
+pct AS (
+  SELECT team, matches, """
+    + _r(_div("100 * w_now", "m_now"))
+    + " AS win_percentage, "
+    + _r(_div("100 * w_then", "m_then"))
+    + """ AS pct_then
+  FROM sums
+),
+ranked AS (
+  SELECT team, matches, win_percentage,
+         CAST(rank() OVER (ORDER BY win_percentage DESC) AS INTEGER) AS rank,
+         CAST(CASE WHEN pct_then IS NOT NULL
+                   THEN rank() OVER (PARTITION BY pct_then IS NULL ORDER BY pct_then DESC) END AS INTEGER)
+           AS previous_rank
+  FROM pct
+)
+SELECT team, matches, win_percentage, rank, previous_rank, previous_rank - rank AS movement
+FROM ranked"""
+)
+
+
 def all_sql() -> dict[str, str]:
     """Every SQL twin, by the name of the query it states."""
     return {
@@ -683,6 +757,9 @@ def all_sql() -> dict[str, str]:
         "toss_effect": TOSS_EFFECT_SQL,
         "batting_first_record": BATTING_FIRST_RECORD_SQL,
         "event_summary": EVENT_SUMMARY_SQL,
+        "chase_outcomes": CHASE_OUTCOMES_SQL,
+        "venue_par_by_over": VENUE_PAR_BY_OVER_SQL,
+        "team_rankings": TEAM_RANKINGS_SQL,
         "distinct_teams": DISTINCT_TEAMS_SQL,
         "latest_team_form": LATEST_TEAM_FORM_SQL,
         "full_grid_form": FULL_GRID_FORM_SQL,

@@ -190,6 +190,16 @@ def first_innings_score_quantiles(spark: SparkSession, folder: str) -> DataFrame
     return reports.first_innings_score_quantiles(_base(spark, folder))
 
 
+def chase_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.chase_outcomes(_base(spark, folder))
+
+
+def venue_par_by_over(spark: SparkSession, folder: str) -> DataFrame:
+    docs = _docs(spark, folder)
+    base = matches.base_table(docs, read_venues(spark, folder))
+    return reports.venue_par_by_over(balls.first_innings_cards(docs), base)
+
+
 def event_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.event_summary(_base(spark, folder))
 
@@ -225,6 +235,10 @@ def latest_team_form(spark: SparkSession, folder: str) -> DataFrame:
     return form.latest_team_form(_base_cut(spark, folder))
 
 
+def team_rankings(spark: SparkSession, folder: str) -> DataFrame:
+    return form.team_rankings(_base(spark, folder))
+
+
 def half_life_grid(spark: SparkSession, folder: str) -> DataFrame:
     return form.half_life_grid(_base_cut(spark, folder))
 
