@@ -76,18 +76,27 @@ def innings_card(innings: Column, cutoff: Column | int = MAX_OVERS) -> Column:
 
     Fields: ``team, counted, runs, wickets, extras, overs, balls, deliveries``
     where ``counted`` is the number of counted overs.  With no counted overs
-    every count is 0 (a zero card).  Each total is one fold with a primitive
-    accumulator: folding a struct allocates a row per step and is several
-    times slower.
+    every count is 0 (a zero card).
+    """
+    return card_of_counted(innings["team"], counted_overs(innings["overs"], cutoff))
+
+
+def card_of_counted(team: Column, counted: Column) -> Column:
+    """Scorecard struct of an innings from its already filtered list of counted overs.
+
+    Each total is one fold with a primitive accumulator: folding a struct
+    allocates a row per step and is several times slower.  ``counted`` is
+    referenced several times, so callers that score many rows should first
+    project it as a column of its own: Spark then filters the overs once per
+    row instead of once per field.
     """
-    counted = counted_overs(innings["overs"], cutoff)
     k = F.coalesce(F.size(counted), F.lit(0)).cast("bigint")
     last = F.try_element_at(counted, F.lit(-1))
     last_balls = F.coalesce(F.size(last["deliveries"]), F.lit(0)).cast("bigint")
     whole = F.when(k > 0, k - 1 + F.floor(last_balls / 6)).otherwise(_zero()).cast("bigint")
     balls = F.when(k > 0, last_balls % 6).otherwise(_zero()).cast("bigint")
     return F.struct(
-        innings["team"].alias("team"),
+        team.alias("team"),
         k.alias("counted"),
         _over_sum(counted, lambda o: _delivery_sum(o, lambda d: d["runs"]["total"])).alias("runs"),
         _over_sum(counted, _wicket_balls).alias("wickets"),

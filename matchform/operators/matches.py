@@ -32,14 +32,14 @@ MIN_YEAR = 2022
 def _assess_row() -> list[Column]:
     info = F.col("info")
     teams = info["teams"]
-    sorted_teams = F.array_sort(teams)
+    sorted_teams = F.col("_sorted_teams")
     t0 = F.get(sorted_teams, 0)
     t1 = F.get(sorted_teams, 1)
     teams_ok = F.coalesce(
         (F.size(teams) == 2) & t0.isNotNull() & t1.isNotNull() & (t0 != t1), F.lit(False)
     )
-    first = scoring.innings_card(F.get(F.col("innings"), 0))
-    second = scoring.innings_card(F.get(F.col("innings"), 1))
+    first = scoring.card_of_counted(F.col("_team_a"), F.col("_overs_a"))
+    second = scoring.card_of_counted(F.col("_team_b"), F.col("_overs_b"))
     toss_winner = codes.side_code(info["toss"]["winner"], t1)
     toss_decision = codes.decision_code(info["toss"]["decision"])
     return [
@@ -65,10 +65,25 @@ def assess(docs: DataFrame) -> DataFrame:
     """Score and check every landed ``.json`` document, one row per landing.
 
     Keeps ``match_id, path, received_at`` and the per-document verdict inputs;
-    nested arrays are reduced to two scorecard structs.
+    nested arrays are reduced to two scorecard structs.  The counted overs of
+    both innings and the sorted team names are projected first, so each is
+    computed once per document.
     """
     landed = docs_ops.landed_documents(docs)
-    return landed.select("match_id", "path", "received_at", *_assess_row())
+    innings = F.col("innings")
+    staged = landed.select(
+        "match_id",
+        "path",
+        "received_at",
+        "info",
+        "innings",
+        F.array_sort(F.col("info")["teams"]).alias("_sorted_teams"),
+        F.get(innings, 0)["team"].alias("_team_a"),
+        scoring.counted_overs(F.get(innings, 0)["overs"]).alias("_overs_a"),
+        F.get(innings, 1)["team"].alias("_team_b"),
+        scoring.counted_overs(F.get(innings, 1)["overs"]).alias("_overs_b"),
+    )
+    return staged.select("match_id", "path", "received_at", *_assess_row())
 
 
 def rejection_reason() -> Column:
