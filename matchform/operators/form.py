@@ -538,3 +538,84 @@ def team_rankings(
         "previous_rank",
         (F.col("previous_rank") - F.col("rank")).cast("int").alias("movement"),
     )
+
+
+# Columns of a stored team-sums row besides the side, the team and the sums.
+MATCH_ATTRS = ["match_id", "start_date", "team_0", "team_1", "home_adv_0", "result"]
+
+
+def team_match_sums(
+    base: DataFrame,
+    half_life: float = DEFAULT_HALF_LIFE,
+    bucket_days: int = DEFAULT_BUCKET_DAYS,
+) -> DataFrame:
+    """Per team and base match: the match's attributes, the side and the eight pre-match sums.
+
+    The feature table is a function of this table alone (``features_from_sums``),
+    and a stored copy lets a refresh restart a team's history from the sums
+    just before its first change instead of re-summing it all
+    (``refreshed_sums``).
+    """
+    sums = decayed_prior_sums(
+        _measure_rows_with_match(base, []), MEASURES, half_life=half_life, bucket_days=bucket_days
+    )
+    return sums.select(*MATCH_ATTRS, "side", "team", *[F.col(m).cast("double").alias(m) for m in MEASURES])
+
+
+def features_from_sums(sums: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """The feature table of a team-sums table (for the matches of ``only``, if given)."""
+    if only is not None:
+        sums = sums.join(only.select("match_id"), "match_id", "left_semi")
+    return _pivot(sums, MATCH_ATTRS).where(usable_history()).select(*_feature_select())
+
+
+def refreshed_sums(
+    base: DataFrame,
+    stored_sums: DataFrame,
+    since: DataFrame,
+    half_life: float = DEFAULT_HALF_LIFE,
+    bucket_days: int = DEFAULT_BUCKET_DAYS,
+) -> DataFrame:
+    """Team-sums rows of changed teams from their first change on, computed from ``base``.
+
+    ``since`` has one row per changed team: ``team`` and ``since``, the
+    ``(start_date, match_id)`` of its earliest changed match.  ``stored_sums``
+    is the team-sums table from before the change, built with the same
+    half-life.  A team's rows before ``since`` are unchanged, so its history
+    up to then is one seed row at its last earlier match ``p`` holding
+    ``S_p + x_p`` (pre-match sums plus the match's own measures); the bucketed
+    window then sums the seed and the rows from ``since`` on, and
+    ``S_p + x_p`` decays from ``p``'s date exactly as the matches it stands
+    for would.  The work grows with the changed suffix, not the history.
+    ``since`` is one row per team; the joins with it and with the seeds are
+    left to the runtime planner, which broadcasts them at their measured size.
+    """
+    key = F.struct("start_date", "match_id")
+    rows = (
+        _measure_rows_with_match(base, [])
+        .join(since.select("team", "since"), "team")
+        .where(key >= F.col("since"))
+        .drop("since")
+    )
+    before = stored_sums.join(since.select("team", "since"), "team").where(key < F.col("since"))
+    last = before.groupBy("team").agg(
+        F.max_by(F.struct("match_id", "start_date", *MEASURES), key).alias("p")
+    ).select("team", "p.*")
+    own = _measure_rows_with_match(base, []).select(
+        "match_id", "team", *[F.col(m).alias(f"_own_{m}") for m in MEASURES]
+    )
+    seeds = last.join(own, ["match_id", "team"]).select(
+        "match_id",
+        "start_date",
+        *[F.lit(None).alias(c) for c in ("team_0", "team_1", "home_adv_0", "result", "side")],
+        "team",
+        *[(F.col(m) + F.col(f"_own_{m}")).alias(m) for m in MEASURES],
+        F.lit(True).alias("_seed"),
+    )
+    stream = rows.select(
+        *MATCH_ATTRS, "side", "team", *[F.col(m).cast("double").alias(m) for m in MEASURES], F.lit(False).alias("_seed")
+    ).unionByName(seeds)
+    sums = decayed_prior_sums(stream, MEASURES, half_life=half_life, bucket_days=bucket_days)
+    return sums.where(~F.col("_seed")).select(
+        *MATCH_ATTRS, F.col("side").cast("int").alias("side"), "team", *[F.col(m).cast("double").alias(m) for m in MEASURES]
+    )

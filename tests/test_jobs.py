@@ -100,3 +100,37 @@ def test_refresh_equals_full_feature_build(spark, tmp_path):
     # the refresh recomputed the late match's teams' later matches only
     affected = {r.match_id for r in jobs.affected_matches(old_base, jobs.stored_base(spark, out)).collect()}
     assert "h00b" in affected and "h01" in affected
+
+
+def _close_rows(a, b):
+    assert len(a) == len(b)
+    for x, y in zip(a, b):
+        for u, v in zip(x, y):
+            if isinstance(u, float) and isinstance(v, float):
+                assert abs(u - v) <= 1e-9 * max(1.0, abs(v)), (x, y)
+            else:
+                assert u == v, (x, y)
+
+
+def test_seeded_refresh_of_mid_history_changes_equals_full_build(spark, tmp_path):
+    rows = _history(spark)
+    # a late match in mid history, a corrected result and a match that became undecided
+    late = landed("h04b", info(teams=("Aland", "Caldo"), dates=("2023-02-12",), winner="Caldo", toss=("Caldo", "bat")),
+                  TWO, received=T0 + dt.timedelta(days=400))
+    fixed = landed("h08", info(teams=("Aland", "Borea"), dates=("2023-03-23",), winner="Borea", toss=("Aland", "bat")),
+                   TWO, received=T0 + dt.timedelta(days=401))
+    gone = landed("h10", info(winner=None, result="no result"), TWO, received=T0 + dt.timedelta(days=402))
+    out = jobs.Tables(str(tmp_path / "t"))
+    v = venues(spark)
+    jobs.build_base(spark, frame(spark, rows), v, out)
+    jobs.build_features(spark, out)
+    old_base = jobs.stored_base(spark, out).checkpoint()
+    jobs.merge_documents(spark, frame(spark, [late, fixed, gone]), v, out)
+    refreshed = jobs.refresh_features(spark, old_base, out)
+    full_base = matches.base_table(frame(spark, rows + [late, fixed, gone]), v)
+    assert _rows(refreshed) == _rows(form.feature_table(full_base))
+    _close_rows(
+        _rows(jobs.stored(spark, out, jobs.TEAM_SUMS)), _rows(form.team_match_sums(full_base))
+    )
+    since = {r.team: r.since.match_id for r in jobs.first_changes(old_base, jobs.stored_base(spark, out)).collect()}
+    assert since == {"Aland": "h04b", "Caldo": "h04b", "Borea": "h08"}
