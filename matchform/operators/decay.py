@@ -132,14 +132,25 @@ def decayed_prior_sums(
     order_cols: Sequence[str] = ("match_id",),
     half_life: float | str | None = DEFAULT_HALF_LIFE,
     bucket_days: int = DEFAULT_BUCKET_DAYS,
+    weight: Column | str | None = None,
+    plain_type: str = "bigint",
 ) -> DataFrame:
     """Replace each measure column by its decayed sum over strictly earlier rows.
 
     Rows are grouped by ``keys`` (for example a team) and ordered by
     ``(date_col, *order_cols)``.  ``half_life`` is a positive number of days, the
     name of a column holding it (that column must be one of ``keys``), or
-    ``None`` for plain sums.  A row with no earlier row gets 0.
+    ``None`` for plain sums (of type ``plain_type``).  A row with no earlier
+    row gets 0.
+
+    ``weight`` replaces the half-life by any positive weight series ``w``: row
+    *i* then gets ``w_i * sum over earlier rows j of x_j / w_j``, which is the
+    exponential decay when ``w`` is ``2^(-days / H)`` and a plain sum when
+    ``w`` is constant.  It is a plain running sum of ``x / w`` (same buckets,
+    same single shuffle) scaled by the row's own weight.
     """
+    if weight is not None:
+        return _weighted_prior_sums(df, measures, keys, date_col, order_cols, bucket_days, weight)
     keys = list(keys)
     measures = list(measures)
     n = len(measures)
@@ -161,7 +172,7 @@ def decayed_prior_sums(
         lift = F.pow(F.lit(2.0), (F.col("_day") - F.col("_anchor")).cast("double") / F.col("_hl"))
         terms = [(F.col(m).cast("double") * lift).alias(f"t{i}") for i, m in enumerate(measures)]
     else:
-        terms = [F.col(m).cast("bigint").alias(f"t{i}") for i, m in enumerate(measures)]
+        terms = [F.col(m).cast(plain_type).alias(f"t{i}") for i, m in enumerate(measures)]
     staged = staged.select("*", *terms)
 
     totals = staged.groupBy(*keys, "_bucket", "_width", "_hl").agg(
@@ -175,7 +186,7 @@ def decayed_prior_sums(
         .orderBy("_day", *order_cols)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    zero = F.lit(0.0) if decay else F.lit(0).cast("bigint")
+    zero = F.lit(0.0) if decay else F.lit(0).cast(plain_type)
     sums = []
     for i, m in enumerate(measures):
         inside = F.coalesce(F.sum(f"t{i}").over(w), zero)
@@ -189,6 +200,37 @@ def decayed_prior_sums(
     return joined.select(*others, *sums)
 
 
+def _weighted_prior_sums(
+    df: DataFrame,
+    measures: Sequence[str],
+    keys: Sequence[str],
+    date_col: str,
+    order_cols: Sequence[str],
+    bucket_days: int,
+    weight: Column | str,
+) -> DataFrame:
+    """``w_i * sum of x_j / w_j`` over strictly earlier rows, as plain sums of ``x / w``."""
+    w = F.col(weight) if isinstance(weight, str) else weight
+    measures = list(measures)
+    scaled = df.withColumn("_w", w.cast("double"))
+    scaled = scaled.select(
+        *[c for c in scaled.columns if c not in measures],
+        *[(F.col(m).cast("double") / F.col("_w")).alias(m) for m in measures],
+    )
+    sums = decayed_prior_sums(
+        scaled,
+        measures,
+        keys=keys,
+        date_col=date_col,
+        order_cols=order_cols,
+        half_life=None,
+        bucket_days=bucket_days,
+        plain_type="double",
+    )
+    others = [c for c in df.columns if c not in measures]
+    return sums.select(*others, *[(F.col("_w") * F.col(m)).alias(m) for m in measures])
+
+
 def decay_weights(base: DataFrame, half_life: float = DEFAULT_HALF_LIFE) -> DataFrame:
     """Per base match: ``2^(-(days since the earliest start_date) / half_life)``.
 

@@ -187,6 +187,7 @@ def form_rows(
     keys: Sequence[str] = (),
     teams: DataFrame | None = None,
     only: DataFrame | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Match-level decayed sums for both sides, carrying the match attributes.
 
@@ -197,10 +198,12 @@ def form_rows(
 
     ``teams`` (a ``team`` column) limits the summed histories to those teams
     and ``only`` (a ``match_id`` column) the returned matches; a match of
-    ``only`` needs both its teams in ``teams``.
+    ``only`` needs both its teams in ``teams``.  ``weight`` names a column of
+    ``base`` holding any positive weight series to use instead of the
+    half-life (see ``decayed_prior_sums``).
     """
     keys = list(keys)
-    rows = _measure_rows_with_match(base, keys)
+    rows = _measure_rows_with_match(base, keys, [weight] if weight else [])
     if teams is not None:
         rows = rows.join(teams.select("team"), "team", "left_semi")
     sums = decayed_prior_sums(
@@ -209,17 +212,21 @@ def form_rows(
         keys=[*keys, "team"],
         half_life=half_life,
         bucket_days=bucket_days,
+        weight=weight,
     )
+    if weight:
+        sums = sums.drop(weight)
     if only is not None:
         sums = sums.join(only.select("match_id"), "match_id", "left_semi")
     return _pivot(sums, [*keys, "match_id", "start_date", "team_0", "team_1", "home_adv_0", "result"])
 
 
-def _measure_rows_with_match(base: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _measure_rows_with_match(base: DataFrame, keys: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
     """Measure rows that also carry the match's own attributes (no join needed)."""
     sides = F.array(_side(0), _side(1))
     rows = base.select(
         *keys,
+        *extra,
         "match_id",
         "start_date",
         "team_0",
@@ -230,6 +237,7 @@ def _measure_rows_with_match(base: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     return rows.select(
         *keys,
+        *extra,
         "match_id",
         "start_date",
         "team_0",
@@ -262,14 +270,16 @@ def feature_table(
     bucket_days: int = DEFAULT_BUCKET_DAYS,
     teams: DataFrame | None = None,
     only: DataFrame | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Home advantage and recency-weighted pre-match form of both teams.
 
     Only matches where both sides have usable history are kept; ratios are
     rounded half to even at 2 decimals.  ``teams`` and ``only`` restrict the
-    work as in ``form_rows`` (used to refresh part of a stored table).
+    work as in ``form_rows`` (used to refresh part of a stored table);
+    ``weight`` names a base column with a custom weight series.
     """
-    wide = form_rows(base, half_life, bucket_days, teams=teams, only=only)
+    wide = form_rows(base, half_life, bucket_days, teams=teams, only=only, weight=weight)
     return wide.where(usable_history()).select(*_feature_select())
 
 

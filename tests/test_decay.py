@@ -143,3 +143,54 @@ def test_rounding_is_half_even(spark):
     df = spark.createDataFrame([(0.125,), (1.015,), (0.545,), (4.625,), (37 / 8,)], "x double")
     got = [r.y for r in df.select(round_half_even(F.col("x")).alias("y")).collect()]
     assert got == [0.12, 1.02, 0.54, 4.62, 4.62]
+
+
+def test_custom_weight_series_gives_the_decayed_sums(spark):
+    """A weight series 2^(-days / 180) reproduces the half-life form, and a constant one plain sums."""
+    from pyspark.sql import functions as F
+
+    from matchform.operators.decay import decayed_prior_sums
+
+    rows = [
+        ("A", "m1", "2023-01-01", 3),
+        ("A", "m2", "2023-01-01", 5),
+        ("A", "m3", "2023-03-15", 7),
+        ("A", "m4", "2024-08-01", 11),
+        ("B", "m5", "2023-02-01", 13),
+        ("B", "m6", "2023-02-20", 17),
+    ]
+    df = spark.createDataFrame(rows, "team string, match_id string, d string, x bigint").select(
+        "team", "match_id", F.col("d").cast("date").alias("start_date"), "x"
+    )
+    days = F.datediff("start_date", F.lit("2023-01-01").cast("date")).cast("double")
+    weighted = decayed_prior_sums(df, ["x"], weight=F.pow(F.lit(2.0), -days / 180.0))
+    halved = decayed_prior_sums(df, ["x"], half_life=180.0)
+    plain = decayed_prior_sums(df, ["x"], weight=F.lit(2.0))
+    a = {r.match_id: r.x for r in weighted.collect()}
+    b = {r.match_id: r.x for r in halved.collect()}
+    c = {r.match_id: r.x for r in plain.collect()}
+    assert a.keys() == b.keys()
+    for k in a:
+        assert abs(a[k] - b[k]) <= 1e-9 * max(1.0, abs(b[k]))
+    assert c == {"m1": 0.0, "m2": 3.0, "m3": 8.0, "m4": 15.0, "m5": 0.0, "m6": 13.0}
+
+
+def test_feature_table_with_a_weight_column_equals_half_life(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from matchform.operators import form, matches
+    from matchform.sources.tables import read_match_docs, read_venues
+
+    folder = str(data_root / "sf0.001")
+    base = matches.base_table(read_match_docs(spark, folder), read_venues(spark, folder))
+    days = F.datediff("start_date", F.lit("2022-01-01").cast("date")).cast("double")
+    with_w = base.withColumn("w", F.pow(F.lit(2.0), -days / 180.0))
+    got = sorted(tuple(r) for r in form.feature_table(with_w, weight="w").collect())
+    want = sorted(tuple(r) for r in form.feature_table(base).collect())
+    assert len(got) == len(want) > 0
+    for x, y in zip(got, want):
+        for u, v in zip(x, y):
+            if isinstance(u, float) and isinstance(v, float):
+                assert abs(u - v) <= 0.01 + 1e-9
+            else:
+                assert u == v
