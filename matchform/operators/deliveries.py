@@ -4,18 +4,17 @@ All of these read the current well-formed version of each match.  Tables
 that reduce a document (per-innings scorecards, per-over summaries) score
 every landing inside its own row first and only then drop superseded
 landings, so the dedup shuffle on ``match_id`` carries small arrays of
-numbers instead of the nested innings.  Ball-level tables (``deliveries``,
-``fall_of_wickets``) are as large as the input, so they dedup the innings
-arrays first; the fall-of-wickets window is clustered by
-``(match_id, innings_no)``, which the dedup's hash partitioning on
-``match_id`` already satisfies, so it adds a sort but no second shuffle.
+numbers instead of the nested innings; the fall of wickets is reduced the
+same way, to the short list of wicket balls of each innings.  The
+ball-level ``deliveries`` table is as large as the input, so it dedups the
+innings arrays first and explodes after.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchform.functions import scoring
@@ -23,9 +22,12 @@ from matchform.operators import documents as docs_ops
 
 
 def current_innings(docs: DataFrame) -> DataFrame:
-    """``match_id, innings`` of the current version of every well-formed match."""
-    current = docs_ops.current_documents(docs, ["info", "innings"])
-    return docs_ops.well_formed(current).select("match_id", "innings")
+    """``match_id, innings`` of the current version of every well-formed match.
+
+    Only the innings and a malformed flag travel through the dedup shuffle.
+    """
+    current = docs_ops.current_documents(docs, ["innings", docs_ops.is_malformed().alias("_malformed")])
+    return current.where(~F.col("_malformed")).select("match_id", "innings")
 
 
 def innings_rows(docs: DataFrame) -> DataFrame:
@@ -190,26 +192,71 @@ def scorecard_at_over(docs: DataFrame, cutoffs: Sequence[int] = (10, 20, 30, 40,
     return current_reduced(docs, per_innings(cards)).select("match_id", F.inline("_r"))
 
 
+def _ball_lists(max_overs: int) -> Column:
+    """Per innings, the listed balls of its overs numbered below ``max_overs``, in order."""
+
+    def one(inn: Column) -> Column:
+        counted = F.filter(inn["overs"], lambda o: o["over"] < max_overs)
+        return F.flatten(
+            F.transform(
+                counted,
+                lambda o: F.transform(
+                    o["deliveries"],
+                    lambda d, j: F.struct(
+                        o["over"].alias("over_no"),
+                        j.cast("int").alias("ball_pos"),
+                        F.coalesce(d["runs"]["total"].cast("bigint"), F.lit(0).cast("bigint")).alias("runs"),
+                        d["wickets"].isNotNull().alias("is_wicket"),
+                    ),
+                ),
+            )
+        )
+
+    return F.transform(F.col("innings"), one)
+
+
+def _wicket_rows(balls: Column) -> Column:
+    """Flat list of wicket-ball structs over all innings, from the projected ball lists."""
+
+    def per_innings(inn_balls: Column, i: Column) -> Column:
+        inn_runs = F.transform(inn_balls, lambda x: x["runs"])
+        at = F.filter(F.transform(inn_balls, lambda b, k: F.when(b["is_wicket"], k)), lambda k: k.isNotNull())
+        return F.transform(
+            at,
+            lambda k, n: F.struct(
+                (i + 1).cast("int").alias("innings_no"),
+                (n + 1).cast("int").alias("wicket_no"),
+                F.aggregate(F.slice(inn_runs, 1, k + 1), F.lit(0).cast("bigint"), lambda a, r: a + r).alias("score"),
+                F.get(inn_balls, k)["over_no"].alias("over_no"),
+                F.get(inn_balls, k)["ball_pos"].alias("ball_pos"),
+            ),
+        )
+
+    return F.flatten(F.transform(balls, per_innings))
+
+
 def fall_of_wickets(docs: DataFrame, max_overs: int = scoring.MAX_OVERS) -> DataFrame:
-    """Score and ball of every dismissal ball within the first ``max_overs`` overs."""
-    balls = deliveries(docs).where(F.col("over_no") < max_overs)
-    order = Window.partitionBy("match_id", "innings_no").orderBy("over_pos", "ball_pos")
-    running = balls.withColumn(
-        "score",
-        F.sum(F.coalesce(F.col("runs"), F.lit(0)).cast("bigint")).over(
-            order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ),
-    )
-    wickets = running.where("is_wicket")
-    w = Window.partitionBy("match_id", "innings_no").orderBy("over_pos", "ball_pos")
-    return wickets.select(
+    """Score and ball of every dismissal ball within the first ``max_overs`` overs.
+
+    ``score`` is the innings total up to and including the dismissal ball,
+    over the listed balls of overs numbered below ``max_overs``.  Each landing
+    is reduced in its own row to its short list of wicket balls, so only
+    those small arrays cross the dedup shuffle, not the nested innings.  The
+    flat ball lists are projected as a column of their own first, so they are
+    built once per landing; the score at a wicket is a fold over the runs of
+    the balls up to it.
+    """
+    landed = docs_ops.landed_documents(docs).select(
         "match_id",
-        "innings_no",
-        F.row_number().over(w).cast("int").alias("wicket_no"),
-        "score",
-        "over_no",
-        "ball_pos",
+        "path",
+        "received_at",
+        docs_ops.is_malformed().alias("_malformed"),
+        _ball_lists(max_overs).alias("_balls"),
+    )
+    reduced = landed.select(
+        "match_id", "path", "received_at", "_malformed", _wicket_rows(F.col("_balls")).alias("_r")
     )
+    return docs_ops.latest(reduced).where(~F.col("_malformed")).select("match_id", F.inline("_r"))
 
 
 def first_innings_cards(docs: DataFrame, cutoffs: Sequence[int] = (10, 20, 30, 40, 50)) -> DataFrame:
