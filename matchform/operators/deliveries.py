@@ -8,6 +8,10 @@ numbers instead of the nested innings; the fall of wickets is reduced the
 same way, to the short list of wicket balls of each innings.  The
 ball-level ``deliveries`` table is as large as the input, so it dedups the
 innings arrays first and explodes after.
+
+Every table takes ``already_current=True`` for input that already holds one
+current version per match (the compacted document copy); the dedup shuffle is
+then skipped, and each table is a map-only job over its input files.
 """
 
 from __future__ import annotations
@@ -21,25 +25,28 @@ from matchform.functions import scoring
 from matchform.operators import documents as docs_ops
 
 
-def current_innings(docs: DataFrame) -> DataFrame:
+def current_innings(docs: DataFrame, already_current: bool = False) -> DataFrame:
     """``match_id, innings`` of the current version of every well-formed match.
 
     Only the innings and a malformed flag travel through the dedup shuffle.
     """
-    current = docs_ops.current_documents(docs, ["innings", docs_ops.is_malformed().alias("_malformed")])
+    landed = docs_ops.landed_documents(docs).select(
+        "match_id", "path", "received_at", "innings", docs_ops.is_malformed().alias("_malformed")
+    )
+    current = docs_ops.keep_current(landed, already_current)
     return current.where(~F.col("_malformed")).select("match_id", "innings")
 
 
-def innings_rows(docs: DataFrame) -> DataFrame:
+def innings_rows(docs: DataFrame, already_current: bool = False) -> DataFrame:
     """One row per listed innings: ``match_id, innings_no`` (from 1), ``inn``."""
-    return current_innings(docs).select(
+    return current_innings(docs, already_current).select(
         "match_id", F.posexplode("innings").alias("_pos", "inn")
     ).select("match_id", (F.col("_pos") + 1).cast("int").alias("innings_no"), "inn")
 
 
-def over_rows(docs: DataFrame) -> DataFrame:
+def over_rows(docs: DataFrame, already_current: bool = False) -> DataFrame:
     """One row per listed over: ``match_id, innings_no, team, over_pos, over_no, ov``."""
-    return innings_rows(docs).select(
+    return innings_rows(docs, already_current).select(
         "match_id",
         "innings_no",
         F.col("inn.team").alias("team"),
@@ -54,9 +61,9 @@ def over_rows(docs: DataFrame) -> DataFrame:
     )
 
 
-def deliveries(docs: DataFrame) -> DataFrame:
+def deliveries(docs: DataFrame, already_current: bool = False) -> DataFrame:
     """One row per listed delivery with its innings, over and ball positions."""
-    return over_rows(docs).select(
+    return over_rows(docs, already_current).select(
         "match_id",
         "innings_no",
         "team",
@@ -76,7 +83,7 @@ def deliveries(docs: DataFrame) -> DataFrame:
     )
 
 
-def current_reduced(docs: DataFrame, reduced: Column) -> DataFrame:
+def current_reduced(docs: DataFrame, reduced: Column, already_current: bool = False) -> DataFrame:
     """``match_id`` and ``_r``, a value computed per landing, for current well-formed documents.
 
     ``reduced`` is evaluated on every landing before the dedup, so only it
@@ -89,7 +96,8 @@ def current_reduced(docs: DataFrame, reduced: Column) -> DataFrame:
         docs_ops.is_malformed().alias("_malformed"),
         reduced.alias("_r"),
     )
-    return docs_ops.latest(landed).where(~F.col("_malformed")).select("match_id", "_r")
+    current = docs_ops.keep_current(landed, already_current)
+    return current.where(~F.col("_malformed")).select("match_id", "_r")
 
 
 def per_innings(build) -> Column:
@@ -118,18 +126,19 @@ def _over_rows(inn: Column, innings_no: Column) -> Column:
     return F.transform(inn["overs"], one)
 
 
-def over_summary(docs: DataFrame) -> DataFrame:
+def over_summary(docs: DataFrame, already_current: bool = False) -> DataFrame:
     """Per listed over: runs, wicket balls, extras and listed deliveries."""
-    return current_reduced(docs, per_innings(_over_rows)).select("match_id", F.inline("_r"))
+    reduced = current_reduced(docs, per_innings(_over_rows), already_current)
+    return reduced.select("match_id", F.inline("_r"))
 
 
-def runs_by_over_number(docs: DataFrame) -> DataFrame:
+def runs_by_over_number(docs: DataFrame, already_current: bool = False) -> DataFrame:
     """Scoring and dismissal rates per over number across all innings.
 
     A two-phase aggregate: partial sums per task, then a shuffle of at most one
     row per over number per task.
     """
-    per_over = over_summary(docs)
+    per_over = over_summary(docs, already_current)
     return (
         per_over.groupBy("over_no")
         .agg(
@@ -171,16 +180,20 @@ def _card_struct(card: Column, innings_no: Column, cutoff: Column | None = None)
     return F.struct(*head, *_card_columns(card))
 
 
-def innings_scorecard(docs: DataFrame, max_overs: int = scoring.MAX_OVERS) -> DataFrame:
+def innings_scorecard(
+    docs: DataFrame, max_overs: int = scoring.MAX_OVERS, already_current: bool = False
+) -> DataFrame:
     """Scorecard of every listed innings over its overs numbered below ``max_overs``."""
 
     def cards(inn: Column, innings_no: Column) -> Column:
         return F.array(_card_struct(scoring.innings_card(inn, max_overs), innings_no))
 
-    return current_reduced(docs, per_innings(cards)).select("match_id", F.inline("_r"))
+    return current_reduced(docs, per_innings(cards), already_current).select("match_id", F.inline("_r"))
 
 
-def scorecard_at_over(docs: DataFrame, cutoffs: Sequence[int] = (10, 20, 30, 40, 50)) -> DataFrame:
+def scorecard_at_over(
+    docs: DataFrame, cutoffs: Sequence[int] = (10, 20, 30, 40, 50), already_current: bool = False
+) -> DataFrame:
     """Innings scorecards after each over cutoff (repeated cutoffs give one row)."""
     distinct = F.array(*[F.lit(c) for c in sorted({int(c) for c in cutoffs})])
 
@@ -189,7 +202,7 @@ def scorecard_at_over(docs: DataFrame, cutoffs: Sequence[int] = (10, 20, 30, 40,
             distinct, lambda c: _card_struct(scoring.innings_card(inn, c), innings_no, c)
         )
 
-    return current_reduced(docs, per_innings(cards)).select("match_id", F.inline("_r"))
+    return current_reduced(docs, per_innings(cards), already_current).select("match_id", F.inline("_r"))
 
 
 def _ball_lists(max_overs: int) -> Column:
@@ -235,7 +248,9 @@ def _wicket_rows(balls: Column) -> Column:
     return F.flatten(F.transform(balls, per_innings))
 
 
-def fall_of_wickets(docs: DataFrame, max_overs: int = scoring.MAX_OVERS) -> DataFrame:
+def fall_of_wickets(
+    docs: DataFrame, max_overs: int = scoring.MAX_OVERS, already_current: bool = False
+) -> DataFrame:
     """Score and ball of every dismissal ball within the first ``max_overs`` overs.
 
     ``score`` is the innings total up to and including the dismissal ball,
@@ -256,10 +271,13 @@ def fall_of_wickets(docs: DataFrame, max_overs: int = scoring.MAX_OVERS) -> Data
     reduced = landed.select(
         "match_id", "path", "received_at", "_malformed", _wicket_rows(F.col("_balls")).alias("_r")
     )
-    return docs_ops.latest(reduced).where(~F.col("_malformed")).select("match_id", F.inline("_r"))
+    current = docs_ops.keep_current(reduced, already_current)
+    return current.where(~F.col("_malformed")).select("match_id", F.inline("_r"))
 
 
-def first_innings_cards(docs: DataFrame, cutoffs: Sequence[int] = (10, 20, 30, 40, 50)) -> DataFrame:
+def first_innings_cards(
+    docs: DataFrame, cutoffs: Sequence[int] = (10, 20, 30, 40, 50), already_current: bool = False
+) -> DataFrame:
     """Runs and wickets of each current document's first innings after each over cutoff.
 
     Columns ``match_id, cutoff, runs, wickets``; a document without innings
@@ -279,4 +297,4 @@ def first_innings_cards(docs: DataFrame, cutoffs: Sequence[int] = (10, 20, 30, 4
             ),
         ),
     )
-    return current_reduced(docs, cards).select("match_id", F.inline("_r"))
+    return current_reduced(docs, cards, already_current).select("match_id", F.inline("_r"))

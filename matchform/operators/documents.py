@@ -23,10 +23,14 @@ def match_id(path: Column) -> Column:
 
 
 def landed_documents(docs: DataFrame) -> DataFrame:
-    """Rows whose path ends in ``.json``, with ``match_id`` in front."""
-    return docs.where(F.col("path").endswith(".json")).select(
-        match_id(F.col("path")).alias("match_id"), *docs.columns
-    )
+    """Rows whose path ends in ``.json``, with ``match_id`` in front.
+
+    Input that already carries ``match_id`` (the compacted copy) keeps it.
+    """
+    landed = docs.where(F.col("path").endswith(".json"))
+    if "match_id" in docs.columns:
+        return landed
+    return landed.select(match_id(F.col("path")).alias("match_id"), *docs.columns)
 
 
 def latest(df: DataFrame, key: str = "match_id") -> DataFrame:
@@ -35,6 +39,15 @@ def latest(df: DataFrame, key: str = "match_id") -> DataFrame:
     return df.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
 
 
+def keep_current(df: DataFrame, already_current: bool = False, key: str = "match_id") -> DataFrame:
+    """``latest(df)``, or ``df`` as it is when it already holds one current row per key.
+
+    The compacted document copy holds exactly one version per match, so
+    tables built from it skip the dedup shuffle.
+    """
+    return df if already_current else latest(df, key)
+
+
 def current_documents(docs: DataFrame, columns: list[str | Column] | None = None) -> DataFrame:
     """The current version of every landed match document.
 

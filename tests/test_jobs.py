@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import json
 import os
 
@@ -134,3 +136,38 @@ def test_seeded_refresh_of_mid_history_changes_equals_full_build(spark, tmp_path
     )
     since = {r.team: r.since.match_id for r in jobs.first_changes(old_base, jobs.stored_base(spark, out)).collect()}
     assert since == {"Aland": "h04b", "Caldo": "h04b", "Borea": "h08"}
+
+
+def _plan(df) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
+
+
+def test_ball_tables_from_compacted_copy(spark, data_root, tmp_path):
+    """The compacted copy holds one version per match, so ball tables on it skip the dedup shuffle.
+
+    The odd tables land some matches more than once; every table read from
+    the copy must equal the same table deduplicated from the landings.
+    """
+    from matchform.operators import deliveries as balls
+    from matchform.sources.tables import read_match_docs
+
+    docs = read_match_docs(spark, str(data_root / "odd"))
+    tables = jobs.Tables(str(tmp_path / "warehouse"))
+    jobs.compact(spark, docs, tables)
+    copy = jobs.stored(spark, tables, jobs.DOCUMENTS)
+    map_only = [
+        balls.deliveries,
+        balls.over_summary,
+        balls.innings_scorecard,
+        balls.scorecard_at_over,
+        balls.fall_of_wickets,
+        balls.first_innings_cards,
+    ]
+    for build in map_only + [balls.runs_by_over_number]:
+        from_copy = build(copy, already_current=True)
+        assert _rows(from_copy) == _rows(build(docs)), build.__name__
+    for build in map_only:
+        assert "Exchange" not in _plan(build(copy, already_current=True)), build.__name__
