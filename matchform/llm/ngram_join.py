@@ -4,17 +4,16 @@ Two documents link when their sets of distinct five-word shingles overlap by at
 ``PERCENT`` of their union (Jaccard similarity).  The join is exact:
 
 1.  Equal sets are one node from the start, however many copies there are.
-2.  Linked sets share one of the first ``prefix`` shingles in any common order.  The first pass
-    looks only at these, in hash order, and drops every set that shares none of them.
-3.  The rest are read again in full.  Shingles of a single set can't overlap; a set with too few
-    others links with nothing.  The others are put in order, rarest first.
-4.  Candidates come from a heavy-light join.  For light (small) sets, all fixed-size subsets, here
-    pairs, of their first shingles are keys, which rarely agree by chance; heavy (large) sets, with
-    far more pairs, post single shingles to inverted lists.  The boundary is where
-    the pairs cost more than scanning the lists.
-5.  A key links each of its sets to one of them, not to all: that gives clusters outside which no
-    two sets can link.  Within a cluster all overlaps are counted, in blocks of bounded size, by
-    going through the lists of its shingles.  Each block hands on who links with whom as a tree.
+2.  Linked sets share ``common(size)`` of their first ``posted(size)`` shingles, in hash order.  Only these
+    are posted, a quarter of all; a set that shares fewer of them with any others is out.
+3.  The shared ones are put in another order, rarest first, so that passages which many texts
+    quote come last.  A heavy-light join then finds candidates.  For light (small) sets, all
+    fixed-size subsets, here pairs, of their first shingles are keys, which rarely agree by chance; heavy
+    (large) sets, with far more pairs, post single shingles to inverted lists.  The boundary is
+    where the pairs cost more than scanning the lists.
+4.  A key links each of its sets to one of them, not to all: that gives clusters outside which no
+    two sets can link.  Within a cluster the full sets are compared, in blocks of bounded size, by
+    going through the lists of their shingles.  Each block hands on who links with whom as a tree.
 """
 
 from __future__ import annotations
@@ -37,8 +36,9 @@ SHINGLE = 5
 PERCENT = 80
 #: How many list entries may be scanned at the cost of one subset key.
 SUBSET_COST = 2
-#: Sets that one task compares at a time, and shingles that it lays out at once.
+#: Sets and shingles that one task compares at a time, and lists that it lays out at once.
 BLOCK_SETS = 1_500
+BLOCK_SHINGLES = 2_000_000
 LIST_CHUNK = 2_048
 
 
@@ -47,9 +47,23 @@ def least_overlap(size: int) -> int:
     return -(-PERCENT * size // 100)
 
 
-def prefix(size: int) -> int:
-    """So many first shingles, in a common order, hold a shared one of any linked set."""
-    return size - least_overlap(size) + 1
+def common(size: int) -> int:
+    """Shingles that two linked sets share at least among those they post, for the smaller one's ``size``."""
+    return 2 + size // 20
+
+
+def posted(size: int) -> int:
+    """First shingles, in any common order, that a set posts.
+
+    Linked sets share ``least_overlap(size)`` shingles.  If fewer than ``common(size)`` of these stood among the
+    first ones of a set, too few places would be left behind them for the others.
+    """
+    return size - least_overlap(size) + common(size)
+
+
+def sure(size: int) -> int:
+    """Posted shingles that a set shares with any linked one, which may be as small as the overlap."""
+    return common(least_overlap(size))
 
 
 def shingle_sets(texts: list[bytes]) -> list[np.ndarray]:
@@ -84,7 +98,7 @@ def signatures(docs: DataFrame) -> DataFrame:
                 if len(seen) > 500_000:
                     seen.clear()
                 seen.add(node)
-                rows.append((len(shingles), node, check, shingles[: prefix(len(shingles))] if new else shingles[:0]))
+                rows.append((len(shingles), node, check, shingles[: posted(len(shingles))] if new else shingles[:0]))
             out = pd.DataFrame(rows, columns=["n_shingles", "node", "check", "first"])
             out.insert(0, "doc_id", frame["doc_id"].astype("Int64").array)
             yield out
@@ -104,10 +118,22 @@ def full_sets(docs: DataFrame) -> DataFrame:
     return keyed_texts(docs).mapInPandas(read, "node long, size long, shingles array<long>")
 
 
+def shared_postings(signed: DataFrame) -> DataFrame:
+    """``node``, ``size`` and ``shared``: the posted shingles that other postings have too, rarest first.
+
+    Sets with too few of them to link are left out.
+    """
+    postings = signed.select("node", F.col("n_shingles").alias("size"), F.explode("first").alias("shingle"))
+    lists = postings.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
+    shared = F.array_sort(F.collect_set(F.struct("sets", "shingle")))["shingle"]
+    least = 2 + F.floor(F.ceil(F.col("size") * PERCENT / 100) / 20)  # sure(size)
+    return postings.join(lists, "shingle").groupBy("node", "size").agg(shared.alias("shared")).where(F.size("shared") >= least)
+
+
 def boundary(mean_list: float) -> int:
     """Largest size of a light set: its pairs of first shingles cost no more than scanning its lists."""
-    size = SHINGLE - 1
-    while (prefix(size + 1) + 1) * SUBSET_COST <= 2 * mean_list:
+    size = SHINGLE
+    while (posted(size + 1) - sure(size + 1) + 2) * SUBSET_COST <= 2 * mean_list:
         size += 1
     return size
 
@@ -115,15 +141,15 @@ def boundary(mean_list: float) -> int:
 def candidate_keys(sets: DataFrame, light: int) -> DataFrame:
     """``key, node, pair, heavy``: what a set must share with another one to be compared.
 
-    ``sets`` has ``node``, ``size`` and ``shared``, the shingles that other sets have too, rarest first;
-    those of the set alone come before them in the common order.
+    ``sets`` is as from ``shared_postings``.  Linked sets have ``sure(size)`` of their ``shared`` shingles in
+    common, so one of these stands among the first if at most ``sure(size) - 1`` follow, and two if one fewer.
     """
 
     def post(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             keys, nodes, pairs, heavy = [np.zeros(0, np.int64)], [], [], []
             for node, size, shared in zip(frame["node"], frame["size"], frame["shared"], strict=True):
-                singles = prefix(size) - (size - len(shared))
+                singles = len(shared) - sure(size) + 1
                 made = []
                 if size <= light:
                     first = np.asarray(shared[: singles + 1], np.int64).view(np.uint64)
@@ -142,18 +168,21 @@ def candidate_keys(sets: DataFrame, light: int) -> DataFrame:
     return sets.mapInPandas(post, "key long, node long, pair boolean, heavy boolean")
 
 
-def links(nodes: np.ndarray, sizes: np.ndarray, shared: list[np.ndarray]) -> np.ndarray:
-    """For each set the smallest-numbered set that it is linked with, over others too."""
-    count = len(nodes)
-    _, token = np.unique(np.concatenate(shared), return_inverse=True)
-    owner = np.repeat(np.arange(count), [len(s) for s in shared])
-    order = np.argsort(token, kind="stable")
-    token, owner = token[order], owner[order]
+def links(sets: list[np.ndarray]) -> np.ndarray:
+    """For each set the first one that links reach from it; diagonal overlaps don't matter."""
+    count, sizes = len(sets), np.array([len(s) for s in sets])
+    shingles = np.concatenate(sets)
+    order = np.argsort(shingles, kind="stable")
+    shingles, owner = shingles[order], np.repeat(np.arange(count), sizes)[order]
+    new = np.concatenate([[True], shingles[1:] != shingles[:-1]])
+    number = np.cumsum(new) - 1
+    several = np.bincount(number) > 1
+    owner, number = owner[several[number]], (np.cumsum(several) - 1)[number[several[number]]]
     overlap = np.zeros((count, count), np.float32)
-    for start in range(0, int(token[-1]) + 1, LIST_CHUNK):
-        a, b = np.searchsorted(token, [start, start + LIST_CHUNK])
-        lists = np.zeros((count, min(LIST_CHUNK, int(token[-1]) + 1 - start)), np.float32)
-        lists[owner[a:b], token[a:b] - start] = 1
+    for start in range(0, int(several.sum()), LIST_CHUNK):
+        a, b = np.searchsorted(number, [start, start + LIST_CHUNK])
+        lists = np.zeros((count, int(number[b - 1]) + 1 - start), np.float32)
+        lists[owner[a:b], number[a:b] - start] = 1
         overlap += lists @ lists.T
     union = sizes[:, None] + sizes[None, :] - overlap
     linked = 100 * overlap.astype(np.int64) >= PERCENT * union.astype(np.int64)
@@ -170,32 +199,32 @@ def links(nodes: np.ndarray, sizes: np.ndarray, shared: list[np.ndarray]) -> np.
 def verified(sets: DataFrame, clusters: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` that hold together all linked sets of each cluster.
 
-    Clusters of more than ``BLOCK_SETS`` sets are dealt into halves of such blocks, and every two
-    halves meet in one task; small clusters share a task.
+    ``sets`` is as from ``full_sets``.  A cluster beyond ``BLOCK_SETS`` sets or ``BLOCK_SHINGLES`` is dealt into parts of
+    half that size, and every two parts meet in one task; small clusters share a task.
     """
-    half = BLOCK_SETS // 2
     shared_tasks = clusters.count() // BLOCK_SETS + 1
-    known = sets.join(clusters.withColumnRenamed("root", "cluster"), "node")
-    sizes = clusters.groupBy(F.col("root").alias("cluster")).agg(F.ceil(F.count("*") / half).alias("parts"))
-    known = known.join(sizes, "cluster")
+    known = clusters.withColumnRenamed("root", "cluster")
+    parts = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_SHINGLES))
+    sizes = known.groupBy("cluster").agg(parts.alias("parts")).withColumn("parts", F.when(F.col("parts") > 1, 2 * F.col("parts")).otherwise(1))
     own = F.pmod(F.xxhash64("node"), F.col("parts"))
     others = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
-    meets = F.when(F.col("parts") == 1, F.array(F.struct(F.lit(-1).cast("long").alias("i"), F.pmod(F.xxhash64("cluster"), F.lit(shared_tasks)).alias("j"))))
-    meets = meets.otherwise(F.transform(others, lambda o: F.struct(F.least(own, o).alias("i"), F.greatest(own, o).alias("j"))))
-    placed = known.select("node", "size", "shared", "cluster", F.explode(meets).alias("at")).select("*", "at.*")
-    task = F.when(F.col("i") < 0, F.lit(0).cast("long")).otherwise(F.col("cluster"))
+    together = F.array(F.struct(F.lit(-1).cast("long").alias("i"), F.pmod(F.xxhash64("cluster"), F.lit(shared_tasks)).alias("j")))
+    every = F.transform(others, lambda o: F.struct(F.least(own, o).alias("i"), F.greatest(own, o).alias("j")))
+    meets = F.when(F.col("parts") == 1, together).otherwise(every)
+    placed = known.join(sizes, "cluster").select("node", "cluster", F.explode(meets).alias("at"))
+    task = F.when(F.col("at.i") < 0, F.lit(0).cast("long")).otherwise(F.col("cluster"))
+    placed = placed.select("node", "cluster", task.alias("task"), "at.i", "at.j")
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         out = []
         for _, own in rows.groupby("cluster", sort=False):
             own = own.drop_duplicates("node").sort_values("node")
             nodes = own["node"].to_numpy()
-            root = links(nodes, own["size"].to_numpy(), list(own["shared"]))
-            out.append(pd.DataFrame({"a": nodes, "b": nodes[root]}))
+            out.append(pd.DataFrame({"a": nodes, "b": nodes[links(list(own["shingles"]))]}))
         found = pd.concat(out)
         return found[found["a"] != found["b"]]
 
-    return placed.select("node", "size", "shared", "cluster", "i", "j", task.alias("task")).groupBy("task", "i", "j").applyInPandas(compare, "a long, b long")
+    return sets.select("node", "shingles").join(placed, "node").groupBy("task", "i", "j").applyInPandas(compare, "a long, b long")
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
@@ -214,25 +243,17 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
     signed = stored(signatures(docs), "signatures")
     classes = signed.where("n_shingles > 0").groupBy("node", "check").agg(F.min("doc_id").alias("doc_id"))
-    posted = signed.select(F.explode("first").alias("shingle"), "node")
-    common = posted.groupBy("shingle").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a <> b").select("shingle")
-    sharing = posted.join(common, "shingle", "left_semi").select("node").distinct()
-    again = stored(classes.join(sharing, "node", "left_semi").select("doc_id").distinct(), "sharing")
-    full = stored(full_sets(keyed_texts(docs).join(small_side(again, 1_000_000), "doc_id", "left_semi")), "sets")
-
-    posted = full.select("node", "size", F.explode("shingles").alias("shingle"))
-    lists = posted.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
-    shared = F.array_sort(F.collect_set(F.struct("sets", "shingle")))["shingle"]
-    kept = posted.join(lists, "shingle").groupBy("node", "size").agg(shared.alias("shared"))
-    kept = stored(kept.where(F.size("shared") * 100 >= F.col("size") * PERCENT), "kept")
-    postings, lists = kept.select(F.explode("shared").alias("shingle")).agg(F.count("*"), F.approx_count_distinct("shingle")).first()
+    shared = stored(shared_postings(signed), "shared")
+    postings, lists = shared.select(F.explode("shared").alias("shingle")).agg(F.count("*"), F.approx_count_distinct("shingle")).first()
 
-    keys = candidate_keys(kept, boundary(postings / max(lists, 1)))
-    keys = stored(keys, "keys")
+    keys = stored(candidate_keys(shared, boundary(postings / max(lists, 1))), "keys")
     heads = keys.groupBy("key", "pair").agg(F.min("node").alias("head"), F.max("node").alias("last"), F.max("heavy").alias("any_heavy"))
     heads = heads.where("head <> last and (pair or any_heavy)").select("key", "pair", "head")
     clusters = components(keys.join(heads, ["key", "pair"]).select(F.col("head").alias("a"), F.col("node").alias("b")))
-    groups = components(verified(kept, clusters))
+    clusters = stored(clusters.join(shared.select("node", "size"), "node"), "clusters")
+    again = stored(classes.join(clusters, "node", "left_semi").select("doc_id").distinct(), "again")
+    sets = full_sets(keyed_texts(docs).join(small_side(again, 1_000_000), "doc_id", "left_semi"))
+    groups = components(verified(sets, clusters))
 
     nodes = classes.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     named = nodes.groupBy("root").agg(F.min("doc_id").alias("component_id"))
