@@ -37,10 +37,13 @@ PERCENT = 80
 #: How many list entries may be scanned at the cost of one subset key.
 SUBSET_COST = 2
 #: Sets and shingles that one task compares at a time, and lists that it lays out at once.
-BLOCK_SETS = 1_500
+BLOCK_SETS = 3_000
 BLOCK_SHINGLES = 2_000_000
 LIST_CHUNK = 2_048
 
+#: The tasks in which a set meets the others of its cluster.
+PLACES = "array<struct<root: long, task: long, i: long, j: long>>"
+
 
 def least_overlap(size: int) -> int:
     """Shingles that a set of ``size`` shares at least with any set that it links with."""
@@ -107,15 +110,16 @@ def signatures(docs: DataFrame) -> DataFrame:
 
 
 def full_sets(docs: DataFrame) -> DataFrame:
-    """``node``, set size and all shingles of each document."""
+    """``node``, ``shingles`` and ``places`` (a column of ``docs``) of each document whose set is its ``node``."""
 
     def read(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in blocks(frames):
             sets = shingle_sets(list(frame["text"]))
-            nodes = [np.frombuffer(xxhash.xxh3_128_digest(s.tobytes()), np.int64)[0] for s in sets]
-            yield pd.DataFrame({"node": nodes, "size": [len(s) for s in sets], "shingles": sets})
+            nodes = np.array([np.frombuffer(xxhash.xxh3_128_digest(s.tobytes()), np.int64)[0] for s in sets])
+            frame = frame.assign(shingles=pd.Series(sets, index=frame.index, dtype=object))
+            yield frame.loc[frame["node"] == nodes, ["node", "shingles", "places"]]
 
-    return keyed_texts(docs).mapInPandas(read, "node long, size long, shingles array<long>")
+    return keyed_texts(docs, "node", "places").mapInPandas(read, f"node long, shingles array<long>, places {PLACES}")
 
 
 def shared_postings(signed: DataFrame) -> DataFrame:
@@ -184,47 +188,49 @@ def links(sets: list[np.ndarray]) -> np.ndarray:
         lists = np.zeros((count, int(number[b - 1]) + 1 - start), np.float32)
         lists[owner[a:b], number[a:b] - start] = 1
         overlap += lists @ lists.T
-    union = sizes[:, None] + sizes[None, :] - overlap
-    linked = 100 * overlap.astype(np.int64) >= PERCENT * union.astype(np.int64)
-    np.fill_diagonal(linked, True)
-    root = np.arange(count)
-    while True:
-        new = np.where(linked, root[None, :], count).min(axis=1)
-        new = np.minimum(new, new[new])
-        if (new == root).all():
-            return root
-        root = new
-
-
-def verified(sets: DataFrame, clusters: DataFrame) -> DataFrame:
-    """Links ``a``, ``b`` that hold together all linked sets of each cluster.
-
-    ``sets`` is as from ``full_sets``.  A cluster beyond ``BLOCK_SETS`` sets or ``BLOCK_SHINGLES`` is dealt into parts of
-    half that size, and every two parts meet in one task; small clusters share a task.
+    overlap = overlap.astype(np.int32)
+    linked = (100 + PERCENT) * overlap >= PERCENT * (sizes[:, None] + sizes[None, :]).astype(np.int32)
+    root = np.full(count, -1)
+    for start in range(count):
+        if root[start] < 0:
+            root[start], reached = start, [start]
+            while reached:
+                found = np.flatnonzero(linked[reached.pop()] & (root < 0))
+                root[found] = start
+                reached += found.tolist()
+    return root
+
+
+def placed(clusters: DataFrame) -> DataFrame:
+    """``node`` and the ``places`` where it is compared, for clusters with ``node``, ``root`` and ``size``.
+
+    A cluster beyond ``BLOCK_SETS`` sets or ``BLOCK_SHINGLES`` is dealt into parts of half that size, and every
+    two parts meet in one task; small clusters share a task.
     """
     shared_tasks = clusters.count() // BLOCK_SETS + 1
-    known = clusters.withColumnRenamed("root", "cluster")
-    parts = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_SHINGLES))
-    sizes = known.groupBy("cluster").agg(parts.alias("parts")).withColumn("parts", F.when(F.col("parts") > 1, 2 * F.col("parts")).otherwise(1))
+    load = F.greatest(F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_SHINGLES)
+    sizes = clusters.groupBy("root").agg(F.when(load > 1, F.ceil(2 * load)).otherwise(1).alias("parts"))
     own = F.pmod(F.xxhash64("node"), F.col("parts"))
-    others = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
-    together = F.array(F.struct(F.lit(-1).cast("long").alias("i"), F.pmod(F.xxhash64("cluster"), F.lit(shared_tasks)).alias("j")))
-    every = F.transform(others, lambda o: F.struct(F.least(own, o).alias("i"), F.greatest(own, o).alias("j")))
-    meets = F.when(F.col("parts") == 1, together).otherwise(every)
-    placed = known.join(sizes, "cluster").select("node", "cluster", F.explode(meets).alias("at"))
-    task = F.when(F.col("at.i") < 0, F.lit(0).cast("long")).otherwise(F.col("cluster"))
-    placed = placed.select("node", "cluster", task.alias("task"), "at.i", "at.j")
+    place = lambda task, i, j: F.struct("root", task.cast("long").alias("task"), i.cast("long").alias("i"), j.cast("long").alias("j"))
+    together = F.array(place(F.pmod(F.xxhash64("root"), F.lit(shared_tasks)), F.lit(-1), F.lit(-1)))
+    every = F.transform(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda o: place(F.col("root"), F.least(own, o), F.greatest(own, o)))
+    return clusters.join(sizes, "root").select("node", F.when(F.col("parts") == 1, together).otherwise(every).alias("places"))
+
+
+def verified(sets: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` that hold together all linked sets; ``sets`` is as from ``full_sets``."""
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        for _, own in rows.groupby("cluster", sort=False):
-            own = own.drop_duplicates("node").sort_values("node")
+        rows = rows.drop_duplicates("node").sort_values("node")
+        out = [pd.DataFrame({"a": [], "b": []}, dtype="int64")]
+        for _, own in rows.groupby("root", sort=False):
             nodes = own["node"].to_numpy()
             out.append(pd.DataFrame({"a": nodes, "b": nodes[links(list(own["shingles"]))]}))
         found = pd.concat(out)
         return found[found["a"] != found["b"]]
 
-    return sets.select("node", "shingles").join(placed, "node").groupBy("task", "i", "j").applyInPandas(compare, "a long, b long")
+    met = sets.select("node", "shingles", F.explode("places").alias("at"))
+    return met.select("node", "shingles", "at.*").groupBy("task", "i", "j").applyInPandas(compare, "a long, b long")
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
@@ -232,7 +238,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
     ``component_id`` is the smallest ``doc_id`` that links reach from the document, its own
     included.  Null texts and texts without words have no shingles and link with nothing.  Repeated
-    rows are copies of each other.  A row with a null ``doc_id`` takes part in links like any other.
+    rows are copies of each other.  A row with a null ``doc_id``
+    links only with equal texts.
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "similar-groups")
@@ -251,9 +258,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     heads = heads.where("head <> last and (pair or any_heavy)").select("key", "pair", "head")
     clusters = components(keys.join(heads, ["key", "pair"]).select(F.col("head").alias("a"), F.col("node").alias("b")))
     clusters = stored(clusters.join(shared.select("node", "size"), "node"), "clusters")
-    again = stored(classes.join(clusters, "node", "left_semi").select("doc_id").distinct(), "again")
-    sets = full_sets(keyed_texts(docs).join(small_side(again, 1_000_000), "doc_id", "left_semi"))
-    groups = components(verified(sets, clusters))
+    again = stored(classes.join(placed(clusters), "node").select("doc_id", "node", "places"), "again")
+    groups = components(verified(full_sets(keyed_texts(docs).join(small_side(again), "doc_id"))))
 
     nodes = classes.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     named = nodes.groupBy("root").agg(F.min("doc_id").alias("component_id"))
