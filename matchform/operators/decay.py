@@ -69,6 +69,12 @@ def _width_column(half_life: float | str | None, bucket_days: int) -> Column:
     return F.lit(bucket_width(float(half_life), bucket_days))
 
 
+#: Half-lives that a pause between two buckets counts at most.  After a longer one every earlier
+#: sum would become 0, though the pause cancels out of their ratios; beside any newer match the sums
+#: vanish either way.
+LONGEST_GAP = 200.0
+
+
 def _carry_decayed(totals: DataFrame, keys: list[str], n: int) -> DataFrame:
     """Per (keys, bucket): decayed sum of the totals of all earlier buckets."""
     carry_type = T.ArrayType(
@@ -92,9 +98,9 @@ def _carry_decayed(totals: DataFrame, keys: list[str], n: int) -> DataFrame:
     )
 
     def step(acc: Column, b: Column) -> Column:
-        gap = (b["_bucket"] - acc["prev"]) * b["_width"]
+        gap = F.least(((b["_bucket"] - acc["prev"]) * b["_width"]).cast("double") / b["_hl"], F.lit(LONGEST_GAP))
         factor = F.when(acc["prev"].isNull(), F.lit(0.0)).otherwise(
-            F.pow(F.lit(2.0), -gap.cast("double") / b["_hl"])
+            F.pow(F.lit(2.0), -gap)
         )
         carried = [((acc[f"c{i}"] + acc[f"t{i}"]) * factor).alias(f"c{i}") for i in range(n)]
         out = F.array_append(

@@ -209,7 +209,7 @@ def _ball_lists(max_overs: int) -> Column:
     """Per innings, the listed balls of its overs numbered below ``max_overs``, in order."""
 
     def one(inn: Column) -> Column:
-        counted = F.filter(inn["overs"], lambda o: o["over"] < max_overs)
+        counted = F.filter(inn["overs"], lambda o: (o["over"] < max_overs) & o["deliveries"].isNotNull())
         return F.flatten(
             F.transform(
                 counted,
@@ -245,7 +245,8 @@ def _wicket_rows(balls: Column) -> Column:
             ),
         )
 
-    return F.flatten(F.transform(balls, per_innings))
+    # an innings without overs has no list, and one missing list would make the whole result null
+    return F.flatten(F.filter(F.transform(balls, per_innings), lambda rows: rows.isNotNull()))
 
 
 def fall_of_wickets(

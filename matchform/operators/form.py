@@ -81,6 +81,35 @@ def measure_rows(base: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def measure_form(
+    base: DataFrame,
+    measures: Sequence[str],
+    half_life: float = DEFAULT_HALF_LIFE,
+    bucket_days: int = DEFAULT_BUCKET_DAYS,
+) -> DataFrame:
+    """Decayed sums over each team's earlier matches of any numbers recorded per side.
+
+    ``measures`` names pairs of columns of ``base``: ``x`` stands for ``x_0`` and ``x_1``, its own or added
+    ones.  One row per match, ``side`` and ``measure``, with the sum of the team's ``own`` numbers and that of
+    its opponents'.  A null number adds nothing; a name given twice counts once.
+    """
+    names = list(dict.fromkeys(measures))
+    sides = [
+        F.struct(
+            F.lit(n).alias("side"),
+            F.col(f"team_{n}").alias("team"),
+            *(F.coalesce(F.col(f"{x}_{s}").cast("double"), F.lit(0.0)).alias(f"_{who}_{i}") for i, x in enumerate(names) for who, s in (("own", n), ("opponent", 1 - n))),
+        )
+        for n in (0, 1)
+    ]
+    rows = base.select("match_id", "start_date", F.inline(F.array(*sides)))
+    sums = decayed_prior_sums(
+        rows, [f"_{who}_{i}" for i in range(len(names)) for who in ("own", "opponent")], half_life=half_life, bucket_days=bucket_days
+    )
+    pairs = [F.struct(F.lit(x).alias("measure"), F.col(f"_own_{i}").alias("own"), F.col(f"_opponent_{i}").alias("opponent")) for i, x in enumerate(names)]
+    return sums.select("match_id", "side", "team", F.inline(F.array(*pairs)))
+
+
 def team_form(
     base: DataFrame,
     half_life: float = DEFAULT_HALF_LIFE,
@@ -308,20 +337,15 @@ def full_grid_form(
     roster: DataFrame,
     half_life: float = DEFAULT_HALF_LIFE,
     bucket_days: int = DEFAULT_BUCKET_DAYS,
-    max_roster: int = 10_000,
 ) -> DataFrame:
     """Every roster team's decayed sums at every base match.
 
     Each base match is repeated once per roster team (the roster arrives as a
-    scalar subquery, checked against ``max_roster``).  A team's measures are
+    scalar subquery).  A team's measures are
     its own line where it plays and zeros elsewhere, so the same bucketed
     window yields its sums just before every match, played or not.
     """
-    teams = roster.agg(F.array_sort(F.collect_set("team")).alias("t")).select(
-        F.when(F.size("t") <= max_roster, F.col("t")).otherwise(
-            F.raise_error(F.lit("roster larger than the full-grid bound"))
-        )
-    )
+    teams = roster.agg(F.array_sort(F.collect_set("team")))
     grid = base.select(
         "match_id",
         "start_date",
@@ -479,11 +503,17 @@ def fixture_features(
 
 
 
+def _ranks(table: DataFrame, value: str, name: str) -> DataFrame:
+    """Rank ``name`` of every distinct ``value`` that is not null: one more than the rows above it."""
+    above = Window.orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    counts = table.where(F.col(value).isNotNull()).groupBy(value).count()
+    return counts.select(value, (F.coalesce(F.sum("count").over(above), F.lit(0)) + 1).cast("int").alias(name))
+
+
 def team_rankings(
     base: DataFrame,
     as_of=None,
     half_life: float = DEFAULT_HALF_LIFE,
-    max_teams: int = 100_000,
 ) -> DataFrame:
     """Teams ranked by recency-weighted win percentage as of day ``as_of``.
 
@@ -496,9 +526,9 @@ def team_rankings(
     ``movement`` is ``previous_rank - rank``: positive means the team rose.
 
     Both dates are summed in one grouped pass with partial aggregation, so a
-    hot team costs one row per task.  The ranking windows see one row per
-    team; that table's size is checked against ``max_teams`` before a
-    single task ranks it.
+    hot team costs one row per task.  Ranks come from the number of teams per
+    rounded percentage, of which there are 10,001 at most, so no task sorts
+    all teams.
     """
     if half_life <= 0:
         raise ValueError("half_life must be positive")
@@ -522,23 +552,14 @@ def team_rankings(
         weighted("wins", before).alias("w_then"),
         weighted("matches", before).alias("m_then"),
     )
-    n_teams = sums.agg(F.count(F.lit(1))).scalar()
     table = sums.select(
-        F.when(n_teams <= max_teams, F.col("team"))
-        .otherwise(F.raise_error(F.lit("too many teams to rank in one task")))
-        .alias("team"),
+        "team",
         "matches",
         round_half_even(ratio(F.col("w_now") * 100, F.col("m_now"))).alias("win_percentage"),
         round_half_even(ratio(F.col("w_then") * 100, F.col("m_then"))).alias("_then"),
     )
-    now = Window.orderBy(F.col("win_percentage").desc())
-    then = Window.partitionBy(F.col("_then").isNull()).orderBy(F.col("_then").desc())
-    ranked = table.select(
-        "team",
-        "matches",
-        "win_percentage",
-        F.rank().over(now).cast("int").alias("rank"),
-        F.when(F.col("_then").isNotNull(), F.rank().over(then)).cast("int").alias("previous_rank"),
+    ranked = table.join(_ranks(table, "win_percentage", "rank"), "win_percentage", "left").join(
+        _ranks(table, "_then", "previous_rank"), "_then", "left"
     )
     return ranked.select(
         "team",

@@ -29,7 +29,17 @@ from matchform.operators.lookups import with_country
 MIN_YEAR = 2022
 
 
-def _assess_row() -> list[Column]:
+def _card(team: Column, counted: Column, extras: bool) -> Column:
+    """The scorecard fields that a base row is made of."""
+    card = scoring.card_of_counted(team, counted)
+    return F.struct(*(card[x].alias(x) for x in ("runs", "wickets", "deliveries", *(("extras",) if extras else ()))))
+
+
+def _no_counted_over(innings: Column) -> Column:
+    return ~F.coalesce(F.exists(innings["overs"], lambda o: o["over"] < scoring.MAX_OVERS), F.lit(False))
+
+
+def _assess_row(extras: bool) -> list[Column]:
     info = F.col("info")
     teams = info["teams"]
     sorted_teams = F.col("_sorted_teams")
@@ -38,8 +48,7 @@ def _assess_row() -> list[Column]:
     teams_ok = F.coalesce(
         (F.size(teams) == 2) & t0.isNotNull() & t1.isNotNull() & (t0 != t1), F.lit(False)
     )
-    first = scoring.card_of_counted(F.col("_team_a"), F.col("_overs_a"))
-    second = scoring.card_of_counted(F.col("_team_b"), F.col("_overs_b"))
+    innings = F.col("innings")
     toss_winner = codes.side_code(info["toss"]["winner"], t1)
     toss_decision = codes.decision_code(info["toss"]["decision"])
     return [
@@ -47,7 +56,7 @@ def _assess_row() -> list[Column]:
         info["outcome"]["winner"].isNotNull().alias("decided"),
         teams_ok.alias("teams_ok"),
         F.coalesce(F.size(F.col("innings")), F.lit(0)).alias("innings_count"),
-        ((first["counted"] == 0) | (second["counted"] == 0)).alias("has_empty_innings"),
+        (_no_counted_over(F.get(innings, 0)) | _no_counted_over(F.get(innings, 1))).alias("has_empty_innings"),
         info["city"].alias("city"),
         codes.first_date(info["dates"]).alias("start_date"),
         info["event"]["name"].alias("event"),
@@ -56,13 +65,16 @@ def _assess_row() -> list[Column]:
         toss_winner.alias("toss_winner"),
         toss_decision.alias("toss_decision"),
         codes.side_code(info["outcome"]["winner"], t1).alias("result"),
-        first.alias("first_card"),
-        second.alias("second_card"),
+        _card(F.col("_team_a"), F.col("_overs_a"), extras).alias("first_card"),
+        _card(F.col("_team_b"), F.col("_overs_b"), extras).alias("second_card"),
     ]
 
 
-def assess(docs: DataFrame) -> DataFrame:
-    """Score and check every landed ``.json`` document, one row per landing.
+def assess(docs: DataFrame, min_year: int = MIN_YEAR, extras: bool = False) -> DataFrame:
+    """Check every landed ``.json`` document and score those that can make a base row.
+
+    These are decided, with a known toss decision and a first date in ``min_year`` or later;
+    the others get zero cards, which nothing reads.
 
     Keeps ``match_id, path, received_at`` and the per-document verdict inputs;
     nested arrays are reduced to two scorecard structs.  The counted overs of
@@ -70,7 +82,12 @@ def assess(docs: DataFrame) -> DataFrame:
     computed once per document.
     """
     landed = docs_ops.landed_documents(docs)
-    innings = F.col("innings")
+    innings, info = F.col("innings"), F.col("info")
+    scored = (
+        info["outcome"]["winner"].isNotNull()
+        & codes.decision_code(info["toss"]["decision"]).isNotNull()
+        & (codes.first_date(info["dates"]) >= F.lit(dt.date(min_year, 1, 1)))
+    )
     staged = landed.select(
         "match_id",
         "path",
@@ -79,11 +96,11 @@ def assess(docs: DataFrame) -> DataFrame:
         "innings",
         F.array_sort(F.col("info")["teams"]).alias("_sorted_teams"),
         F.get(innings, 0)["team"].alias("_team_a"),
-        scoring.counted_overs(F.get(innings, 0)["overs"]).alias("_overs_a"),
+        F.when(scored, scoring.counted_overs(F.get(innings, 0)["overs"])).alias("_overs_a"),
         F.get(innings, 1)["team"].alias("_team_b"),
-        scoring.counted_overs(F.get(innings, 1)["overs"]).alias("_overs_b"),
+        F.when(scored, scoring.counted_overs(F.get(innings, 1)["overs"])).alias("_overs_b"),
     )
-    return staged.select("match_id", "path", "received_at", *_assess_row())
+    return staged.select("match_id", "path", "received_at", *_assess_row(extras))
 
 
 def rejection_reason() -> Column:
@@ -100,9 +117,12 @@ def rejection_reason() -> Column:
     )
 
 
-def verdicts(docs: DataFrame, venues: DataFrame) -> DataFrame:
-    """Current version of each match with its country and rejection ``reason``."""
-    current = docs_ops.latest(assess(docs))
+def verdicts(docs: DataFrame, venues: DataFrame, min_year: int = MIN_YEAR, extras: bool = False) -> DataFrame:
+    """Current version of each match with its country and rejection ``reason``.
+
+    ``base_rows`` must not ask for earlier years than ``min_year``: their matches aren't scored.
+    """
+    current = docs_ops.latest(assess(docs, min_year, extras))
     return with_country(current, venues).withColumn("reason", rejection_reason())
 
 
@@ -111,7 +131,7 @@ def rejected(verdict: DataFrame) -> DataFrame:
     return verdict.where(F.col("reason").isNotNull()).select("match_id", "reason")
 
 
-def base_rows(verdict: DataFrame, min_year: int = MIN_YEAR) -> DataFrame:
+def base_rows(verdict: DataFrame, min_year: int = MIN_YEAR, extras: bool = False) -> DataFrame:
     """Base-table rows of assessed documents that pass every rule.
 
     Decided, no rejection, a known toss decision and a first date in
@@ -147,12 +167,16 @@ def base_rows(verdict: DataFrame, min_year: int = MIN_YEAR) -> DataFrame:
         line(1, "wickets").alias("wickets_1"),
         line(1, "deliveries").alias("deliveries_1"),
         F.col("result").cast("int").alias("result"),
+        *((line(0, "extras").alias("extras_0"), line(1, "extras").alias("extras_1")) if extras else ()),
     )
 
 
-def base_table(docs: DataFrame, venues: DataFrame, min_year: int = MIN_YEAR) -> DataFrame:
-    """One row per usable decided match (see the module docstring for the rules)."""
-    return base_rows(verdicts(docs, venues), min_year)
+def base_table(docs: DataFrame, venues: DataFrame, min_year: int = MIN_YEAR, extras: bool = False) -> DataFrame:
+    """One row per usable decided match (see the module docstring for the rules).
+
+    With ``extras``, the runs each side got as extras follow as ``extras_0`` and ``extras_1``.
+    """
+    return base_rows(verdicts(docs, venues, min_year, extras), min_year, extras)
 
 
 def strict_base_table(docs: DataFrame, venues: DataFrame, min_year: int = MIN_YEAR) -> DataFrame:
@@ -162,7 +186,7 @@ def strict_base_table(docs: DataFrame, venues: DataFrame, min_year: int = MIN_YE
     ``invalid match <match_id>: <reason>``.  The check sits in a filter ahead of
     the projection, so column pruning cannot remove it.
     """
-    verdict = verdicts(docs, venues)
+    verdict = verdicts(docs, venues, min_year)
     checked = verdict.where(
         F.when(
             F.col("reason").isNotNull(),

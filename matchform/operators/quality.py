@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from matchform.functions.codes import first_date
 from matchform.operators import documents as docs_ops
-from matchform.operators.lookups import with_country
+from matchform.operators.lookups import small_side, with_country
 
 
 def document_cities(docs: DataFrame, venues: DataFrame) -> DataFrame:
@@ -20,9 +20,9 @@ def document_cities(docs: DataFrame, venues: DataFrame) -> DataFrame:
     Counted over current well-formed documents.  The per-city count is map-side
     combined, so one hot city does not overload a task.
     """
-    current = docs_ops.well_formed(
-        docs_ops.current_documents(docs, [F.col("info.city").alias("city"), "info", "innings"])
-    )
+    current = docs_ops.current_documents(
+        docs, [F.col("info.city").alias("city"), docs_ops.is_malformed().alias("malformed")]
+    ).where(~F.col("malformed"))
     counts = current.groupBy("city").agg(F.count(F.lit(1)).alias("documents"))
     return with_country(counts, venues).select(
         "city", "documents", "country", F.col("country").isNotNull().alias("mapped")
@@ -41,9 +41,12 @@ def fingerprint() -> F.Column:
 def redelivery_changes(docs: DataFrame) -> DataFrame:
     """Matches that landed more than once, and whether the content changed.
 
-    ``changed`` compares the latest landing with the earliest one.
+    ``changed`` compares the latest landing with the earliest one.  Ids are counted first,
+    so only documents that landed again are turned into text and hashed.
     """
-    landed = docs_ops.landed_documents(docs).select(
+    landed = docs_ops.landed_documents(docs)
+    again = landed.groupBy("match_id").count().where("count > 1").select("match_id")
+    landed = landed.join(small_side(again), "match_id", "left_semi").select(
         "match_id", "path", "received_at", fingerprint().alias("fp")
     )
     agg = landed.groupBy("match_id").agg(

@@ -196,8 +196,7 @@ def chase_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 def venue_par_by_over(spark: SparkSession, folder: str) -> DataFrame:
     docs = _docs(spark, folder)
-    base = matches.base_table(docs, read_venues(spark, folder))
-    return reports.venue_par_by_over(balls.first_innings_cards(docs), base)
+    return reports.venue_par_by_over(balls.first_innings_cards(docs), _base_cut(spark, folder))
 
 
 def event_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -219,6 +218,13 @@ def team_form(spark: SparkSession, folder: str) -> DataFrame:
     return form.team_form(_base_cut(spark, folder))
 
 
+def custom_measure_form(spark: SparkSession, folder: str) -> DataFrame:
+    """Decayed sums of extras and runs, to show form of numbers that users choose."""
+    checkpoint_root(spark)
+    base = matches.base_table(_docs(spark, folder), read_venues(spark, folder), extras=True).checkpoint()
+    return form.measure_form(base, ["extras", "runs"])
+
+
 def prior_totals(spark: SparkSession, folder: str) -> DataFrame:
     return form.prior_totals(_base_cut(spark, folder))
 
@@ -236,7 +242,7 @@ def latest_team_form(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def team_rankings(spark: SparkSession, folder: str) -> DataFrame:
-    return form.team_rankings(_base(spark, folder))
+    return form.team_rankings(_base_cut(spark, folder))
 
 
 def half_life_grid(spark: SparkSession, folder: str) -> DataFrame:

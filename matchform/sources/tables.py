@@ -8,7 +8,7 @@ folder of raw JSON match files; both come out in the same shape:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchform import schemas
@@ -19,24 +19,9 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread over at least as many tasks as the cluster has cores.
-
-    Scoring nested documents is CPU work done per row.  A Parquet file splits
-    only at row-group boundaries, so a table of few large row groups would be
-    scored by a handful of tasks; then a round-robin repartition (a shuffle of
-    that small input) lets every core work.  A large input already has more
-    splits than cores and is returned unchanged, adding no shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def read_match_docs(spark: SparkSession, folder: str) -> DataFrame:
-    """The landed-documents table ``match_docs`` of ``folder``, spread over the cores."""
-    return spread(spark.read.parquet(table_path(folder, "match_docs")))
+    """The landed-documents table ``match_docs`` of ``folder``, read with its declared schema."""
+    return spark.read.schema(schemas.LANDED_DOCUMENTS).parquet(table_path(folder, "match_docs"))
 
 
 def read_venues(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,6 +34,11 @@ def read_roster(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, "roster")).select("team", "position")
 
 
+def _decoded(uri: Column) -> Column:
+    """A file's path from its URI, where a space is ``%20`` but a plus sign stands for itself."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def read_document_files(spark: SparkSession, folder: str, pattern: str = "*.json") -> DataFrame:
     """Read a folder of raw JSON match files, one match per file.
 
@@ -70,7 +60,7 @@ def read_document_files(spark: SparkSession, folder: str, pattern: str = "*.json
         .json(folder)
     )
     return raw.select(
-        F.col("_metadata.file_path").alias("path"),
+        _decoded(F.col("_metadata.file_path")).alias("path"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
         "bad_record",
         F.when(F.col("bad_record").isNull(), F.col("info")).alias("info"),

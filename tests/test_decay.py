@@ -9,7 +9,7 @@ import pytest
 
 from matchform import schemas
 from matchform.operators import form
-from matchform.operators.decay import decayed_prior_sums
+from matchform.operators.decay import decay_weights, decayed_prior_sums
 
 TEAMS = ["Aland", "Borea", "Caldo", "Dorin", "Essel"]
 
@@ -106,15 +106,54 @@ def test_generic_sums_are_finite_over_thousands_of_half_lives(spark):
 
 
 def test_features_do_not_use_own_match(spark):
-    rows = random_base(6)
-    base = spark.createDataFrame(rows, schemas.BASE)
-    changed = [r[:8] + (999, 10, 300) + r[11:14] + (1 - r[14],) for r in rows]
-    a = {r.match_id: r for r in form.pre_match_sums(base).collect()}
-    b = {r.match_id: r for r in form.pre_match_sums(spark.createDataFrame(changed, schemas.BASE)).collect()}
-    # changing every match's own line changes no match's debut sums
-    for mid, r in a.items():
-        if r.matches_0 == 0:
-            assert b[mid].matches_0 == 0 and b[mid].runs_scored_0 == 0
+    rows = sorted(random_base(6), key=lambda r: (r[2], r[0]))
+    # the last match has no later one: changing its own line must leave all sums as they were
+    changed = rows[:-1] + [rows[-1][:8] + (999, 10, 300) + rows[-1][11:14] + (1 - rows[-1][14],)]
+    sums = [sorted(map(tuple, form.pre_match_sums(spark.createDataFrame(x, schemas.BASE)).collect())) for x in (rows, changed)]
+    assert sums[0] == sums[1]
+
+
+def _match(match_id, day, runs, result):
+    return (match_id, "Aland", day, "Cup", "Aland", "Borea", 0, 1, runs[0], 5, 300, runs[1], 10, 240, result)
+
+
+def test_ratios_of_worked_matches(spark):
+    first, second = dt.date(2023, 1, 1), dt.date(2023, 6, 30)  # 180 days apart: the first counts half
+    rows = [_match("a", first, (200, 100), 0), _match("b", second, (300, 150), 1), _match("c", second + dt.timedelta(days=180), (0, 0), 0)]
+    got = {r.match_id: r for r in form.feature_table(spark.createDataFrame(rows, schemas.BASE)).collect()}
+    assert set(got) == {"b", "c"}  # no history before the first match
+    c = got["c"]
+    # weights 1/4 and 1/2: runs 200/4 + 300/2 = 200 and 100/4 + 150/2 = 100
+    assert (c.home_adv_0, c.home_adv_1) == (1, -1)
+    assert (c.win_percentage_0, c.win_percentage_1) == (33.33, 66.67)
+    assert (c.batting_average_0, c.batting_average_1) == (53.33, 13.33)  # 200 / 3.75, 100 / 7.5
+    assert (c.batting_sr_0, c.batting_sr_1) == (88.89, 55.56)  # 200 / 225, 100 / 180
+    assert (c.bowling_average_0, c.bowling_average_1) == (13.33, 53.33)
+    assert (c.bowling_economy_0, c.bowling_economy_1) == (3.33, 5.33)  # 6 * 100 / 180, 6 * 200 / 225
+
+
+def test_decay_weights_of_worked_days(spark):
+    days = [dt.date(2023, 1, 1), dt.date(2023, 6, 30), dt.date(2023, 12, 27)]
+    rows = [_match(str(i), day, (1, 1), 0) for i, day in enumerate(days)]
+    got = decay_weights(spark.createDataFrame(rows, schemas.BASE)).orderBy("match_id").collect()
+    assert [r.weight for r in got] == [1.0, 0.5, 0.25]
+
+
+def test_every_half_life_keeps_the_same_matches(spark):
+    first = dt.date(2022, 1, 1)
+    rows = [_match("a", first, (200, 100), 0), _match("b", first + dt.timedelta(days=1_200), (1, 1), 0)]
+    got = form.half_life_grid(spark.createDataFrame(rows, schemas.BASE), half_lives=(1, 30, 180)).collect()
+    assert sorted((r.half_life, r.match_id, r.batting_average_0) for r in got) == [(1, "b", 40.0), (30, "b", 40.0), (180, "b", 40.0)]
+
+
+def test_form_of_added_measures(spark):
+    first = dt.date(2023, 1, 1)
+    rows = [_match("a", first, (200, 100), 0), _match("b", first + dt.timedelta(days=180), (1, 1), 0)]
+    base = spark.createDataFrame(rows, schemas.BASE).selectExpr("*", "cast(8 as int) as sixes_0", "cast(null as int) as sixes_1")
+    got = form.measure_form(base, ["sixes", "runs", "sixes"]).where("match_id = 'b'").collect()
+    assert sorted((r.side, r.measure, round(r.own, 9), round(r.opponent, 9)) for r in got) == [
+        (0, "runs", 100.0, 50.0), (0, "sixes", 4.0, 0.0), (1, "runs", 50.0, 100.0), (1, "sixes", 0.0, 4.0),
+    ]
 
 
 def test_feature_properties(spark):

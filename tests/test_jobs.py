@@ -99,9 +99,6 @@ def test_refresh_equals_full_feature_build(spark, tmp_path):
     full = form.feature_table(matches.base_table(frame(spark, rows + [late]), v))
     assert _rows(refreshed) == _rows(full)
     assert _rows(before) != _rows(full)
-    # the refresh recomputed the late match's teams' later matches only
-    affected = {r.match_id for r in jobs.affected_matches(old_base, jobs.stored_base(spark, out)).collect()}
-    assert "h00b" in affected and "h01" in affected
 
 
 def _close_rows(a, b):

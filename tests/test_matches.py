@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from documents import T0, frame, full_innings, info, innings, landed, venues
+from documents import T0, ball, frame, full_innings, info, innings, landed, over, venues
 
+from matchform.operators import deliveries as balls
 from matchform.operators import matches
+from matchform.operators.documents import landed_documents
+from matchform.sources.tables import read_document_files
 
 TWO = [full_innings("Aland", 1), full_innings("Borea", 2)]
 
@@ -100,3 +103,26 @@ def test_strict_mode_names_the_match(spark):
         matches.strict_base_table(docs, venues(spark)).collect()
     ok = frame(spark, [landed("good", info(), TWO)])
     assert matches.strict_base_table(ok, venues(spark)).count() == 1
+
+
+def test_missing_lists_hide_no_wickets_of_others(spark):
+    out = [{"kind": "bowled"}]
+    doc = landed("m", info(), [innings("Aland", None), innings("Borea", [over(0, None), over(1, [ball(4), ball(0, wickets=out)])])])
+    got = [tuple(r) for r in balls.fall_of_wickets(frame(spark, [doc])).collect()]
+    assert got == [("m", 2, 1, 4, 1, 1)]
+
+
+def test_match_ids_are_file_names_as_written(spark, tmp_path):
+    names = ["a b é", "a+b", "a%20b"]
+    for name in names:
+        (tmp_path / f"{name}.json").write_text('{"info": {"city": "Port A"}, "innings": []}')
+    docs = landed_documents(read_document_files(spark, str(tmp_path)))
+    assert sorted(r.match_id for r in docs.collect()) == sorted(names)
+
+
+def test_only_possible_base_rows_are_scored_and_all_are_checked(spark):
+    old = landed("old", info(dates=("2019-03-01",)), TWO)
+    empty = landed("empty", info(dates=("2019-03-01",)), [innings("Aland", []), TWO[1]])
+    verdict = {r.match_id: r for r in matches.verdicts(frame(spark, [old, empty, landed("new", info(), TWO)]), venues(spark)).collect()}
+    assert {k: r.reason for k, r in verdict.items()} == {"old": None, "empty": "empty_innings", "new": None}
+    assert verdict["old"].first_card.runs == 0 < verdict["new"].first_card.runs

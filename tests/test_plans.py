@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
+
 from matchform.operators import deliveries as balls
-from matchform.operators import form, matches
+from matchform.operators import form, matches, quality
 from matchform.sources.tables import read_match_docs, read_venues
 
 
@@ -36,3 +38,17 @@ def test_delivery_scan_reads_only_needed_columns(spark, data_root):
     plan = _plan(balls.over_summary(docs))
     scan = [line for line in plan.splitlines() if "FileScan" in line or "ReadSchema" in line]
     assert scan and all("bad_record" not in line and "match_type" not in line for line in scan)
+
+
+def test_documents_are_not_dealt_out_before_use(spark, data_root):
+    docs, venues = _inputs(spark, data_root)
+    for frame in (docs, matches.base_table(docs, venues), balls.over_summary(docs)):
+        assert "RoundRobin" not in _plan(frame)
+
+
+def test_city_counts_shuffle_no_innings(spark, data_root):
+    docs, venues = _inputs(spark, data_root)
+    plan = _plan(quality.document_cities(docs, venues))
+    below = plan[plan.rindex("Exchange hashpartitioning(match_id") :]
+    passed_on = re.search(r"Project \[(.*)\]", below)[1]
+    assert "malformed" in passed_on and not re.search(r"(^|, )innings#\d+(,|$)", passed_on)
