@@ -12,6 +12,7 @@ The fit reads a bounded sample of labelled rows; scoring reads every byte of eve
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -102,7 +103,7 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> Model:
     found = sorted(sample.collect(), key=lambda r: (r.doc_id, bytes(r.text or b"")))[: 2 * rows]
     good = np.array([r.quality for r in found])
     text = filled(r.text for r in found)
-    teach = np.arange(len(found)) % 3 > 0
+    teach = np.array([zlib.crc32(t) % 3 > 0 for t in text], bool)  # copies of a text stay on one side
     sides = [dictionary([t for t, g, d in zip(text, good, teach, strict=True) if g == kind and d and t]) for kind in (1, 0)]
     if not all(sides):
         share = np.clip(good.mean() if len(good) else 0.5, 0.001, 0.999)

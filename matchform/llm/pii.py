@@ -140,7 +140,7 @@ def nested(node) -> tuple | float:
 def fit(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Trees:
     """Fit on the proposals of at most ``sample_docs`` documents, those whose hashed ids come first.
 
-    Every fourth document is kept back: there, each kind's threshold is the lowest score from
+    A quarter of the documents is kept back: there, each kind's threshold is the lowest score from
     which on ``PRECISION`` of the proposals are right.  A kind without right ones is never accepted.
     """
     ids = docs.where("doc_id is not null").select("doc_id").distinct().orderBy(F.xxhash64("doc_id", F.lit(3)), "doc_id").limit(sample_docs)
@@ -150,8 +150,9 @@ def fit(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Trees:
         return texts.map(lambda t: [{"row": features(t, s), "label": float(settled(t, s)), "kind": s[2]} for s in proposals(t or "")])
 
     drawn = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left_semi")
-    rows = drawn.select("doc_id", F.explode(propose("text")).alias("p")).select("doc_id", "p.*").toPandas()
-    held = rows["doc_id"] % 4 == 3
+    held = (F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 3).alias("held")
+    rows = drawn.select(held, F.explode(propose("text")).alias("p")).select("held", "p.*").toPandas()
+    held = rows["held"].astype(bool)
     taught = rows[~held]
     if taught["label"].nunique() < 2:
         return Trees([], [], {})

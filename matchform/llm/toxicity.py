@@ -3,8 +3,8 @@
 The model is a cumulative-link regression: for every grade k from 1 on,
 P(grade >= k) = logistic(w . x - t_k), where x marks the hashed words and word stems of the
 text, the weights w are shared by all grades and only the thresholds t_1 <= t_2 <= ... differ.  The
-expected severity is the sum of these probabilities.  A penalty on the size of the
-weights leaves all but telling words at exactly 0, so long harmless texts don't add up.
+expected severity is the sum of these probabilities.  Only words that toxic texts
+clearly have more often take part, so long harmless texts don't add up.
 
 The fit reads a bounded sample of labelled rows; scoring reads every word of every text.
 """
@@ -22,12 +22,13 @@ from pyspark.sql import functions as F
 from matchform.llm.text import Words, blocks, keyed_texts, kinds
 
 #: Labelled rows that a fit uses at most.
-SAMPLE_ROWS = 8_000
-BUCKETS = 1 << 18
+SAMPLE_ROWS = 12_000
 #: A longer word also counts by its first bytes, so that inflected forms share their evidence.
 STEM_BYTES = 6
-#: Words and stems found in fewer sampled texts get no weight.
+#: Words and stems found in fewer sampled texts get no weight, nor do those whose number of toxic texts is not
+#: by so many standard deviations above what chance gives; else the noise of long harmless texts adds up.
 LEAST_TEXTS = 3
+LEAST_EVIDENCE = 4.0
 GRADES = 3  # clean, toxic, severely toxic
 
 #: Words are runs of ASCII letters, digits and characters beyond ASCII.
@@ -36,13 +37,23 @@ LETTERS = kinds(bytes(b for b in range(256) if b >= 128 or chr(b).isalnum()))
 
 @dataclass(frozen=True)
 class Model:
-    """Weight of every hashed word and the threshold of every grade above 0."""
+    """The hashes that have a weight, in order, their weights, and the threshold of every grade above 0."""
 
+    hashes: np.ndarray
     weights: np.ndarray
     thresholds: np.ndarray
 
+    def totals(self, doc: np.ndarray, hashes: np.ndarray, texts: int) -> np.ndarray:
+        """Sum of the weights in each text, given the text number and hash of all its words."""
+        if not len(self.hashes):
+            return np.zeros(texts)
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        found = self.hashes[at] == hashes
+        once = np.unique(doc[found] * len(self.hashes) + at[found])
+        return np.bincount(once // len(self.hashes), self.weights[once % len(self.hashes)], texts)
+
     def severity(self, totals: np.ndarray) -> np.ndarray:
-        """Expected grade of texts, given the sums of their words' weights."""
+        """Expected grade of texts with these sums."""
         return logistic(totals[:, None] - self.thresholds).sum(axis=1)
 
 
@@ -50,26 +61,25 @@ def logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
-def marked_words(texts: list[bytes], buckets: int = BUCKETS) -> tuple[np.ndarray, np.ndarray]:
-    """Text number and bucket of every word and word stem that occurs in a text, once per text."""
+def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Text number and hash of every word, and then of every word stem, of some texts."""
     words = Words(texts, LETTERS, lower=True)
     longer, stems = words.stems(STEM_BYTES)
-    doc = np.concatenate([words.doc, words.doc[longer]])
-    hashes = np.concatenate([words.hash, stems])
-    keys = np.unique(doc * buckets + (hashes % np.uint64(buckets)).astype(np.int64))
-    return keys // buckets, keys % buckets
+    return np.concatenate([words.doc, words.doc[longer]]), np.concatenate([words.hash, stems])
 
 
-def regress(doc: np.ndarray, bucket: np.ndarray, grade: np.ndarray, buckets: int = BUCKETS, grades: int = GRADES, penalty: float = 0.0003, steps: int = 400) -> Model:
-    """Fit weights and thresholds to graded texts (``doc``, ``bucket`` as from ``marked_words``).
+def regress(doc: np.ndarray, hashes: np.ndarray, grade: np.ndarray, grades: int = GRADES, penalty: float = 0.0001, steps: int = 400) -> Model:
+    """Fit weights and thresholds to graded texts; ``doc`` and ``hashes`` name each word of a text once.
 
     Adaptive gradient steps on the mean loss over texts and thresholds; after each one
     the weights shrink by the penalty, those that reach 0 stay there.
     """
+    used, column, texts = np.unique(hashes, return_inverse=True, return_counts=True)
+    share = (grade > 0).mean() if len(grade) else 0.0
+    excess = np.bincount(column, grade[doc] > 0, len(used)) - texts * share
+    common = (texts >= LEAST_TEXTS) & (excess > LEAST_EVIDENCE * np.sqrt(texts * share * (1 - share)))
+    doc, column, used = doc[common[column]], (np.cumsum(common) - 1)[column[common[column]]], used[common]
     reached = (grade[:, None] >= np.arange(1, grades)).astype(float)
-    common = np.bincount(bucket, minlength=buckets) >= LEAST_TEXTS
-    doc, bucket = doc[common[bucket]], bucket[common[bucket]]
-    used, column = np.unique(bucket, return_inverse=True)
     weights, thresholds = np.zeros(len(used)), np.arange(1.0, grades)
     pace_w, pace_t = np.full(len(used), 1e-8), np.full(grades - 1, 1e-8)
     for _ in range(steps if len(grade) else 0):
@@ -83,9 +93,8 @@ def regress(doc: np.ndarray, bucket: np.ndarray, grade: np.ndarray, buckets: int
         slope = -miss.mean(axis=0)
         pace_t += slope**2
         thresholds = np.maximum.accumulate(thresholds - 0.5 / np.sqrt(pace_t) * slope)
-    out = np.zeros(buckets, np.float32)
-    out[used] = weights
-    return Model(out, thresholds)
+    told = weights != 0
+    return Model(used[told], weights[told], thresholds)
 
 
 def fit(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> Model:
@@ -100,20 +109,18 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> Model:
 
     def mark(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in blocks(frames):
-            doc, bucket = marked_words(list(frame["text"]))
-            ends = np.searchsorted(doc, np.arange(1, len(frame)))
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "toxic": frame["toxic"], "words": pd.Series(np.split(bucket.astype(np.int32), ends), index=frame.index)})
+            own = [np.unique(word_hashes([text])[1]).view(np.int64) for text in frame["text"]]
+            yield pd.DataFrame({"doc_id": frame["doc_id"], "toxic": frame["toxic"], "words": pd.Series(own, index=frame.index, dtype=object)})
 
     texts = keyed_texts(docs).join(F.broadcast(chosen), "doc_id")
-    found = texts.mapInPandas(mark, "doc_id long, toxic int, words array<int>").toPandas().sort_values("doc_id", ignore_index=True)
+    found = texts.mapInPandas(mark, "doc_id long, toxic int, words array<long>").toPandas().sort_values("doc_id", ignore_index=True)
     doc = np.repeat(np.arange(len(found)), found["words"].map(len).astype(int))
-    bucket = np.concatenate([np.zeros(0, np.int64), *found["words"]]).astype(np.int64)
+    hashes = np.concatenate([np.zeros(0, np.int64), *found["words"]]).astype(np.int64).view(np.uint64)
     grade = found["toxic"].to_numpy(np.int64)
     if grade.any():
-        first = regress(doc, bucket, grade, grades=2)
-        total = np.bincount(doc, first.weights[bucket], len(grade))
+        total = regress(doc, hashes, grade, grades=2).totals(doc, hashes, len(grade))
         grade = grade + (grade > 0) * (total > np.median(total[grade > 0]))
-    return regress(doc, bucket, grade)
+    return regress(doc, hashes, grade)
 
 
 def toxicity(docs: DataFrame, model: Model, toxic_from: float = 0.5) -> DataFrame:
@@ -127,8 +134,7 @@ def toxicity(docs: DataFrame, model: Model, toxic_from: float = 0.5) -> DataFram
         for texts in series:
             totals = [np.zeros(0)]
             for frame in blocks([pd.DataFrame({"text": texts})]):
-                doc, bucket = marked_words(list(frame["text"]), len(model.weights))
-                totals.append(np.bincount(doc, model.weights[bucket], len(frame)))
+                totals.append(model.totals(*word_hashes(list(frame["text"])), len(frame)))
             yield pd.Series(model.severity(np.concatenate(totals)))
 
     scored = docs.select("doc_id", severity(F.col("text").cast("binary")).alias("severity"))
