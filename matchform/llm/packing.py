@@ -27,7 +27,7 @@ from matchform.llm.text import blocks, keyed_texts
 MAX_TOKENS = 2048
 END_ID = 1
 #: Words whose ids a Python worker remembers; bounds its memory, not what it can read.
-REMEMBERED = 700_000
+REMEMBERED = 400_000
 
 _MARKS = bytes(b for b in range(33, 127) if not chr(b).isalnum())
 
@@ -47,11 +47,14 @@ class WordIds(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.names = byte_names()
+        self.before: dict[bytes, bytes] = {}
 
     def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= REMEMBERED:
+        if 2 * len(self) >= REMEMBERED:  # forget words that the last half of the memory has not met
+            self.before = dict(self)
             self.clear()
-        ids = self[word] = self._parts(word) or self._letters(word) or self._whole(word)
+        ids = self.before.pop(word, None) or self._parts(word) or self._letters(word) or self._whole(word)
+        self[word] = ids
         return ids
 
     def _parts(self, word: bytes) -> bytes | None:
