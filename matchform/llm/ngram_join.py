@@ -188,14 +188,14 @@ def links(sets: list[np.ndarray]) -> np.ndarray:
         lists = np.zeros((count, int(number[b - 1]) + 1 - start), np.float32)
         lists[owner[a:b], number[a:b] - start] = 1
         overlap += lists @ lists.T
-    overlap = overlap.astype(np.int32)
-    linked = (100 + PERCENT) * overlap >= PERCENT * (sizes[:, None] + sizes[None, :]).astype(np.int32)
     root = np.full(count, -1)
     for start in range(count):
         if root[start] < 0:
             root[start], reached = start, [start]
             while reached:
-                found = np.flatnonzero(linked[reached.pop()] & (root < 0))
+                one = reached.pop()
+                linked = (100 + PERCENT) * overlap[one].astype(np.int64) >= PERCENT * (sizes[one] + sizes)
+                found = np.flatnonzero(linked & (root < 0))
                 root[found] = start
                 reached += found.tolist()
     return root

@@ -14,7 +14,6 @@ from __future__ import annotations
 import unicodedata
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -26,7 +25,7 @@ from matchform.llm.text import blocks, keyed_texts
 
 MAX_TOKENS = 2048
 END_ID = 1
-#: Words whose ids a Python worker remembers; bounds its memory, not what it can read.
+#: Words whose ids a task remembers; bounds its memory, not what it can read.
 REMEMBERED = 400_000
 
 _MARKS = bytes(b for b in range(33, 127) if not chr(b).isalnum())
@@ -84,12 +83,6 @@ class WordIds(dict):
         return array("I", self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids).tobytes()
 
 
-@lru_cache(maxsize=1)
-def word_ids(path: str) -> WordIds:
-    """One per Python worker, kept for its later tasks."""
-    return WordIds(path)
-
-
 def binary_lengths(tokens: int, most: int = MAX_TOKENS) -> list[int]:
     """Powers of two up to ``most`` that add up to ``tokens``, longest first."""
     rest = tokens % most
@@ -106,7 +99,7 @@ def pack(docs: DataFrame, tokenizer: str, most: int = MAX_TOKENS) -> DataFrame:
     """
 
     def cut(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = word_ids(tokenizer)
+        known = WordIds(tokenizer)  # gone with the task, as other jobs use the same Python worker
         end = np.array([END_ID], "<u4").tobytes()
         for frame in blocks(frames):
             rows = []
