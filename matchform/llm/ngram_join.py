@@ -37,8 +37,8 @@ PERCENT = 80
 #: How many list entries may be scanned at the cost of one subset key.
 SUBSET_COST = 2
 #: Sets and shingles that one task compares at a time, and lists that it lays out at once.
-BLOCK_SETS = 3_000
-BLOCK_SHINGLES = 2_000_000
+BLOCK_SETS = 2_000
+BLOCK_SHINGLES = 1_000_000
 LIST_CHUNK = 2_048
 
 #: The tasks in which a set meets the others of its cluster.
