@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchform.llm.text import Words, blocks, keyed_texts, kinds
+from matchform.plans.workspace import checkpoint_root
 
 #: Labelled rows that a fit uses at most.
 SAMPLE_ROWS = 12_000
@@ -102,7 +103,8 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> Model:
 
     The labels only say yes or no.  A first regression on that tells how much of what
     marks toxic text each toxic document holds; the upper half of them is graded as
-    severe, and the final regression learns all grades.
+    severe, and the final regression learns all grades.  Words without evidence are dropped before the
+    sample reaches the driver.
     """
     chosen = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id").limit(rows)
@@ -112,8 +114,21 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> Model:
             own = [np.unique(word_hashes([text])[1]).view(np.int64) for text in frame["text"]]
             yield pd.DataFrame({"doc_id": frame["doc_id"], "toxic": frame["toxic"], "words": pd.Series(own, index=frame.index, dtype=object)})
 
+    checkpoint_root(docs.sparkSession)
     texts = keyed_texts(docs).join(F.broadcast(chosen), "doc_id")
-    found = texts.mapInPandas(mark, "doc_id long, toxic int, words array<long>").toPandas().sort_values("doc_id", ignore_index=True)
+    marked = texts.mapInPandas(mark, "doc_id long, toxic int, words array<long>").checkpoint()
+    count, toxic = marked.agg(F.count("*"), F.sum("toxic")).first()
+    share = (toxic or 0) / max(count, 1)
+    by_word = marked.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("texts"), F.sum("toxic").alias("bad"))
+    excess = F.col("bad") - F.col("texts") * share
+    telling = by_word.where((F.col("texts") >= LEAST_TEXTS) & (excess > LEAST_EVIDENCE * F.sqrt(F.col("texts") * share * (1 - share))))
+    known = np.array([r.word for r in telling.select("word").collect()], np.int64)
+
+    @F.pandas_udf("array<long>")
+    def keep(words: pd.Series) -> pd.Series:
+        return words.map(lambda own: np.intersect1d(own, known))
+
+    found = marked.select("doc_id", "toxic", keep("words").alias("words")).toPandas().sort_values("doc_id", ignore_index=True)
     doc = np.repeat(np.arange(len(found)), found["words"].map(len).astype(int))
     hashes = np.concatenate([np.zeros(0, np.int64), *found["words"]]).astype(np.int64).view(np.uint64)
     grade = found["toxic"].to_numpy(np.int64)
