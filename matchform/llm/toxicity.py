@@ -130,7 +130,7 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> Model:
 
     found = marked.select("doc_id", "toxic", keep("words").alias("words")).toPandas().sort_values("doc_id", ignore_index=True)
     doc = np.repeat(np.arange(len(found)), found["words"].map(len).astype(int))
-    hashes = np.concatenate([np.zeros(0, np.int64), *found["words"]]).astype(np.int64).view(np.uint64)
+    hashes = np.concatenate([np.zeros(0, np.int64), *(np.asarray(own, np.int64) for own in found["words"])]).view(np.uint64)
     grade = found["toxic"].to_numpy(np.int64)
     if grade.any():
         total = regress(doc, hashes, grade, grades=2).totals(doc, hashes, len(grade))
