@@ -24,7 +24,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchform.llm.components import components
@@ -128,10 +128,10 @@ def shared_postings(signed: DataFrame) -> DataFrame:
     Sets with too few of them to link are left out.
     """
     postings = signed.select("node", F.col("n_shingles").alias("size"), F.explode("first").alias("shingle"))
-    lists = postings.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
+    postings = postings.withColumn("sets", F.count("*").over(Window.partitionBy("shingle"))).where("sets > 1")
     shared = F.array_sort(F.collect_set(F.struct("sets", "shingle")))["shingle"]
     least = 2 + F.floor(F.ceil(F.col("size") * PERCENT / 100) / 20)  # sure(size)
-    return postings.join(lists, "shingle").groupBy("node", "size").agg(shared.alias("shared")).where(F.size("shared") >= least)
+    return postings.groupBy("node", "size").agg(shared.alias("shared")).where(F.size("shared") >= least)
 
 
 def boundary(mean_list: float) -> int:
