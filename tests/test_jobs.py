@@ -11,10 +11,11 @@ import os
 from documents import T0, frame, full_innings, info, landed, venues
 from pyspark.sql import functions as F
 
-from matchform.operators import form, matches
+from matchform.operators import form, matches, quality
 from matchform.plans import jobs
 from matchform.sources import store
 from matchform.sources.tables import read_document_files, read_roster_json, read_venue_json
+from matchform.streaming import documents as streaming
 
 TWO = [full_innings("Aland", 1, wickets=4), full_innings("Borea", 2, wickets=7)]
 
@@ -93,9 +94,9 @@ def test_refresh_equals_full_feature_build(spark, tmp_path):
     v = venues(spark)
     jobs.build_base(spark, frame(spark, rows), v, out)
     before = jobs.build_features(spark, out)
-    old_base = jobs.stored_base(spark, out).checkpoint()
-    jobs.merge_documents(spark, frame(spark, [late]), v, out)
-    refreshed = jobs.refresh_features(spark, old_base, out)
+    old_base = jobs.stored_base(spark, out)
+    changed = jobs.merge_documents(spark, frame(spark, [late]), v, out)
+    refreshed = jobs.refresh_features(spark, old_base, changed, out)
     full = form.feature_table(matches.base_table(frame(spark, rows + [late]), v))
     assert _rows(refreshed) == _rows(full)
     assert _rows(before) != _rows(full)
@@ -123,18 +124,28 @@ def test_seeded_refresh_of_mid_history_changes_equals_full_build(spark, tmp_path
     v = venues(spark)
     jobs.build_base(spark, frame(spark, rows), v, out)
     jobs.build_features(spark, out)
-    old_base = jobs.stored_base(spark, out).checkpoint()
-    jobs.merge_documents(spark, frame(spark, [late, fixed, gone]), v, out)
-    refreshed = jobs.refresh_features(spark, old_base, out)
+    old_base = jobs.stored_base(spark, out)
+    changed = jobs.merge_documents(spark, frame(spark, [late, fixed, gone]), v, out)
+    refreshed = jobs.refresh_features(spark, old_base, changed, out)
     full_base = matches.base_table(frame(spark, rows + [late, fixed, gone]), v)
     assert _rows(refreshed) == _rows(form.feature_table(full_base))
     _close_rows(
         _rows(jobs.stored(spark, out, jobs.TEAM_SUMS)), _rows(form.team_match_sums(full_base))
     )
-    since = {r.team: r.since.match_id for r in jobs.first_changes(old_base, jobs.stored_base(spark, out)).collect()}
+    since = {r.team: r.since.match_id for r in jobs.first_changes(old_base, jobs.stored_base(spark, out), changed).collect()}
     assert since == {"Aland": "h04b", "Caldo": "h04b", "Borea": "h08"}
 
 
+def test_arrival_counts_do_not_depend_on_landing_order(spark, tmp_path):
+    rows = [landed(match, info(), TWO, received=T0 + dt.timedelta(days=day)) for match, day in [("a", 3), ("b", 3), ("a", 1), ("b", 5), ("c", 1), ("a", 2), ("c", 0)]]
+    tables = jobs.Tables(str(tmp_path / "t"))
+    for i, part in enumerate([rows[:2], rows[2:5], rows[5:]]):
+        streaming.count_batch(frame(spark, part), i, tables)
+    want = _rows(quality.daily_arrivals(frame(spark, rows)))
+    assert _rows(streaming.arrivals(spark, tables)) == want
+    assert [(r[1], r[2]) for r in want] == [(1, 1), (2, 1), (1, 0), (2, 1), (1, 0)]
+
+
 def _plan(df) -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
