@@ -7,9 +7,10 @@ that long and short texts compare.  A document is kept when it passes the base
 rules and its ratio reaches a fixed threshold: nothing is sampled, so the same
 document always gets the same verdict.
 
-The counts cover all documents.  Each task adds up its own documents and hands on one
-row per bucket, so the shuffle and the model stay small however many documents, or
-copies of one document, there are.
+The counts cover all documents, each distinct text once: a text is no less trustworthy
+for having many copies.  Copies are dropped within each task before the texts are
+shuffled; then each task adds up its own texts and hands on one row per bucket, so the
+model stays small however many documents there are.
 """
 
 from __future__ import annotations
@@ -51,11 +52,13 @@ def hashed_ngrams(texts: list[bytes], buckets: int) -> tuple[np.ndarray, np.ndar
 def fit_ratio(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
     """Log-likelihood ratio of every bucket: trusted documents against all documents.
 
-    ``trusted`` holds the ``doc_id`` of the trusted ones.  Both multinomials get one
-    extra count per bucket, so empty tables give ratios of 0.
+    ``trusted`` holds the ``doc_id`` of the trusted ones.  Copies of a text count once, as
+    trusted if any of them is.  Both multinomials get one extra count per bucket, so empty
+    tables give ratios of 0.
     """
     ids = small_side(trusted.where("doc_id is not null").select("doc_id").distinct(), 1_000_000)
     flagged = keyed_texts(docs).join(ids.withColumn("trusted", F.lit(True)), "doc_id", "left")
+    distinct = flagged.groupBy("text").agg(F.max("trusted").alias("trusted"))
 
     def count(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros((2, buckets), np.int64)
@@ -66,7 +69,7 @@ def fit_ratio(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> np
         seen = np.flatnonzero(total[0])
         yield pd.DataFrame({"bucket": seen, "corpus": total[0][seen], "trusted": total[1][seen]})
 
-    parts = flagged.select("text", "trusted").mapInPandas(count, "bucket long, corpus long, trusted long")
+    parts = distinct.mapInPandas(count, "bucket long, corpus long, trusted long")
     rows = parts.groupBy("bucket").agg(F.sum("corpus"), F.sum("trusted")).collect()
     counts = np.ones((2, buckets))
     for bucket, corpus, good in rows:

@@ -57,6 +57,16 @@ def test_quality_counts_and_verdicts(spark, odd_docs, odd_texts):
     assert quality_rules.passing(odd_docs.limit(0), odd_docs).count() == 0
 
 
+def test_many_copies_of_a_clean_text_are_kept(spark):
+    texts = [" ".join(random.Random(i).choices(prose(0, 20), k=60)) for i in range(200)]
+    docs = frame(spark, [*texts, *texts[:1] * 100])  # a third of the rows, none of them trusted
+    trusted = docs.where("doc_id between 1 and 199").select("doc_id")
+    got = {r.doc_id: r for r in quality_rules.quality_rules(docs, trusted).collect()}
+    assert len(got) == 300 and all(r.kept for r in got.values())
+    once = {r.doc_id: r.ratio for r in quality_rules.quality_rules(docs.where("doc_id < 200"), trusted).collect()}
+    assert all(got[i].ratio == once[i] for i in once)
+
+
 def test_compression_tells_held_out_documents_apart(spark, odd_docs):
     texts = [" ".join(f"{w}$$$" if i % 3 == 0 else w for w in prose(i, 150)) for i in range(900)]
     docs = frame(spark, texts)
