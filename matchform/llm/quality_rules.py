@@ -53,8 +53,8 @@ def fit_ratio(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> np
     """Log-likelihood ratio of every bucket: trusted documents against all documents.
 
     ``trusted`` holds the ``doc_id`` of the trusted ones.  Copies of a text count once, as
-    trusted if any of them is.  Both multinomials get one extra count per bucket, so empty
-    tables give ratios of 0.
+    trusted if any of them is.  Both multinomials get one extra count per bucket.  Without
+    any trusted n-gram there is nothing to compare with, and all ratios are 0.
     """
     ids = small_side(trusted.where("doc_id is not null").select("doc_id").distinct(), 1_000_000)
     flagged = keyed_texts(docs).join(ids.withColumn("trusted", F.lit(True)), "doc_id", "left")
@@ -74,6 +74,8 @@ def fit_ratio(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> np
     counts = np.ones((2, buckets))
     for bucket, corpus, good in rows:
         counts[:, bucket] += corpus, good
+    if counts[1].sum() == buckets:
+        return np.zeros(buckets)
     shares = np.log(counts / counts.sum(axis=1, keepdims=True))
     return shares[1] - shares[0]
 

@@ -54,6 +54,8 @@ def test_quality_counts_and_verdicts(spark, odd_docs, odd_texts):
         assert got[doc].base_failed == (len(words) < 20 or 100 * len(repeated) > 30 * len(words))
     assert not any(got[i].kept for i in range(20)) and all(got[i].kept for i in range(20, 40) if not got[i].base_failed)
     assert quality_rules.passing(odd_docs, odd_docs.limit(0)).columns == odd_docs.columns
+    for none in (docs.limit(0), spark.createDataFrame([(-1,)], "doc_id long")):  # no trusted ids, or none that match
+        assert all(r.kept != r.base_failed and r.ratio == 0 for r in quality_rules.quality_rules(docs, none).collect())
     assert quality_rules.passing(odd_docs.limit(0), odd_docs).count() == 0
 
 
