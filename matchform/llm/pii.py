@@ -6,8 +6,10 @@ inside longer ones, addresses written out, keys.  Gradient-boosted trees judge e
 proposal by its format and its surroundings, a threshold per kind turns the score into a
 decision, and among overlapping spans the likeliest wins.
 
-The trees learn from proposals that a check can settle, on a bounded sample of documents;
-finding and redacting read every text whole, without a shuffle.
+The trees and thresholds learn from the proposals of all documents, labelled by checks that
+can settle them, so a kind that is rare in a large corpus counts too.  Equal proposals are
+counted together, which leaves few rows.  A kind without a threshold is left to those checks.
+Finding and redacting read every text whole, without a shuffle.
 """
 
 from __future__ import annotations
@@ -24,10 +26,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone", "secret")
-#: Documents that a fit takes proposals from at most.
-SAMPLE_DOCS = 20_000
 #: Share of right ones among accepted proposals that a threshold must reach.
 PRECISION = 0.98
+#: Scores are counted in so many steps to set thresholds; a power of two, so that no score is rounded.
+STEPS = 1 << 12
 
 STRICT = {
     "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
@@ -137,52 +139,57 @@ def nested(node) -> tuple | float:
     return split.featureIndex(), split.threshold(), nested(node.leftChild()), nested(node.rightChild())
 
 
-def fit(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Trees:
-    """Fit on the proposals of at most ``sample_docs`` documents, those whose hashed ids come first.
+def fit(docs: DataFrame) -> Trees:
+    """Fit on the proposals of all documents.
 
     A quarter of the documents is kept back: there, each kind's threshold is the lowest score from
-    which on ``PRECISION`` of the proposals are right.  A kind without right ones is never accepted.
+    which on ``PRECISION`` of the proposals are right.  A kind that has no such score, for one because
+    no right proposal was kept back, gets no threshold.
     """
-    ids = docs.where("doc_id is not null").select("doc_id").distinct().orderBy(F.xxhash64("doc_id", F.lit(3)), "doc_id").limit(sample_docs)
 
     @F.pandas_udf("array<struct<row: array<double>, label: double, kind: string>>")
     def propose(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: [{"row": features(t, s), "label": float(settled(t, s)), "kind": s[2]} for s in proposals(t or "")])
 
-    drawn = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left_semi")
     held = (F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 3).alias("held")
-    rows = drawn.select(held, F.explode(propose("text")).alias("p")).select("held", "p.*").toPandas()
-    held = rows["held"].astype(bool)
-    taught = rows[~held]
-    if taught["label"].nunique() < 2:
-        return Trees([], [], {})
-    # equal proposals are one row with a weight, which is all that the trees need
-    grouped = taught.assign(row=taught["row"].map(tuple)).groupby(["row", "label"]).size().reset_index(name="weight")
-    table = docs.sparkSession.createDataFrame([(list(r), float(y), float(w)) for r, y, w in grouped.itertuples(index=False)], "row array<double>, label double, weight double")
-    learner = GBTClassifier(maxIter=12, maxDepth=4, stepSize=0.3, seed=5, weightCol="weight")
-    model = learner.fit(table.coalesce(1).select(array_to_vector("row").alias("features"), "label", "weight"))
-    fitted = Trees([nested(tree._call_java("rootNode")) for tree in model.trees], list(model.treeWeights), {})
-    judged = rows[held] if held.any() else rows
-    scores = np.array([fitted.score(list(r)) for r in judged["row"]])
-    for kind in KINDS:
-        own = (judged["kind"] == kind).to_numpy()
-        order = np.argsort(-scores[own], kind="stable")
-        right = judged["label"].to_numpy()[own][order]
-        last = np.append(np.diff(scores[own][order]) < 0, True)[: len(right)]  # equal scores stand or fall together
-        good = np.flatnonzero(last & (np.cumsum(right) >= PRECISION * np.arange(1, len(right) + 1)))
+    # equal proposals are one row with a weight, which is all that trees and thresholds need
+    counted = docs.select(held, F.explode(propose("text")).alias("p")).groupBy("held", "p.kind", "p.label", "p.row").agg(F.count("*").cast("double").alias("weight")).persist()
+    try:
+        taught = counted.where("not held")
+        if taught.select("label").distinct().count() < 2:
+            return Trees([], [], {})
+        learner = GBTClassifier(maxIter=12, maxDepth=4, stepSize=0.3, seed=5, weightCol="weight")
+        ordered = taught.repartition(1).sortWithinPartitions("row", "label")  # the same trees in every run
+        model = learner.fit(ordered.select(array_to_vector("row").alias("features"), "label", "weight"))
+        fitted = Trees([nested(tree._call_java("rootNode")) for tree in model.trees], list(model.treeWeights), {})
+
+        @F.pandas_udf("long")
+        def step(rows: pd.Series) -> pd.Series:
+            return rows.map(lambda row: int(fitted.score(row) * STEPS)).astype("int64")
+
+        judged = counted.where("held").select("kind", step("row").alias("step"), "weight", (F.col("weight") * F.col("label")).alias("right"))
+        steps = judged.groupBy("kind", "step").agg(F.sum("weight").alias("all"), F.sum("right").alias("right")).toPandas()
+    finally:
+        counted.unpersist()
+    thresholds = {}
+    for kind, own in steps.sort_values("step", ascending=False).groupby("kind"):
+        good = own["step"][own["right"].cumsum() >= PRECISION * own["all"].cumsum()]
         if len(good):
-            fitted.thresholds[kind] = float(scores[own][order][good[-1]])
-    return fitted
+            thresholds[kind] = float(good.iloc[-1]) / STEPS
+    return Trees(fitted.trees, fitted.weights, thresholds)
 
 
 def accepted(text: str, strict: list[Span], trees: Trees) -> list[Span]:
-    """``strict`` and the accepted proposals that overlap neither these nor a likelier proposal."""
+    """``strict`` and the accepted proposals that overlap neither these nor a likelier proposal.
+
+    Proposals of a kind without a threshold are accepted when the checks of ``settled`` say so.
+    """
     scored = []
     for span in proposals(text):
-        limit = trees.thresholds.get(span[2])
-        if limit is not None and not any(a < span[1] and span[0] < b for a, b, _ in strict):
-            score = trees.score(features(text, span))
-            if score >= limit:
+        if not any(a < span[1] and span[0] < b for a, b, _ in strict):
+            limit = trees.thresholds.get(span[2])
+            score = float(settled(text, span)) if limit is None else trees.score(features(text, span))
+            if score >= (1 if limit is None else limit):
                 scored.append((-score, span[0] - span[1], span))
     kept = list(strict)
     for _, _, span in sorted(scored):

@@ -127,6 +127,17 @@ def test_personal_data_is_found_and_redacted(spark, odd_docs):
     assert pii.fit(docs.limit(0)).trees == []
 
 
+@pytest.mark.parametrize("secrets", [[5], [7]])
+def test_rare_secrets_are_redacted(spark, secrets):
+    # a made-up token in a single document, among plain numbers that only look like cards
+    token = hashlib.sha1(b"made up").hexdigest()
+    texts = [f"{' '.join(prose(i, 5))} " + (f'token = "{token}"' if i in secrets else f"{4000000000000002 + i % 2}") for i in range(60)]
+    docs = frame(spark, texts)
+    for trees in (pii.fit(docs), pii.fit(docs.where(f"doc_id in ({', '.join(map(str, [*secrets, -1]))})"))):
+        got = {r.doc_id: r.text for r in pii.redact(docs, trees).collect()}
+        assert all(got[i].endswith('token = "[SECRET]"') for i in secrets) and not any(token in x for x in got.values())
+
+
 def test_benchmark_windows(spark, odd_docs):
     items = [" ".join(prose(i, 25)) for i in range(6)] + ["Two words", "", None, "same " * 12]
     texts = [" ".join([*prose(50 + i, 20), *items[i].split()[3 : 3 + n], *prose(80 + i, 20)]) for i in range(6) for n in (9, 10, 22)]
