@@ -38,7 +38,8 @@ STRICT = {
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
 LOOSE = {
-    "email": re.compile(r"[\w.%+-]+ ?(?:@|[(\[]at[)\]]) ?[\w-]+(?: ?(?:\.|[(\[]dot[)\]]) ?[\w-]+)+"),
+    # where the @ is written out, a plain dot before a space ends the sentence
+    "email": re.compile(r"[\w.%+-]+(?: ?[(\[]dot[)\]] ?[\w.%+-]+)*(?: ?@ ?[\w-]+(?: ?(?:\.|[(\[]dot[)\]]) ?[\w-]+)+| ?[(\[]at[)\]] ?[\w-]+(?:(?:\.| ?[(\[]dot[)\]] ?)[\w-]+)+)"),
     "ip": re.compile(r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}"),
     "card": re.compile(r"(?<![0-9])(?:[0-9]{12,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})(?![0-9])"),
     "phone": re.compile(r"(?:\+[0-9]{1,3}[ .-]?)?\(?[0-9]{2,4}\)?[ .-][0-9]{3,4}[ .-][0-9]{3,4}"),
@@ -46,6 +47,7 @@ LOOSE = {
 }
 #: A text without these can't hold the kind, which saves looking for it.
 _NEEDS = {"email": re.compile(r"@|[(\[]at[)\]]"), "ip": re.compile("[0-9]"), "card": re.compile("[0-9]"), "phone": re.compile("[0-9]"), "secret": re.compile("[A-Za-z0-9_/+-]{24}")}
+_WRITTEN_OUT = {"@": re.compile(r" ?[(\[]at[)\]] ?"), ".": re.compile(r" ?[(\[]dot[)\]] ?")}
 _NAMES_SECRET = re.compile(r"(?:token|secret|passw(?:or)?d|api.?key|credential)\W{0,6}$", re.IGNORECASE)
 _NAMES_NUMBER = re.compile(r"(?:phone|tel|call|fax|card|visa|ip|mail|address|contact)\W{0,6}$", re.IGNORECASE)
 
@@ -69,7 +71,9 @@ def passes(kind: str, text: str) -> bool:
         return 9 <= len(digits) <= 15
     if kind == "secret":
         return 4 <= len(digits) < len(text) - 3
-    return "@" in text
+    for sign, written in _WRITTEN_OUT.items():
+        text = written.sub(sign, text)
+    return "@" in text and "." in text
 
 
 def strict_spans(text: str) -> list[Span]:

@@ -138,6 +138,14 @@ def test_rare_secrets_are_redacted(spark, secrets):
         assert all(got[i].endswith('token = "[SECRET]"') for i in secrets) and not any(token in x for x in got.values())
 
 
+def test_written_out_addresses_are_redacted(spark):
+    # made-up addresses
+    written = ["jo.doe{} (at) mail (dot) test", "jo{}[at]mail[dot]test", "jo (dot) doe{} (at) mail.test"]
+    docs = frame(spark, [f"{' '.join(prose(i, 5))} {x.format(i)}. Then {' '.join(prose(i + 1, 5))}" for i in range(30) for x in (*written, "a{}@mail.test", "4000000000000003")])
+    got = {r.doc_id: r.text for r in pii.redact(docs, pii.fit(docs)).collect()}
+    assert all((" [EMAIL]. Then " in text) == (i % 5 < 4) for i, text in got.items())
+
+
 def test_benchmark_windows(spark, odd_docs):
     items = [" ".join(prose(i, 25)) for i in range(6)] + ["Two words", "", None, "same " * 12]
     texts = [" ".join([*prose(50 + i, 20), *items[i].split()[3 : 3 + n], *prose(80 + i, 20)]) for i in range(6) for n in (9, 10, 22)]
