@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from matchform import schemas
 
@@ -49,7 +50,7 @@ def read_document_files(spark: SparkSession, folder: str, pattern: str = "*.json
     written ``.json.part`` files are skipped; the folder is read recursively so
     drop sub-folders are picked up.
     """
-    schema = schemas.DOCUMENT.add("bad_record", "string")
+    schema = T.StructType([*schemas.DOCUMENT.fields, T.StructField("bad_record", T.StringType())])
     raw = (
         spark.read.schema(schema)
         .option("multiLine", True)
