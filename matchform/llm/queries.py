@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchform.llm import chat_format, compression_quality, decontamination, license_scan, ngram_join, packing, pii, quality_rules, toxicity, url_filter
+from matchform.llm import chat_format, compression_quality, decontamination, exact_dedup, license_scan, ngram_join, packing, pii, quality_rules, toxicity, url_filter
 from matchform.sources.tables import table_path
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -93,3 +93,10 @@ def document_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and verdict of the quality rules for each document; good labelled documents are the trusted text."""
     trusted = read(spark, folder, "labels").where("quality = 1")
     return quality_rules.quality_rules(read(spark, folder, "documents"), trusted)
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents have the same text as others, and which one of them stays."""
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256")
+    found = exact_dedup.exact_groups(read(spark, folder, "documents"), digest)
+    return found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
