@@ -62,7 +62,7 @@ def _directory(words: DataFrame, group: list[str]) -> DataFrame:
 
 
 def ranked(leaves: DataFrame) -> DataFrame:
-    """``leaves`` (``group``, ``doc_id``, ``leaf``, ``row``) with ``place``, their number in the group from 0."""
+    """``leaves`` (``group``, ``doc_id``, ``leaf``, ``row``) with ``place``, their number in the group from 0, and ``size``, that of its leaves."""
     word = F.coalesce(F.shiftright("doc_id", 6), F.lit(NO_ID))
     rows = leaves.withColumn("word", word).repartition("group", "word")
     twins = Window.partitionBy("group", "word", "doc_id").orderBy("leaf")
@@ -72,36 +72,37 @@ def ranked(leaves: DataFrame) -> DataFrame:
     words = rows.groupBy("group", "copy", "word").agg(mask, F.count(F.lit(1)).alias("ids"))
     copies = words.groupBy("group", "copy").agg(F.sum("ids").alias("size"))
     earlier = Window.partitionBy("group").orderBy("copy").rowsBetween(Window.unboundedPreceding, -1)
-    copies = copies.select("group", "copy", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
+    size = F.sum("size").over(Window.partitionBy("group")).alias("size")
+    copies = copies.select("group", "copy", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"), size)
     directory = _directory(words, ["group", "copy"]).join(copies, ["group", "copy"])
     lower = F.bitwise_not(F.call_function("shiftleft", F.lit(-1).cast("long"), bit))
     place = F.col("before") + F.col("below") + F.bit_count(F.col("mask").bitwiseAND(lower))
     found = rows.join(directory, ["group", "copy", "word"])
-    return found.select(*leaves.columns, place.cast("long").alias("place"))
+    return found.select(*leaves.columns, place.cast("long").alias("place"), "size")
 
 
 def _runs(nodes: DataFrame) -> DataFrame:
-    """Arrays of neighbouring nodes, in order: ``group``, ``run`` and ``slots``."""
+    """Arrays of neighbouring nodes, in order: ``group``, ``size``, ``run`` and ``slots``."""
     run = F.shiftright("place", WIDTH_BITS).alias("run")
     slot = F.struct(F.col("place").bitwiseAND((1 << WIDTH_BITS) - 1).alias("slot"), "hash")
-    return nodes.groupBy("group", run).agg(F.sort_array(F.collect_list(slot))["hash"].alias("slots"))
+    return nodes.groupBy("group", "size", run).agg(F.sort_array(F.collect_list(slot))["hash"].alias("slots"))
 
 
 def levels(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
     """The runs of every level, lowest first, and each group's last node (``group``, ``hash``, ``height``).
 
-    ``nodes`` has ``group``, ``place`` and ``hash``.  ``height`` counts the levels that a group has.
+    ``nodes`` has ``group``, its ``size`` in nodes, ``place`` and ``hash``.  ``height`` counts the levels of a group.
     """
     runs, tops = [], None
     while True:
-        sizes = nodes.groupBy("group").agg(F.max("place").alias("last"))
-        single = nodes.join(sizes.where("last = 0"), "group", "left_semi").select("group", "hash", F.lit(len(runs)).alias("height"))
+        single = nodes.where("size = 1").select("group", "hash", F.lit(len(runs)).alias("height"))
         tops = single if tops is None else tops.unionByName(single)
-        level = _runs(nodes.join(sizes.where("last > 0"), "group", "left_semi")).checkpoint()
+        level = _runs(nodes.where("size > 1")).checkpoint()
         if level.isEmpty():
             return runs, tops.checkpoint()
-        runs.append(level)
-        nodes = level.select("group", F.col("run").alias("place"), digest(F.array_join("slots", "")).alias("hash"))
+        runs.append(level.drop("size"))
+        size = F.shiftright(F.col("size") + (1 << WIDTH_BITS) - 1, WIDTH_BITS).alias("size")
+        nodes = level.select("group", size, F.col("run").alias("place"), digest(F.array_join("slots", "")).alias("hash"))
 
 
 def beside(slots: Column, slot: Column) -> Column:
@@ -140,11 +141,11 @@ def prove(leaves: DataFrame) -> DataFrame:
     # nulls are a group too: names get a letter in front, so that one is left for them
     group = F.coalesce(F.concat(F.lit("="), "group"), F.lit(""))
     named = leaves.select(group.alias("group"), "doc_id", "leaf", F.struct(*leaves.columns).alias("row"))
-    placed = ranked(named.checkpoint()).select("group", "place", "leaf", "row").checkpoint()
-    runs, tops = levels(placed.select("group", "place", F.col("leaf").alias("hash")))
+    placed = ranked(named.checkpoint()).select("group", "size", "place", "leaf", "row").checkpoint()
+    runs, tops = levels(placed.select("group", "size", "place", F.col("leaf").alias("hash")))
     number = F.row_number().over(Window.orderBy("group")) - 1  # of groups, not of documents
     top = tops.select("group", "height", "hash", number.cast("long").alias("place")).checkpoint()
-    upper, last = levels(top.select(F.lit("").alias("group"), "place", "hash"))
+    upper, last = levels(top.select(F.lit("").alias("group"), top.agg(F.count(F.lit(1))).scalar().alias("size"), "place", "hash"))
     nothing = F.array().cast("array<struct<before:string,after:string>>").alias("path")
     paths = last.select("group", F.lit(0).cast("long").alias("place"), "hash", nothing).withColumnRenamed("hash", "subroot")
     for level in reversed(upper):
