@@ -40,19 +40,11 @@ def _decoded(uri: Column) -> Column:
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
 
-def read_document_files(spark: SparkSession, folder: str, pattern: str = "*.json") -> DataFrame:
-    """Read a folder of raw JSON match files, one match per file.
-
-    Each file becomes one row with its path and modification time as
-    ``received_at``.  The schema is declared, never inferred.  A file that does
-    not parse keeps its raw text in ``bad_record`` and has null ``info`` and
-    ``innings``.  Only file names matching ``pattern`` are read, so partly
-    written ``.json.part`` files are skipped; the folder is read recursively so
-    drop sub-folders are picked up.
-    """
+def _document_rows(reader, folder: str, pattern: str) -> DataFrame:
+    """One row per raw JSON match file, from a batch or streaming ``reader``."""
     schema = T.StructType([*schemas.DOCUMENT.fields, T.StructField("bad_record", T.StringType())])
     raw = (
-        spark.read.schema(schema)
+        reader.schema(schema)
         .option("multiLine", True)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", "bad_record")
@@ -69,6 +61,37 @@ def read_document_files(spark: SparkSession, folder: str, pattern: str = "*.json
     )
 
 
+def read_document_files(spark: SparkSession, folder: str, pattern: str = "*.json") -> DataFrame:
+    """Read a folder of raw JSON match files, one match per file.
+
+    Each file becomes one row with its path and modification time as
+    ``received_at``.  The schema is declared, never inferred.  A file that does
+    not parse keeps its raw text in ``bad_record`` and has null ``info`` and
+    ``innings``.  Only file names matching ``pattern`` are read, so partly
+    written ``.json.part`` files are skipped; the folder is read recursively so
+    drop sub-folders are picked up.
+    """
+    return _document_rows(spark.read, folder, pattern)
+
+
+def stream_document_files(
+    spark: SparkSession,
+    folder: str,
+    pattern: str = "*.json",
+    files_per_batch: int = 1_000,
+    remembered: str = "3650d",
+) -> DataFrame:
+    """The rows of ``read_document_files`` as a stream of the files dropped into ``folder``, oldest first.
+
+    Every file is read whole and once, also across restarts from a checkpoint.  A file
+    must be complete when it gets its name (write it under another name, then
+    rename it).  ``remembered`` is how far a file's modification time may lie before the
+    newest one seen without being ignored; the stream keeps the names of files that recent in memory.
+    """
+    reader = spark.readStream.option("maxFilesPerTrigger", int(files_per_batch)).option("maxFileAge", remembered)
+    return _document_rows(reader, folder, pattern)
+
+
 def read_venue_json(spark: SparkSession, path: str) -> DataFrame:
     """Read a venue lookup stored as one JSON object ``{city: country, ...}``."""
     text = spark.read.text(path, wholetext=True)
