@@ -22,18 +22,17 @@ This module cuts time into buckets of ``W`` days (W <= 64 half-lives):
 * finally ``S_i = 2^((a - d_i)/H) * (C_b + in-bucket prior sum)``.
 
 All factors are at most ``2^64``, so every sum stays finite for any positive
-half-life; very old history underflows to 0 exactly as the definition does.
+half-life.  Sums from before a pause of over ``LONGEST_GAP`` half-lives fade less than
+defined, so that their ratios outlast it.
 With ``half_life=None`` the same plan gives plain (undecayed) prior sums.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from matchform.functions.codes import day_number
 
@@ -43,80 +42,54 @@ DEFAULT_BUCKET_DAYS = 7
 MAX_BUCKET_HALF_LIVES = 64
 
 
-def bucket_width(half_life: float, bucket_days: int = DEFAULT_BUCKET_DAYS) -> int:
-    """Bucket width in days for a numeric half-life."""
-    if half_life <= 0:
-        raise ValueError("half_life must be positive")
-    return max(1, min(int(bucket_days), int(math.floor(MAX_BUCKET_HALF_LIVES * half_life))))
+#: Half-lives that a pause between two buckets counts at most.  Without this limit every earlier sum
+#: would become 0 in a long pause, though the pause cancels out of their ratios.  Sums from before such a pause
+#: come out larger than defined, but still below 1e-60 of what they were.
+LONGEST_GAP = 200.0
 
 
-def _half_life_column(half_life: float | str) -> Column:
-    if isinstance(half_life, str):
-        return F.col(half_life).cast("double")
-    if half_life <= 0:
+def bucket_width(half_life: float, bucket_days: int = DEFAULT_BUCKET_DAYS) -> int:
+    """Bucket width in days for a half-life (``math.inf``: no decay)."""
+    if not half_life > 0:
         raise ValueError("half_life must be positive")
-    return F.lit(float(half_life))
-
+    return max(1, int(min(bucket_days, MAX_BUCKET_HALF_LIVES * half_life)))
 
-def _width_column(half_life: float | str | None, bucket_days: int) -> Column:
-    if half_life is None:
-        return F.lit(int(bucket_days))
-    if isinstance(half_life, str):
-        h = F.col(half_life).cast("double")
-        return F.greatest(
-            F.lit(1), F.least(F.lit(int(bucket_days)), F.floor(h * MAX_BUCKET_HALF_LIVES).cast("int"))
-        ).cast("int")
-    return F.lit(bucket_width(float(half_life), bucket_days))
 
-
-#: Half-lives that a pause between two buckets counts at most.  After a longer one every earlier
-#: sum would become 0, though the pause cancels out of their ratios; beside any newer match the sums
-#: vanish either way.
-LONGEST_GAP = 200.0
+def _decays(days: Column, half_lives: Sequence[float]) -> dict[float, Column]:
+    """``2^(days / H)`` for every half-life."""
+    return {h: F.pow(F.lit(2.0), days.cast("double") / F.lit(float(h))) for h in set(half_lives)}
 
 
-def _carry_decayed(totals: DataFrame, keys: list[str], n: int) -> DataFrame:
-    """Per (keys, bucket): decayed sum of the totals of all earlier buckets."""
-    carry_type = T.ArrayType(
-        T.StructType(
-            [T.StructField("_bucket", T.LongType())]
-            + [T.StructField(f"c{i}", T.DoubleType()) for i in range(n)]
-        )
-    )
+def _carry_decayed(totals: DataFrame, keys: list[str], half_lives: Sequence[float], width: int) -> DataFrame:
+    """Per (keys, bucket): decayed sum of the totals of all earlier buckets, each with its own half-life."""
+    each = range(len(half_lives))
+    doubles = ", ".join(f"c{i}: double" for i in each)
     grouped = totals.groupBy(*keys).agg(
-        F.array_sort(
-            F.collect_list(
-                F.struct("_bucket", "_width", "_hl", *[F.col(f"t{i}") for i in range(n)])
-            )
-        ).alias("_bs")
+        F.array_sort(F.collect_list(F.struct("_bucket", *[F.col(f"t{i}") for i in each]))).alias("_bs")
     )
     init = F.struct(
         F.lit(None).cast("long").alias("prev"),
-        *[F.lit(0.0).alias(f"c{i}") for i in range(n)],
-        *[F.lit(0.0).alias(f"t{i}") for i in range(n)],
-        F.array().cast(carry_type).alias("out"),
+        *[F.lit(0.0).alias(f"c{i}") for i in each],
+        *[F.lit(0.0).alias(f"t{i}") for i in each],
+        F.array().cast(f"array<struct<_bucket: bigint, {doubles}>>").alias("out"),
     )
 
     def step(acc: Column, b: Column) -> Column:
-        gap = F.least(((b["_bucket"] - acc["prev"]) * b["_width"]).cast("double") / b["_hl"], F.lit(LONGEST_GAP))
-        factor = F.when(acc["prev"].isNull(), F.lit(0.0)).otherwise(
-            F.pow(F.lit(2.0), -gap)
-        )
-        carried = [((acc[f"c{i}"] + acc[f"t{i}"]) * factor).alias(f"c{i}") for i in range(n)]
-        out = F.array_append(
-            acc["out"],
-            F.struct(b["_bucket"].alias("_bucket"), *carried),
-        )
+        days = ((b["_bucket"] - acc["prev"]) * width).cast("double")
+        first = acc["prev"].isNull()
+        factors = {
+            h: F.when(first, F.lit(0.0)).otherwise(F.pow(F.lit(2.0), -F.least(days / F.lit(float(h)), F.lit(LONGEST_GAP))))
+            for h in set(half_lives)
+        }
+        carried = [((acc[f"c{i}"] + acc[f"t{i}"]) * factors[half_lives[i]]).alias(f"c{i}") for i in each]
         return F.struct(
             b["_bucket"].alias("prev"),
             *carried,
-            *[b[f"t{i}"].cast("double").alias(f"t{i}") for i in range(n)],
-            out.alias("out"),
+            *[b[f"t{i}"].alias(f"t{i}") for i in each],
+            F.array_append(acc["out"], F.struct(b["_bucket"].alias("_bucket"), *carried)).alias("out"),
         )
 
-    return grouped.select(
-        *keys, F.inline(F.aggregate("_bs", init, step, lambda acc: acc["out"]))
-    )
+    return grouped.select(*keys, F.inline(F.aggregate("_bs", init, step, lambda acc: acc["out"])))
 
 
 def _carry_plain(totals: DataFrame, keys: list[str], n: int) -> DataFrame:
@@ -129,6 +102,50 @@ def _carry_plain(totals: DataFrame, keys: list[str], n: int) -> DataFrame:
     )
 
 
+def _in_buckets(df: DataFrame, date_col: str, width: int) -> DataFrame:
+    """``df`` with ``_day``, ``_bucket`` and ``_inside``, the days since the bucket began."""
+    staged = df.withColumn("_day", day_number(F.col(date_col)))
+    staged = staged.withColumn("_bucket", F.floor(F.col("_day") / F.lit(width)).cast("long"))
+    return staged.withColumn("_inside", F.col("_day") - F.col("_bucket") * width)
+
+
+def _earlier(staged: DataFrame, carry: Callable[[DataFrame], DataFrame], keys: list[str], order_cols: Sequence[str], n: int) -> tuple[DataFrame, list[Column]]:
+    """``staged`` joined with the sums carried into each bucket, and per term the sum over all earlier rows."""
+    totals = staged.groupBy(*keys, "_bucket").agg(*[F.sum(f"t{i}").alias(f"t{i}") for i in range(n)])
+    joined = staged.join(carry(totals), on=[*keys, "_bucket"], how="left")
+    w = Window.partitionBy(*keys, "_bucket").orderBy("_day", *order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    return joined, [F.coalesce(F.col(f"c{i}"), F.lit(0)) + F.coalesce(F.sum(f"t{i}").over(w), F.lit(0)) for i in range(n)]
+
+
+def prior_sums(
+    df: DataFrame,
+    sums: Mapping[str, tuple[str, float]],
+    *,
+    keys: Sequence[str] = ("team",),
+    date_col: str = "start_date",
+    order_cols: Sequence[str] = ("match_id",),
+    bucket_days: int = DEFAULT_BUCKET_DAYS,
+) -> DataFrame:
+    """Decayed sums over strictly earlier rows, for any number of measures and half-lives in one window.
+
+    ``sums`` maps each new column to a measure and a half-life in days (``math.inf`` doesn't decay, and is
+    exact for whole numbers).  The measures themselves are dropped.  Every row is shuffled once, however
+    many half-lives there are.
+    """
+    keys, half_lives = list(keys), [float(h) for _, h in sums.values()]
+    width = min(bucket_width(h, bucket_days) for h in half_lives)
+    staged = _in_buckets(df, date_col, width)
+    lift = _decays(F.col("_inside"), half_lives)
+    terms = [(F.col(m).cast("double") * lift[float(h)]).alias(f"t{i}") for i, (m, h) in enumerate(sums.values())]
+    joined, totals = _earlier(
+        staged.select("*", *terms), lambda t: _carry_decayed(t, keys, half_lives, width), keys, order_cols, len(terms)
+    )
+    back = _decays(-F.col("_inside"), half_lives)
+    used = {m for m, _ in sums.values()}
+    others = [c for c in df.columns if c not in used]
+    return joined.select(*others, *[(back[h] * total).alias(name) for name, h, total in zip(sums, half_lives, totals, strict=True)])
+
+
 def decayed_prior_sums(
     df: DataFrame,
     measures: Sequence[str],
@@ -136,7 +153,7 @@ def decayed_prior_sums(
     keys: Sequence[str] = ("team",),
     date_col: str = "start_date",
     order_cols: Sequence[str] = ("match_id",),
-    half_life: float | str | None = DEFAULT_HALF_LIFE,
+    half_life: float | None = DEFAULT_HALF_LIFE,
     bucket_days: int = DEFAULT_BUCKET_DAYS,
     weight: Column | str | None = None,
     plain_type: str = "bigint",
@@ -144,8 +161,7 @@ def decayed_prior_sums(
     """Replace each measure column by its decayed sum over strictly earlier rows.
 
     Rows are grouped by ``keys`` (for example a team) and ordered by
-    ``(date_col, *order_cols)``.  ``half_life`` is a positive number of days, the
-    name of a column holding it (that column must be one of ``keys``), or
+    ``(date_col, *order_cols)``.  ``half_life`` is a positive number of days, or
     ``None`` for plain sums (of type ``plain_type``).  A row with no earlier
     row gets 0.
 
@@ -157,53 +173,16 @@ def decayed_prior_sums(
     """
     if weight is not None:
         return _weighted_prior_sums(df, measures, keys, date_col, order_cols, bucket_days, weight)
-    keys = list(keys)
-    measures = list(measures)
+    keys, measures = list(keys), list(measures)
+    if half_life is not None:
+        each = {m: (m, half_life) for m in measures}
+        return prior_sums(df, each, keys=keys, date_col=date_col, order_cols=order_cols, bucket_days=bucket_days)
     n = len(measures)
-    if isinstance(half_life, str) and half_life not in keys:
-        raise ValueError("a per-row half_life column must be one of the keys")
-    decay = half_life is not None
-    hl = _half_life_column(half_life) if decay else F.lit(None).cast("double")
-    width = _width_column(half_life, bucket_days)
-
-    day = day_number(F.col(date_col))
-    staged = (
-        df.withColumn("_day", day)
-        .withColumn("_width", width)
-        .withColumn("_hl", hl)
-        .withColumn("_bucket", F.floor(F.col("_day") / F.col("_width")).cast("long"))
-        .withColumn("_anchor", F.col("_bucket") * F.col("_width"))
-    )
-    if decay:
-        lift = F.pow(F.lit(2.0), (F.col("_day") - F.col("_anchor")).cast("double") / F.col("_hl"))
-        terms = [(F.col(m).cast("double") * lift).alias(f"t{i}") for i, m in enumerate(measures)]
-    else:
-        terms = [F.col(m).cast(plain_type).alias(f"t{i}") for i, m in enumerate(measures)]
-    staged = staged.select("*", *terms)
-
-    totals = staged.groupBy(*keys, "_bucket", "_width", "_hl").agg(
-        *[F.sum(f"t{i}").alias(f"t{i}") for i in range(n)]
-    )
-    carry = _carry_decayed(totals, keys, n) if decay else _carry_plain(totals, keys, n)
-
-    joined = staged.join(carry, on=[*keys, "_bucket"], how="left")
-    w = (
-        Window.partitionBy(*keys, "_bucket")
-        .orderBy("_day", *order_cols)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    zero = F.lit(0.0) if decay else F.lit(0).cast(plain_type)
-    sums = []
-    for i, m in enumerate(measures):
-        inside = F.coalesce(F.sum(f"t{i}").over(w), zero)
-        before = F.coalesce(F.col(f"c{i}"), zero)
-        if decay:
-            back = F.pow(F.lit(2.0), (F.col("_anchor") - F.col("_day")).cast("double") / F.col("_hl"))
-            sums.append((back * (before + inside)).alias(m))
-        else:
-            sums.append((before + inside).alias(m))
+    terms = [F.col(m).cast(plain_type).alias(f"t{i}") for i, m in enumerate(measures)]
+    staged = _in_buckets(df, date_col, int(bucket_days)).select("*", *terms)
+    joined, totals = _earlier(staged, lambda t: _carry_plain(t, keys, n), keys, order_cols, n)
     others = [c for c in df.columns if c not in measures]
-    return joined.select(*others, *sums)
+    return joined.select(*others, *[total.alias(m) for m, total in zip(measures, totals, strict=True)])
 
 
 def _weighted_prior_sums(

@@ -23,6 +23,7 @@ from matchform.operators.decay import (
     DEFAULT_BUCKET_DAYS,
     DEFAULT_HALF_LIFE,
     decayed_prior_sums,
+    prior_sums,
 )
 from matchform.schemas import MEASURES, RATIOS
 
@@ -30,6 +31,9 @@ from matchform.schemas import MEASURES, RATIOS
 # have usable history: the denominators of the ratios.
 DENOMINATORS = ["wickets_lost", "deliveries_played", "wickets_taken", "deliveries_bowled", "matches"]
 
+# What a match's row carries besides the side, the team and the sums.
+MATCH_ATTRS = ["match_id", "start_date", "team_0", "team_1", "home_adv_0", "result"]
+
 
 def _side(n: int) -> Column:
     m = 1 - n
@@ -140,15 +144,15 @@ def prior_totals(base: DataFrame, bucket_days: int = DEFAULT_BUCKET_DAYS) -> Dat
     )
 
 
-def _pivot(form: DataFrame, group_cols: Sequence[str]) -> DataFrame:
-    """One row per ``group_cols`` with ``m_0`` and ``m_1`` for every measure.
+def _pivot(form: DataFrame, group_cols: Sequence[str], measures: Sequence[str] = MEASURES) -> DataFrame:
+    """One row per ``group_cols`` with ``m_0`` and ``m_1`` for every measure ``m``.
 
     Every aggregate buffer is a double, so Spark plans a hash aggregate.
     """
     aggs = [
         F.max(F.when(F.col("side") == n, F.col(m))).alias(f"{m}_{n}")
         for n in (0, 1)
-        for m in MEASURES
+        for m in measures
     ]
     return form.groupBy(*group_cols).agg(*aggs)
 
@@ -211,16 +215,15 @@ def _feature_select(extra: Sequence[str] = ()) -> list[Column | str]:
 
 def form_rows(
     base: DataFrame,
-    half_life: float | str = DEFAULT_HALF_LIFE,
+    half_life: float = DEFAULT_HALF_LIFE,
     bucket_days: int = DEFAULT_BUCKET_DAYS,
-    keys: Sequence[str] = (),
     teams: DataFrame | None = None,
     only: DataFrame | None = None,
     weight: str | None = None,
 ) -> DataFrame:
     """Match-level decayed sums for both sides, carrying the match attributes.
 
-    Returns one row per base match (and per value of the extra ``keys``) with
+    Returns one row per base match with
     ``team_0, team_1, home_adv_0, start_date, result`` and ``m_0``, ``m_1`` for
     all eight measures.  Match attributes travel as grouping keys, so the
     pivot stays a hash aggregate.
@@ -231,14 +234,12 @@ def form_rows(
     ``base`` holding any positive weight series to use instead of the
     half-life (see ``decayed_prior_sums``).
     """
-    keys = list(keys)
-    rows = _measure_rows_with_match(base, keys, [weight] if weight else [])
+    rows = _measure_rows_with_match(base, [weight] if weight else [])
     if teams is not None:
         rows = rows.join(teams.select("team"), "team", "left_semi")
     sums = decayed_prior_sums(
         rows,
         MEASURES,
-        keys=[*keys, "team"],
         half_life=half_life,
         bucket_days=bucket_days,
         weight=weight,
@@ -247,14 +248,13 @@ def form_rows(
         sums = sums.drop(weight)
     if only is not None:
         sums = sums.join(only.select("match_id"), "match_id", "left_semi")
-    return _pivot(sums, [*keys, "match_id", "start_date", "team_0", "team_1", "home_adv_0", "result"])
+    return _pivot(sums, MATCH_ATTRS)
 
 
-def _measure_rows_with_match(base: DataFrame, keys: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
+def _measure_rows_with_match(base: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Measure rows that also carry the match's own attributes (no join needed)."""
     sides = F.array(_side(0), _side(1))
     rows = base.select(
-        *keys,
         *extra,
         "match_id",
         "start_date",
@@ -265,7 +265,6 @@ def _measure_rows_with_match(base: DataFrame, keys: Sequence[str], extra: Sequen
         F.inline(sides),
     )
     return rows.select(
-        *keys,
         *extra,
         "match_id",
         "start_date",
@@ -319,17 +318,21 @@ def half_life_grid(
 ) -> DataFrame:
     """Feature tables for several half-lives, tagged with ``half_life``.
 
-    All half-lives run in one pass: the base rows are replicated per half-life
-    and the half-life is a window key, so there is still a single shuffle.
+    All half-lives run in one pass: each side of a match carries one sum per measure and
+    half-life through the same window, and is repeated per half-life only once both sides are on one row.
     """
     values = sorted({int(h) for h in half_lives})
     if not values or values[0] <= 0:
         raise ValueError("half-lives must be positive")
-    tagged = base.withColumn("half_life", F.explode(F.array(*[F.lit(h) for h in values])))
-    wide = form_rows(tagged, "half_life", bucket_days, keys=["half_life"])
-    return wide.where(usable_history()).select(
-        F.col("half_life").cast("int").alias("half_life"), *_feature_select()
-    )
+    sums = {f"{m}_{h}": (m, h) for h in values for m in MEASURES}
+    sides = prior_sums(_measure_rows_with_match(base), sums, bucket_days=bucket_days)
+    wide = _pivot(sides, MATCH_ATTRS, list(sums))
+    per_value = [
+        F.struct(F.lit(h).alias("half_life"), *[F.col(f"{m}_{h}_{n}").alias(f"{m}_{n}") for n in (0, 1) for m in MEASURES])
+        for h in values
+    ]
+    rows = wide.select(*MATCH_ATTRS, F.inline(F.array(*per_value)))
+    return rows.where(usable_history()).select("half_life", *_feature_select())
 
 
 def full_grid_form(
@@ -571,10 +574,6 @@ def team_rankings(
     )
 
 
-# Columns of a stored team-sums row besides the side, the team and the sums.
-MATCH_ATTRS = ["match_id", "start_date", "team_0", "team_1", "home_adv_0", "result"]
-
-
 def team_match_sums(
     base: DataFrame,
     half_life: float = DEFAULT_HALF_LIFE,
@@ -588,7 +587,7 @@ def team_match_sums(
     (``refreshed_sums``).
     """
     sums = decayed_prior_sums(
-        _measure_rows_with_match(base, []), MEASURES, half_life=half_life, bucket_days=bucket_days
+        _measure_rows_with_match(base), MEASURES, half_life=half_life, bucket_days=bucket_days
     )
     return sums.select(*MATCH_ATTRS, "side", "team", *[F.col(m).cast("double").alias(m) for m in MEASURES])
 
@@ -623,7 +622,7 @@ def refreshed_sums(
     """
     key = F.struct("start_date", "match_id")
     rows = (
-        _measure_rows_with_match(base, [])
+        _measure_rows_with_match(base)
         .join(since.select("team", "since"), "team")
         .where(key >= F.col("since"))
         .drop("since")
@@ -632,7 +631,7 @@ def refreshed_sums(
     last = before.groupBy("team").agg(
         F.max_by(F.struct("match_id", "start_date", *MEASURES), key).alias("p")
     ).select("team", "p.*")
-    own = _measure_rows_with_match(base, []).select(
+    own = _measure_rows_with_match(base).select(
         "match_id", "team", *[F.col(m).alias(f"_own_{m}") for m in MEASURES]
     )
     seeds = last.join(own, ["match_id", "team"]).select(
