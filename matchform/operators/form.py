@@ -234,7 +234,7 @@ def form_rows(
     ``base`` holding any positive weight series to use instead of the
     half-life (see ``decayed_prior_sums``).
     """
-    rows = _measure_rows_with_match(base, [weight] if weight else [])
+    rows = measure_rows_with_match(base, [weight] if weight else [])
     if teams is not None:
         rows = rows.join(teams.select("team"), "team", "left_semi")
     sums = decayed_prior_sums(
@@ -251,19 +251,15 @@ def form_rows(
     return _pivot(sums, MATCH_ATTRS)
 
 
-def _measure_rows_with_match(base: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+def with_home_advantage(base: DataFrame) -> DataFrame:
+    """``base`` with ``home_adv_0``, side 0's home advantage."""
+    return base.withColumn("home_adv_0", home_advantage(F.col("team_0"), F.col("team_1"), F.col("country")))
+
+
+def measure_rows_with_match(base: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Measure rows that also carry the match's own attributes (no join needed)."""
-    sides = F.array(_side(0), _side(1))
-    rows = base.select(
-        *extra,
-        "match_id",
-        "start_date",
-        "team_0",
-        "team_1",
-        "result",
-        home_advantage(F.col("team_0"), F.col("team_1"), F.col("country")).alias("home_adv_0"),
-        F.inline(sides),
-    )
+    sides = F.inline(F.array(_side(0), _side(1)))
+    rows = with_home_advantage(base).select(*extra, *MATCH_ATTRS, sides)
     return rows.select(
         *extra,
         "match_id",
@@ -325,7 +321,7 @@ def half_life_grid(
     if not values or values[0] <= 0:
         raise ValueError("half-lives must be positive")
     sums = {f"{m}_{h}": (m, h) for h in values for m in MEASURES}
-    sides = prior_sums(_measure_rows_with_match(base), sums, bucket_days=bucket_days)
+    sides = prior_sums(measure_rows_with_match(base), sums, bucket_days=bucket_days)
     wide = _pivot(sides, MATCH_ATTRS, list(sums))
     per_value = [
         F.struct(F.lit(h).alias("half_life"), *[F.col(f"{m}_{h}_{n}").alias(f"{m}_{n}") for n in (0, 1) for m in MEASURES])
@@ -587,7 +583,7 @@ def team_match_sums(
     (``refreshed_sums``).
     """
     sums = decayed_prior_sums(
-        _measure_rows_with_match(base), MEASURES, half_life=half_life, bucket_days=bucket_days
+        measure_rows_with_match(base), MEASURES, half_life=half_life, bucket_days=bucket_days
     )
     return sums.select(*MATCH_ATTRS, "side", "team", *[F.col(m).cast("double").alias(m) for m in MEASURES])
 
@@ -622,7 +618,7 @@ def refreshed_sums(
     """
     key = F.struct("start_date", "match_id")
     rows = (
-        _measure_rows_with_match(base)
+        measure_rows_with_match(base)
         .join(since.select("team", "since"), "team")
         .where(key >= F.col("since"))
         .drop("since")
@@ -631,7 +627,7 @@ def refreshed_sums(
     last = before.groupBy("team").agg(
         F.max_by(F.struct("match_id", "start_date", *MEASURES), key).alias("p")
     ).select("team", "p.*")
-    own = _measure_rows_with_match(base).select(
+    own = measure_rows_with_match(base).select(
         "match_id", "team", *[F.col(m).alias(f"_own_{m}") for m in MEASURES]
     )
     seeds = last.join(own, ["match_id", "team"]).select(

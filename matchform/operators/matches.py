@@ -17,6 +17,7 @@ base row.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,14 +71,14 @@ def _assess_row(extras: bool) -> list[Column]:
     ]
 
 
-def assess(docs: DataFrame, min_year: int = MIN_YEAR, extras: bool = False) -> DataFrame:
+def assess(docs: DataFrame, min_year: int = MIN_YEAR, extras: bool = False, carry: Sequence[Column] = ()) -> DataFrame:
     """Check every landed ``.json`` document and score those that can make a base row.
 
     These are decided, with a known toss decision and a first date in ``min_year`` or later;
     the others get zero cards, which nothing reads.
 
-    Keeps ``match_id, path, received_at`` and the per-document verdict inputs;
-    nested arrays are reduced to two scorecard structs.  The counted overs of
+    Keeps ``match_id, path, received_at``, the per-document verdict inputs and ``carry``, named
+    values of ``info`` and ``innings``; nested arrays are reduced to two scorecard structs.  The counted overs of
     both innings and the sorted team names are projected first, so each is
     computed once per document.
     """
@@ -100,7 +101,7 @@ def assess(docs: DataFrame, min_year: int = MIN_YEAR, extras: bool = False) -> D
         F.get(innings, 1)["team"].alias("_team_b"),
         F.when(scored, scoring.counted_overs(F.get(innings, 1)["overs"])).alias("_overs_b"),
     )
-    return staged.select("match_id", "path", "received_at", *_assess_row(extras))
+    return staged.select("match_id", "path", "received_at", *_assess_row(extras), *carry)
 
 
 def rejection_reason() -> Column:
@@ -117,12 +118,14 @@ def rejection_reason() -> Column:
     )
 
 
-def verdicts(docs: DataFrame, venues: DataFrame, min_year: int = MIN_YEAR, extras: bool = False) -> DataFrame:
+def verdicts(
+    docs: DataFrame, venues: DataFrame, min_year: int = MIN_YEAR, extras: bool = False, carry: Sequence[Column] = ()
+) -> DataFrame:
     """Current version of each match with its country and rejection ``reason``.
 
     ``base_rows`` must not ask for earlier years than ``min_year``: their matches aren't scored.
     """
-    current = docs_ops.latest(assess(docs, min_year, extras))
+    current = docs_ops.latest(assess(docs, min_year, extras, carry))
     return with_country(current, venues).withColumn("reason", rejection_reason())
 
 
@@ -131,27 +134,25 @@ def rejected(verdict: DataFrame) -> DataFrame:
     return verdict.where(F.col("reason").isNotNull()).select("match_id", "reason")
 
 
-def base_rows(verdict: DataFrame, min_year: int = MIN_YEAR, extras: bool = False) -> DataFrame:
-    """Base-table rows of assessed documents that pass every rule.
+def _makes_row(min_year: int) -> Column:
+    return (
+        F.col("decided")
+        & F.col("reason").isNull()
+        & F.col("toss_decision").isNotNull()
+        & (F.col("start_date") >= F.lit(dt.date(min_year, 1, 1)))
+    )
 
-    Decided, no rejection, a known toss decision and a first date in
-    ``min_year`` or later.  The side batting first (toss winner XOR decision)
-    gets the first listed innings, the other side the second.
-    """
+
+def _base_columns() -> tuple[list[Column | str], Callable[[int, str], Column]]:
+    """The base table's columns, and the function that makes a side's part of its scorecard."""
     bat_first = codes.batting_first(F.col("toss_winner"), F.col("toss_decision"))
 
     def line(side: int, field: str) -> Column:
         first = F.col("first_card")[field]
         second = F.col("second_card")[field]
-        return F.when(bat_first == side, first).otherwise(second).cast("bigint")
+        return F.when(bat_first == side, first).otherwise(second).cast("bigint").alias(f"{field}_{side}")
 
-    kept = verdict.where(
-        F.col("decided")
-        & F.col("reason").isNull()
-        & F.col("toss_decision").isNotNull()
-        & (F.col("start_date") >= F.lit(dt.date(min_year, 1, 1)))
-    )
-    return kept.select(
+    return [
         "match_id",
         "country",
         "start_date",
@@ -160,15 +161,35 @@ def base_rows(verdict: DataFrame, min_year: int = MIN_YEAR, extras: bool = False
         "team_1",
         F.col("toss_winner").cast("int").alias("toss_winner"),
         F.col("toss_decision").cast("int").alias("toss_decision"),
-        line(0, "runs").alias("runs_0"),
-        line(0, "wickets").alias("wickets_0"),
-        line(0, "deliveries").alias("deliveries_0"),
-        line(1, "runs").alias("runs_1"),
-        line(1, "wickets").alias("wickets_1"),
-        line(1, "deliveries").alias("deliveries_1"),
+        *(line(side, field) for side in (0, 1) for field in ("runs", "wickets", "deliveries")),
         F.col("result").cast("int").alias("result"),
-        *((line(0, "extras").alias("extras_0"), line(1, "extras").alias("extras_1")) if extras else ()),
-    )
+    ], line
+
+
+def base_rows(
+    verdict: DataFrame, min_year: int = MIN_YEAR, extras: bool = False, carry: Sequence[str] = ()
+) -> DataFrame:
+    """Base-table rows of assessed documents that pass every rule.
+
+    Decided, no rejection, a known toss decision and a first date in
+    ``min_year`` or later.  The side batting first (toss winner XOR decision)
+    gets the first listed innings, the other side the second.  ``carry`` names
+    further columns of ``verdict`` to keep.
+    """
+    columns, line = _base_columns()
+    more = [line(side, "extras") for side in (0, 1)] if extras else []
+    return verdict.where(_makes_row(min_year)).select(*columns, *more, *carry)
+
+
+def base_versions(docs: DataFrame, venues: DataFrame, min_year: int = MIN_YEAR) -> DataFrame:
+    """Every landing with the base row that it gives by itself.
+
+    Columns ``match_id, received_at, path`` and ``row``, a struct of the base table's
+    columns, null where the document makes none.
+    """
+    landed = with_country(assess(docs, min_year), venues).withColumn("reason", rejection_reason())
+    columns, _ = _base_columns()
+    return landed.select("match_id", "received_at", "path", F.when(_makes_row(min_year), F.struct(*columns)).alias("row"))
 
 
 def base_table(docs: DataFrame, venues: DataFrame, min_year: int = MIN_YEAR, extras: bool = False) -> DataFrame:

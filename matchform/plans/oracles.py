@@ -314,6 +314,58 @@ base AS (
 )""",
 )
 
+# Every landing's own base row, then per match the latest landings before its day and their sums.
+FEATURES_AS_KNOWN_SQL = (
+    "WITH "
+    + BASE_CTE.replace("FROM cur\n", "FROM (SELECT DISTINCT * FROM docs)\n")
+    .replace("\nbase AS (\n  SELECT match_id,", "\nversions AS (\n  SELECT match_id, path, received_at,")
+    + """,
+base AS (
+  SELECT v.* FROM cur JOIN versions v USING (match_id, path, received_at)
+),
+landings AS (SELECT DISTINCT match_id, path, received_at FROM docs),
+known AS (
+  SELECT b.match_id AS id, b.start_date AS day, l.*
+  FROM base b JOIN landings l ON l.received_at < b.start_date AND l.match_id <> b.match_id
+  QUALIFY row_number() OVER (PARTITION BY b.match_id, l.match_id ORDER BY l.received_at DESC, l.path DESC) = 1
+),
+history AS (
+  SELECT k.id, pow(2.0, -(k.day - v.start_date) / 180.0) AS w, v.*
+  FROM known k JOIN versions v USING (match_id, path, received_at)
+  WHERE v.start_date < k.day
+),
+lines AS (
+  SELECT id, w, team_0 AS team, runs_0 AS runs_scored, wickets_0 AS wickets_lost, deliveries_0 AS deliveries_played,
+         runs_1 AS runs_conceded, wickets_1 AS wickets_taken, deliveries_1 AS deliveries_bowled,
+         CAST(result = 0 AS INTEGER) AS wins, 1 AS matches FROM history
+  UNION ALL
+  SELECT id, w, team_1, runs_1, wickets_1, deliveries_1, runs_0, wickets_0, deliveries_0,
+         CAST(result = 1 AS INTEGER), 1 FROM history
+),
+wide AS (
+  SELECT b.match_id, """
+    + ", ".join(
+        f"coalesce(sum(l.{m} * l.w) FILTER (WHERE l.team = b.team_{n}), 0) AS {m}_{n}" for n in (0, 1) for m in _MEASURES
+    )
+    + """,
+         count(*) FILTER (WHERE l.team = b.team_0) AS known_matches_0,
+         count(*) FILTER (WHERE l.team = b.team_1) AS known_matches_1
+  FROM base b LEFT JOIN lines l ON l.id = b.match_id
+  GROUP BY b.match_id
+)
+SELECT b.match_id, b.start_date, b.team_0, b.team_1, known_matches_0,
+       CAST(coalesce(b.team_0 = b.country, false) AS INTEGER) - CAST(coalesce(b.team_1 = b.country, false) AS INTEGER) AS home_adv_0,
+       """
+    + _ratios("_0")
+    + """,
+       known_matches_1,
+       CAST(coalesce(b.team_1 = b.country, false) AS INTEGER) - CAST(coalesce(b.team_0 = b.country, false) AS INTEGER) AS home_adv_1,
+       """
+    + _ratios("_1")
+    + """, b.result
+FROM base b JOIN wide USING (match_id)"""
+)
+
 FORM_CALIBRATION_SQL = f"""
 WITH lf AS ({LABELLED_FEATURES_SQL})
 SELECT CAST(floor((win_percentage_0 - win_percentage_1) / 10) * 10 AS INTEGER) AS bucket,
@@ -749,6 +801,7 @@ def all_sql() -> dict[str, str]:
         "feature_table_stream": FEATURE_TABLE_SQL,
         "labelled_features": LABELLED_FEATURES_SQL,
         "roster_feature_table": ROSTER_FEATURE_TABLE_SQL,
+        "features_as_known": FEATURES_AS_KNOWN_SQL,
         "form_calibration": FORM_CALIBRATION_SQL,
         "decay_weights": DECAY_WEIGHTS_SQL,
         "head_to_head": HEAD_TO_HEAD_SQL,

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from matchform.operators import deliveries as balls
-from matchform.operators import form, matches, model, quality, reports
+from matchform.operators import as_known, form, matches, model, quality, reports
 from matchform.operators.decay import decay_weights as weights_of
 from matchform.operators.lookups import roster_only
 from matchform.plans import jobs
@@ -257,6 +257,11 @@ def labelled_features(spark: SparkSession, folder: str) -> DataFrame:
     return form.labelled_features(_base_cut(spark, folder))
 
 
+def features_as_known(spark: SparkSession, folder: str) -> DataFrame:
+    """Training rows as a prediction on the morning of each match would have seen them."""
+    return as_known.features_as_known(_docs(spark, folder), read_venues(spark, folder))
+
+
 def form_calibration(spark: SparkSession, folder: str) -> DataFrame:
     return reports.form_calibration(form.labelled_features(_base_cut(spark, folder)))
 

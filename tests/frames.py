@@ -8,11 +8,11 @@ import math
 import duckdb
 
 
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with the project tables of ``folder`` as views."""
+def duck(folder: str | None) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with the project tables of ``folder``, if given, as views."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ("match_docs", "venue_map", "roster"):
+    for name in ("match_docs", "venue_map", "roster", "fixtures") if folder else ():
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con
 
