@@ -1,8 +1,8 @@
 """Outcome model: predict the winning side from the pre-match features.
 
 A logistic regression (Spark ML, trained with distributed tree-aggregated
-gradients) on the eleven feature-table inputs: side 0's home advantage and
-both sides' five form ratios, standardised.  The label is ``result``: 1 when
+gradients) on the twelve feature-table inputs: both sides' home advantage and
+five form ratios, standardised.  The label is ``result``: 1 when
 ``team_1`` won.  Features use only matches before the one they describe, so
 the label never leaks into its own row.
 
@@ -13,6 +13,9 @@ ones on or after it, the way the model would be used on upcoming fixtures.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -20,15 +23,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchform.schemas import RATIOS
-
-INPUTS = ["home_adv_0"] + [f"{r}_{n}" for n in (0, 1) for r in RATIOS]
+from matchform.schemas import FEATURES as INPUTS
 
 
 def _pipeline(reg_param: float) -> Pipeline:
     return Pipeline(
         stages=[
-            VectorAssembler(inputCols=INPUTS, outputCol="_raw", handleInvalid="skip"),
+            VectorAssembler(inputCols=INPUTS, outputCol="_raw", handleInvalid="keep"),
             StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
             LogisticRegression(
                 featuresCol="_features",
@@ -44,7 +45,7 @@ def _pipeline(reg_param: float) -> Pipeline:
 
 
 def _labelled(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("result").isNotNull()).withColumn("_label", F.col("result").cast("double"))
+    return rows.where(F.col("result").isNotNull() & _complete()).withColumn("_label", F.col("result").cast("double"))
 
 
 def fit(labelled: DataFrame, reg_param: float = 0.01) -> PipelineModel:
@@ -61,16 +62,40 @@ def coefficients(model: PipelineModel) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, coefficient double")
 
 
+def _complete() -> Column:
+    """Whether a row has all inputs."""
+    return reduce(and_, [F.col(name).isNotNull() for name in INPUTS])
+
+
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Feature rows with ``p_team_1`` (probability that team_1 wins) and ``prediction``."""
-    scored = model.transform(rows.withColumn("_label", F.col("result").cast("double")))
+    """Feature rows with ``p_team_1`` (probability that team_1 wins) and ``prediction``.
+
+    The rows need no label.  Both columns are null for a row without usable history, that is with a null input.
+    """
+    scored, known = model.transform(rows), _complete()
     return scored.select(
         *rows.columns,
-        vector_to_array("_probability")[1].alias("p_team_1"),
-        F.col("prediction").cast("int").alias("prediction"),
+        F.when(known, vector_to_array("_probability")[1]).alias("p_team_1"),
+        F.when(known, F.col("prediction").cast("int")).alias("prediction"),
     )
 
 
+def fixture_predictions(labelled: DataFrame, fixtures: DataFrame, features: DataFrame, reg_param: float = 0.01) -> DataFrame:
+    """The chance of either side in every row of ``fixtures``, from a model fitted on all ``labelled`` rows.
+
+    ``features`` are the fixtures' own (``form.fixture_features``).  Chances are null where a side has no
+    usable history, and even if there is nothing to learn from.
+    """
+    if labelled.isEmpty():
+        scored = features.withColumn("p_team_1", F.when(_complete(), F.lit(0.5)))
+    else:
+        scored = predict(fit(labelled, reg_param), features)
+    chance = F.col("p_team_1")
+    dated = fixtures.select("fixture_id", F.col("date").cast("date").alias("date"))
+    scored = scored.select(F.col("fixture_id").alias("_id"), "team_0", "team_1", (1 - chance).alias("win_probability_0"), chance.alias("win_probability_1"))
+    return dated.join(scored, F.col("fixture_id").cast("string") == F.col("_id")).drop("_id")
+
+
 def split_date(labelled: DataFrame, train_share: float = 0.8) -> Column:
     """The date before which about ``train_share`` of the matches fall (a scalar subquery)."""
     day = F.datediff(F.col("start_date"), F.lit("1970-01-01").cast("date"))

@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchform.functions.codes import first_date
+from matchform.functions.codes import batting_first, first_date
 from matchform.operators import documents as docs_ops
+from matchform.operators import matches
 from matchform.operators.lookups import small_side, with_country
 
 
@@ -137,3 +138,37 @@ def compact_summary(current: DataFrame) -> DataFrame:
             "deliveries"
         ),
     )
+
+
+def base_table_conflicts(docs: DataFrame, venues: DataFrame) -> DataFrame:
+    """Base rows that the document they were built from contradicts: ``match_id`` and ``conflict``, one row for each.
+
+    The base table codes names without checking them, so these pass silently: ``toss_winner`` and ``match_winner``
+    (the name is neither team), ``batting_order`` (an innings is listed under another side than the toss
+    implies) and ``score`` (the winner has not scored more runs).  A match may have several.
+    """
+    info, innings = F.col("info"), F.col("innings")
+    names = {
+        "_toss": info["toss"]["winner"],
+        "_winner": info["outcome"]["winner"],
+        "_first": F.get(innings, 0)["team"],
+        "_second": F.get(innings, 1)["team"],
+    }
+    verdict = matches.verdicts(docs, venues, carry=[value.alias(name) for name, value in names.items()])
+    base = matches.base_rows(verdict, carry=list(names))
+
+    def a_team(name: str) -> Column:
+        return F.coalesce((F.col(name) == F.col("team_0")) | (F.col(name) == F.col("team_1")), F.lit(False))
+
+    side_0_first = batting_first(F.col("toss_winner"), F.col("toss_decision")) == 0
+    first = F.when(side_0_first, F.col("team_0")).otherwise(F.col("team_1"))
+    second = F.when(side_0_first, F.col("team_1")).otherwise(F.col("team_0"))
+    won = F.when(F.col("result") == 0, F.col("runs_0") > F.col("runs_1")).otherwise(F.col("runs_1") > F.col("runs_0"))
+    conflicts = {
+        "toss_winner": ~a_team("_toss"),
+        "match_winner": ~a_team("_winner"),
+        "batting_order": ~(first.eqNullSafe(F.col("_first")) & second.eqNullSafe(F.col("_second"))),
+        "score": ~won,
+    }
+    found = F.array_compact(F.array(*[F.when(holds, F.lit(name)) for name, holds in conflicts.items()]))
+    return base.select("match_id", F.explode(found).alias("conflict"))

@@ -7,11 +7,12 @@ matches, a busy venue country) costs one row per task, not one row per match.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchform.functions.codes import batting_first, ratio
 from matchform.operators.form import team_perspective
+from matchform.schemas import FEATURES
 
 
 def _count() -> F.Column:
@@ -251,3 +252,29 @@ def venue_par_by_over(cards: DataFrame, base: DataFrame) -> DataFrame:
         (F.sum("wk") / F.sum("n")).alias("mean_wickets"),
         F.min(F.when(F.col("_cum") * 2 >= F.col("_total"), F.col("runs"))).cast("bigint").alias("par_runs"),
     )
+
+
+def feature_profile(labelled: DataFrame) -> DataFrame:
+    """Spread of every feature column and its correlation with the result, over labelled feature rows.
+
+    One pass and one row per feature.  ``median`` is exact: features have two decimals, so a column has few distinct
+    values however many rows there are.  ``correlation`` is positive where higher values go with wins of
+    ``team_1`` and null where the feature or the result is constant.
+    """
+    result = F.col("result").cast("double")
+
+    def profile(name: str) -> Column:
+        x = F.col(name).cast("double")
+        varies = (F.min(x) < F.max(x)) & (F.min(result) < F.max(result))
+        return F.struct(
+            F.lit(name).alias("feature"),
+            F.count(F.lit(1)).alias("matches"),
+            F.avg(x).alias("mean"),
+            F.when(F.count(x) > 1, F.stddev_samp(x)).alias("stddev"),
+            F.min(x).alias("min"),
+            F.median(x).alias("median"),
+            F.max(x).alias("max"),
+            F.when(varies, F.corr(x, result)).alias("correlation"),
+        )
+
+    return labelled.agg(F.array(*map(profile, FEATURES)).alias("_rows")).select(F.inline("_rows"))

@@ -1,7 +1,7 @@
 """DuckDB twins of the queries: SQL that states what each query returns.
 
 They read views named after the tables (``match_docs``, ``venue_map``,
-``roster``) and spell every rule out directly, without the Spark plan's
+``roster``, ``fixtures``) and spell every rule out directly, without the Spark plan's
 tricks: the decayed sums are written as the pairwise definition (a self-join
 of each team's matches with all its earlier ones), the scorecards as list
 arithmetic over the nested documents.  Tests run both and compare; they are
@@ -13,6 +13,8 @@ decimals after snapping to six, as the Spark side does.
 
 from __future__ import annotations
 
+from matchform.schemas import FEATURES
+
 # The current version of every landed ``.json`` document.
 CURRENT_DOCUMENTS_CTE = r"""
 docs AS (
@@ -366,6 +368,74 @@ SELECT b.match_id, b.start_date, b.team_0, b.team_1, known_matches_0,
 FROM base b JOIN wide USING (match_id)"""
 )
 
+# Every fixture against all earlier matches of both teams.
+FIXTURE_FEATURES_SQL = (
+    "WITH "
+    + BASE_CTE
+    + PERSPECTIVE_CTE
+    + MEASURES_CTE
+    + """,
+upcoming AS (
+  SELECT f.fixture_id, least(f.team_a, f.team_b) AS team_0, greatest(f.team_a, f.team_b) AS team_1, f.date, v.country
+  FROM fixtures f LEFT JOIN venue_map v ON f.city = v.city
+),
+sums AS (
+  SELECT f.fixture_id, """
+    + ", ".join(
+        f"coalesce(sum(h.{m} * pow(2.0, -(f.date - h.start_date) / 180.0)) FILTER (WHERE h.team = f.team_{n}), 0) AS {m}_{n}"
+        for n in (0, 1)
+        for m in _MEASURES
+    )
+    + """
+  FROM upcoming f LEFT JOIN measured h ON h.team IN (f.team_0, f.team_1) AND h.start_date < f.date
+  GROUP BY f.fixture_id
+)
+SELECT CAST(f.fixture_id AS VARCHAR) AS fixture_id, f.team_0, f.team_1,
+       CAST(coalesce(f.team_0 = f.country, false) AS INTEGER) - CAST(coalesce(f.team_1 = f.country, false) AS INTEGER) AS home_adv_0,
+       """
+    + _ratios("_0")
+    + """,
+       CAST(coalesce(f.team_1 = f.country, false) AS INTEGER) - CAST(coalesce(f.team_0 = f.country, false) AS INTEGER) AS home_adv_1,
+       """
+    + _ratios("_1")
+    + """
+FROM upcoming f JOIN sums USING (fixture_id)"""
+)
+
+FEATURE_PROFILE_SQL = (
+    f"WITH lf AS ({LABELLED_FEATURES_SQL})\n"
+    + "\nUNION ALL\n".join(
+        f"""SELECT '{x}' AS feature, count(*) AS matches, avg({x}) AS mean, stddev_samp({x}) AS stddev,
+       CAST(min({x}) AS DOUBLE) AS min, median(CAST({x} AS DOUBLE)) AS median, CAST(max({x}) AS DOUBLE) AS max,
+       CASE WHEN min({x}) < max({x}) AND min(result) < max(result) THEN corr({x}, result) END AS correlation
+FROM lf"""
+        for x in FEATURES
+    )
+)
+
+BASE_TABLE_CONFLICTS_SQL = (
+    "WITH "
+    + BASE_CTE
+    + """,
+written AS (
+  SELECT b.*, c.info.toss.winner AS toss_name, c.info.outcome.winner AS winner,
+         c.innings[1].team AS first_team, c.innings[2].team AS second_team,
+         xor(b.toss_winner, b.toss_decision) AS first_side
+  FROM base b JOIN cur c USING (match_id)
+)
+SELECT match_id, 'toss_winner' AS conflict FROM written
+WHERE toss_name IS NULL OR toss_name NOT IN (team_0, team_1)
+UNION ALL
+SELECT match_id, 'match_winner' FROM written WHERE winner NOT IN (team_0, team_1)
+UNION ALL
+SELECT match_id, 'batting_order' FROM written
+WHERE first_team IS DISTINCT FROM CASE first_side WHEN 0 THEN team_0 ELSE team_1 END
+   OR second_team IS DISTINCT FROM CASE first_side WHEN 0 THEN team_1 ELSE team_0 END
+UNION ALL
+SELECT match_id, 'score' FROM written
+WHERE CASE result WHEN 0 THEN runs_0 <= runs_1 ELSE runs_1 <= runs_0 END"""
+)
+
 FORM_CALIBRATION_SQL = f"""
 WITH lf AS ({LABELLED_FEATURES_SQL})
 SELECT CAST(floor((win_percentage_0 - win_percentage_1) / 10) * 10 AS INTEGER) AS bucket,
@@ -802,6 +872,10 @@ def all_sql() -> dict[str, str]:
         "labelled_features": LABELLED_FEATURES_SQL,
         "roster_feature_table": ROSTER_FEATURE_TABLE_SQL,
         "features_as_known": FEATURES_AS_KNOWN_SQL,
+        "fixture_features": FIXTURE_FEATURES_SQL,
+        "feature_profile": FEATURE_PROFILE_SQL,
+        "base_table_conflicts": BASE_TABLE_CONFLICTS_SQL,
+        "base_table_from_json_files": BASE_TABLE_SQL,
         "form_calibration": FORM_CALIBRATION_SQL,
         "decay_weights": DECAY_WEIGHTS_SQL,
         "head_to_head": HEAD_TO_HEAD_SQL,

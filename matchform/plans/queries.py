@@ -18,7 +18,7 @@ from matchform.operators.decay import decay_weights as weights_of
 from matchform.operators.lookups import roster_only
 from matchform.plans import jobs
 from matchform.plans.workspace import checkpoint_root, run_folder
-from matchform.sources.tables import read_match_docs, read_roster, read_venues
+from matchform.sources.tables import read_fixtures, read_match_docs, read_roster, read_venues
 
 
 def _docs(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,6 +151,10 @@ def daily_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     return quality.daily_arrivals(_docs(spark, folder))
 
 
+def base_table_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.base_table_conflicts(_docs(spark, folder), read_venues(spark, folder))
+
+
 def rejection_summary(spark: SparkSession, folder: str) -> DataFrame:
     return quality.rejection_summary(_verdicts(spark, folder))
 
@@ -262,6 +266,15 @@ def features_as_known(spark: SparkSession, folder: str) -> DataFrame:
     return as_known.features_as_known(_docs(spark, folder), read_venues(spark, folder))
 
 
+def fixture_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Feature rows of the upcoming matches in ``fixtures``."""
+    return form.fixture_features(_base_cut(spark, folder), read_fixtures(spark, folder), read_venues(spark, folder))
+
+
+def feature_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.feature_profile(form.labelled_features(_base_cut(spark, folder)))
+
+
 def form_calibration(spark: SparkSession, folder: str) -> DataFrame:
     return reports.form_calibration(form.labelled_features(_base_cut(spark, folder)))
 
@@ -280,3 +293,9 @@ def outcome_model_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     labelled = form.labelled_features(_base_cut(spark, folder))
     return model.evaluate_by_date(labelled)
 
+
+def fixture_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """The chance of either side in every upcoming match, learned from all matches so far."""
+    base, fixtures = _base_cut(spark, folder), read_fixtures(spark, folder)
+    features = form.fixture_features(base, fixtures, read_venues(spark, folder))
+    return model.fixture_predictions(form.labelled_features(base).checkpoint(), fixtures, features)

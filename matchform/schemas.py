@@ -154,13 +154,10 @@ RATIOS = [
     "bowling_economy",
 ]
 
-FEATURE_COLUMNS = (
-    ["match_id", "team_0", "team_1"]
-    + ["home_adv_0"]
-    + [f"{r}_0" for r in RATIOS]
-    + ["home_adv_1"]
-    + [f"{r}_1" for r in RATIOS]
-)
+# What a model may learn from: both sides' home advantage and ratios.
+FEATURES = [f"{x}_{n}" for n in (0, 1) for x in ("home_adv", *RATIOS)]
+
+FEATURE_COLUMNS = ["match_id", "team_0", "team_1", *FEATURES]
 
 REJECTION_REASONS = [
     "malformed",

@@ -35,6 +35,11 @@ def read_roster(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, "roster")).select("team", "position")
 
 
+def read_fixtures(spark: SparkSession, folder: str) -> DataFrame:
+    """Upcoming matches (``fixture_id, team_a, team_b, date, city``)."""
+    return spark.read.parquet(table_path(folder, "fixtures")).select("fixture_id", "team_a", "team_b", "date", "city")
+
+
 def _decoded(uri: Column) -> Column:
     """A file's path from its URI, where a space is ``%20`` but a plus sign stands for itself."""
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
