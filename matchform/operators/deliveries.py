@@ -6,8 +6,8 @@ every landing inside its own row first and only then drop superseded
 landings, so the dedup shuffle on ``match_id`` carries small arrays of
 numbers instead of the nested innings; the fall of wickets is reduced the
 same way, to the short list of wicket balls of each innings.  The
-ball-level ``deliveries`` table is as large as the input, so it dedups the
-innings arrays first and explodes after.
+ball-level ``deliveries`` table is as large as the input, so it takes out superseded
+landings by name first, which leaves the innings where they were read, and explodes after.
 
 Every table takes ``already_current=True`` for input that already holds one
 current version per match (the compacted document copy); the dedup shuffle is
@@ -26,14 +26,12 @@ from matchform.operators import documents as docs_ops
 
 
 def current_innings(docs: DataFrame, already_current: bool = False) -> DataFrame:
-    """``match_id, innings`` of the current version of every well-formed match.
-
-    Only the innings and a malformed flag travel through the dedup shuffle.
-    """
-    landed = docs_ops.landed_documents(docs).select(
-        "match_id", "path", "received_at", "innings", docs_ops.is_malformed().alias("_malformed")
-    )
-    current = docs_ops.keep_current(landed, already_current)
+    """``match_id, innings`` of the current version of every well-formed match; the innings aren't shuffled."""
+    columns = ["innings", docs_ops.is_malformed().alias("_malformed")]
+    if already_current:
+        current = docs_ops.landed_documents(docs).select("match_id", *columns)
+    else:
+        current = docs_ops.current_documents(docs, columns)
     return current.where(~F.col("_malformed")).select("match_id", "innings")
 
 

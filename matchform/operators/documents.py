@@ -8,7 +8,8 @@ in ``.json.part`` and are not documents.
 Scale notes: the dedup is one shuffle on ``match_id``, a near-unique key, so it
 cannot skew.  Callers that only need per-match scalars should project those
 first (``latest(assess(docs))``): the heavy nested arrays then never cross the
-shuffle.
+shuffle.  Callers that need the arrays use ``current_documents``, which finds the replaced
+landings by their names alone.
 """
 
 from __future__ import annotations
@@ -16,6 +17,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchform.operators.lookups import small_side
+from matchform.plans.workspace import checkpoint_root
+
+#: What names one landing.
+LANDING = ["match_id", "received_at", "path"]
+
 
 def match_id(path: Column) -> Column:
     """The file name without ``.json``."""
@@ -48,16 +55,42 @@ def keep_current(df: DataFrame, already_current: bool = False, key: str = "match
     return df if already_current else latest(df, key)
 
 
+def landings(landed: DataFrame) -> DataFrame:
+    """One thin row per landing: what names it, ``keep`` (it is its match's latest) and ``copies``, its number of rows."""
+    order = Window.partitionBy("match_id").orderBy(F.col("received_at").desc(), F.col("path").desc())
+    copies = F.count(F.lit(1)).over(Window.partitionBy(*LANDING))
+    return landed.select(*LANDING).select(*LANDING, (F.rank().over(order) == 1).alias("keep"), copies.alias("copies"))
+
+
+def kept_landings(landed: DataFrame, marked: DataFrame) -> DataFrame:
+    """The rows of ``landed`` that ``marked`` (as ``landings`` gives them) keeps, one for each landing.
+
+    Few landings are ever replaced, so those are taken out by a join with their names, and the
+    nested innings of all others stay where they were read.  Only more of them than a broadcast may hold, or
+    rows that repeat a landing, are shuffled.
+    """
+    checkpoint_root(landed.sparkSession)
+    marked = marked.checkpoint()
+
+    def named(rows: DataFrame, how: str) -> DataFrame:
+        names = small_side(rows.select(*[F.col(c).alias(f"_{c}") for c in LANDING]).distinct())
+        same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in LANDING]
+        return landed.join(names, same, how)
+
+    kept = named(marked.where("not keep or copies > 1"), "left_anti")
+    repeated = marked.where("keep and copies > 1")
+    return kept if repeated.isEmpty() else kept.unionByName(latest(named(repeated, "left_semi")))
+
+
 def current_documents(docs: DataFrame, columns: list[str | Column] | None = None) -> DataFrame:
-    """The current version of every landed match document.
+    """The current version of every landed match document, for callers that need large columns.
 
-    ``columns`` picks what travels through the dedup shuffle (default: all);
-    ``match_id``, ``path`` and ``received_at`` always do.
+    ``columns`` picks what is returned (default: all) besides ``match_id``, ``path`` and ``received_at``.
     """
     landed = landed_documents(docs)
     if columns is not None:
         landed = landed.select("match_id", "path", "received_at", *columns)
-    return latest(landed)
+    return kept_landings(landed, landings(landed))
 
 
 def well_formed(df: DataFrame) -> DataFrame:

@@ -21,9 +21,10 @@ def document_cities(docs: DataFrame, venues: DataFrame) -> DataFrame:
     Counted over current well-formed documents.  The per-city count is map-side
     combined, so one hot city does not overload a task.
     """
-    current = docs_ops.current_documents(
-        docs, [F.col("info.city").alias("city"), docs_ops.is_malformed().alias("malformed")]
-    ).where(~F.col("malformed"))
+    landed = docs_ops.landed_documents(docs).select(
+        "match_id", "path", "received_at", F.col("info.city").alias("city"), docs_ops.is_malformed().alias("malformed")
+    )
+    current = docs_ops.latest(landed).where(~F.col("malformed"))
     counts = current.groupBy("city").agg(F.count(F.lit(1)).alias("documents"))
     return with_country(counts, venues).select(
         "city", "documents", "country", F.col("country").isNotNull().alias("mapped")

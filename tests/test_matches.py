@@ -9,7 +9,7 @@ from documents import T0, ball, frame, full_innings, info, innings, landed, over
 
 from matchform.operators import deliveries as balls
 from matchform.operators import matches
-from matchform.operators.documents import landed_documents
+from matchform.operators.documents import current_documents, landed_documents
 from matchform.sources.tables import read_document_files
 
 TWO = [full_innings("Aland", 1), full_innings("Borea", 2)]
@@ -97,6 +97,14 @@ def test_latest_landing_wins(spark):
     assert rejected == {}
 
 
+def test_one_row_of_each_current_landing(spark):
+    later = T0 + dt.timedelta(days=1)
+    rows = [landed("x", info(), TWO), landed("x", info(event="New"), TWO, received=later), landed("x", info(event="New"), TWO, received=later)]
+    rows += [landed("y", info(event="Once"), TWO), {**landed("z", info(event="No time"), TWO), "received_at": None}, landed("z", info(event="Timed"), TWO)]
+    found = current_documents(frame(spark, rows), ["info"]).collect()
+    assert sorted((r.match_id, r.info.event.name) for r in found) == [("x", "New"), ("y", "Once"), ("z", "Timed")]
+
+
 def test_strict_mode_names_the_match(spark):
     docs = frame(spark, [landed("good", info(), TWO), landed("bad", info(city="Atlantis"), TWO)])
     with pytest.raises(Exception, match="invalid match bad: unknown_city"):

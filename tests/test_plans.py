@@ -6,6 +6,7 @@ import re
 
 from matchform.operators import deliveries as balls
 from matchform.operators import form, matches, quality
+from matchform.operators.documents import current_documents
 from matchform.sources.tables import read_match_docs, read_venues
 
 
@@ -52,3 +53,11 @@ def test_city_counts_shuffle_no_innings(spark, data_root):
     below = plan[plan.rindex("Exchange hashpartitioning(match_id") :]
     passed_on = re.search(r"Project \[(.*)\]", below)[1]
     assert "malformed" in passed_on and not re.search(r"(^|, )innings#\d+(,|$)", passed_on)
+
+
+def test_innings_stay_where_they_were_read(spark, data_root):
+    docs, _ = _inputs(spark, data_root)
+    for frame in (balls.deliveries(docs), current_documents(docs)):
+        plan = _plan(frame)
+        names = plan.index("BroadcastExchange")  # what stands before reads and passes on the innings
+        assert "LeftAnti" in plan and "Exchange" not in plan[:names]
