@@ -24,9 +24,8 @@ from pyspark.sql import functions as F
 
 from matchform.llm.text import filled
 
-#: Labelled rows that a fit uses at most, and the characters it takes of each.
+#: Labelled rows that a fit uses at most.
 SAMPLE_ROWS = 6_000
-STRETCH = 4_000
 DICTIONARY_BYTES = 112_640
 BLOCK = 1_000
 #: Shorter texts count as this long, as a few bytes say little.
@@ -90,17 +89,15 @@ def logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 def fit(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> Model:
     """Fit on at most ``rows`` documents that ``labels`` (``doc_id``, ``quality`` 0 or 1) marks.
 
-    The sample is the labelled rows whose hashed ids come first, with one stretch of
-    each text.  Two thirds make the dictionaries, the others the curve.  Without rows of
-    both kinds every document scores the share of good rows (a half without any).
+    The sample is the labelled rows whose hashed ids come first, with their whole texts (the first in
+    byte order where documents repeat an id).  Two thirds make the dictionaries, the others the curve.
+    Without rows of both kinds every document scores the share of good rows (a half without any).
     """
     order = F.xxhash64("doc_id", F.lit(7))
     chosen = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     chosen = chosen.orderBy(order, "doc_id").limit(rows)
-    start = 1 + F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - STRETCH, F.lit(1)))
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    sample = texts.select("doc_id", "quality", F.substring("text", start.cast("int"), F.lit(STRETCH)).cast("binary").alias("text"))
-    found = sorted(sample.collect(), key=lambda r: (r.doc_id, bytes(r.text or b"")))[: 2 * rows]
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "quality").agg(F.min("text").alias("text"))
+    found = sorted(texts.select("doc_id", "quality", F.col("text").cast("binary").alias("text")).collect(), key=lambda r: r.doc_id)
     good = np.array([r.quality for r in found])
     text = filled(r.text for r in found)
     teach = np.array([zlib.crc32(t) % 3 > 0 for t in text], bool)  # copies of a text stay on one side

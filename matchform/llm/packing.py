@@ -61,7 +61,8 @@ class WordIds(dict):
         head = word.rstrip(_MARKS)
         if not head or len(head) == len(word) or b"|>" in word:  # the tokenizer's own marks end like this
             return None
-        if head[-1] >= 128 and not head.decode("utf-8", "replace")[-1].isalpha():
+        last = chr(head[-1]) if head[-1] < 128 else head.decode("utf-8", "replace").lower()[-1]
+        if not last.isalpha() and last not in "0123456789":  # also a letter whose lower case ends in an accent
             return None
         return self[head] + self[word[len(head) :]]
 

@@ -15,6 +15,7 @@ Finding and redacting read every text whole, without a shuffle.
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,21 +26,25 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-KINDS = ("email", "ip", "card", "phone", "secret")
+#: Kinds that plain patterns find, and all kinds.
+PLAIN = ("email", "ip", "card", "phone")
+KINDS = (*PLAIN, "secret")
 #: Share of right ones among accepted proposals that a threshold must reach.
 PRECISION = 0.98
 #: Scores are counted in so many steps to set thresholds; a power of two, so that no score is rounded.
 STEPS = 1 << 12
 
+#: What may stand before the @ of a plain address, and what must follow it.
+_LOCAL = string.ascii_letters + string.digits + "._%+-"
+_DOMAIN = re.compile(r"[A-Za-z0-9-]++(\.[A-Za-z0-9-]++)++")
+_DOTTED = re.compile(r"[0-9]++(?:\.[0-9]++)*+")
 STRICT = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
 LOOSE = {
     # where the @ is written out, a plain dot before a space ends the sentence
-    "email": re.compile(r"[\w.%+-]+(?: ?[(\[]dot[)\]] ?[\w.%+-]+)*(?: ?@ ?[\w-]+(?: ?(?:\.|[(\[]dot[)\]]) ?[\w-]+)+| ?[(\[]at[)\]] ?[\w-]+(?:(?:\.| ?[(\[]dot[)\]] ?)[\w-]+)+)"),
+    "email": re.compile(r"(?<![\w.%+-])[\w.%+-]++(?: ?[(\[]dot[)\]] ?[\w.%+-]+)*(?: ?@ ?[\w-]+(?: ?(?:\.|[(\[]dot[)\]]) ?[\w-]+)+| ?[(\[]at[)\]] ?[\w-]+(?:(?:\.| ?[(\[]dot[)\]] ?)[\w-]+)+)"),
     "ip": re.compile(r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}"),
     "card": re.compile(r"(?<![0-9])(?:[0-9]{12,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})(?![0-9])"),
     "phone": re.compile(r"(?:\+[0-9]{1,3}[ .-]?)?\(?[0-9]{2,4}\)?[ .-][0-9]{3,4}[ .-][0-9]{3,4}"),
@@ -64,7 +69,8 @@ def passes(kind: str, text: str) -> bool:
     """The check of a kind; for secrets, a mix of digits and letters."""
     digits = re.sub("[^0-9]", "", text)
     if kind == "ip":
-        return all(len(x.lstrip("0")) <= 3 and int(x) <= 255 for x in text.split("."))
+        parts = [x.lstrip("0") for x in text.split(".")]
+        return all(len(x) <= 3 and int(x or 0) <= 255 for x in parts)
     if kind == "card":
         return 12 <= len(digits) <= 19 and luhn(digits)
     if kind == "phone":
@@ -76,12 +82,34 @@ def passes(kind: str, text: str) -> bool:
     return "@" in text and "." in text
 
 
+def addresses(text: str) -> Iterator[tuple[int, int]]:
+    """Plain e-mail addresses, found from each @ outwards, so that long runs of letters are read once."""
+    done, at = 0, text.find("@")
+    while at >= 0:
+        before = text[done:at]
+        own = len(before) - len(before.rstrip(_LOCAL))
+        found = _DOMAIN.match(text, at + 1) if own else None
+        if found:
+            yield at - own, found.end()
+        done = found.end() if found else at + 1
+        at = text.find("@", done)
+
+
+def dotted_numbers(text: str) -> Iterator[tuple[int, int]]:
+    """Numbers joined by dots, four by four."""
+    for found in _DOTTED.finditer(text):
+        ends = [found.start() - 1]
+        for part in found[0].split("."):
+            ends.append(ends[-1] + 1 + len(part))
+        for i in range(0, len(ends) - 4, 4):
+            yield ends[i] + 1, ends[i + 4]
+
+
 def strict_spans(text: str) -> list[Span]:
-    """Spans of the strict patterns that pass their check, by start and then kind."""
-    found = []
-    for order, (kind, pattern) in enumerate(STRICT.items()):
-        if (kind == "email" and "@" in text) or (kind != "email" and _NEEDS[kind].search(text)):
-            found += [(m.start(), order, m.end(), kind) for m in pattern.finditer(text) if passes(kind, m[0])]
+    """Plain spans that pass their check, by start and then kind."""
+    plain = {"email": addresses(text), "ip": dotted_numbers(text)}
+    plain |= {kind: (m.span() for m in pattern.finditer(text)) for kind, pattern in STRICT.items()}
+    found = [(start, order, end, kind) for order, (kind, spans) in enumerate(plain.items()) for start, end in spans if kind == "email" or passes(kind, text[start:end])]
     return [(start, end, kind) for start, _, end, kind in sorted(found)]
 
 
@@ -188,16 +216,26 @@ def accepted(text: str, strict: list[Span], trees: Trees) -> list[Span]:
 
     Proposals of a kind without a threshold are accepted when the checks of ``settled`` say so.
     """
+    taken = bytearray(len(text))
+
+    def free(span: Span) -> bool:
+        return 1 not in taken[span[0] : span[1]]
+
+    def take(span: Span) -> None:
+        taken[span[0] : span[1]] = b"\1" * (span[1] - span[0])
+
+    for span in strict:
+        take(span)
     scored = []
-    for span in proposals(text):
-        if not any(a < span[1] and span[0] < b for a, b, _ in strict):
-            limit = trees.thresholds.get(span[2])
-            score = float(settled(text, span)) if limit is None else trees.score(features(text, span))
-            if score >= (1 if limit is None else limit):
-                scored.append((-score, span[0] - span[1], span))
+    for span in filter(free, proposals(text)):
+        limit = trees.thresholds.get(span[2])
+        score = float(settled(text, span)) if limit is None else trees.score(features(text, span))
+        if score >= (1 if limit is None else limit):
+            scored.append((-score, span[0] - span[1], span))
     kept = list(strict)
     for _, _, span in sorted(scored):
-        if not any(a < span[1] and span[0] < b for a, b, _ in kept):
+        if free(span):
+            take(span)
             kept.append(span)
     return sorted(kept, key=lambda s: (s[0], KINDS.index(s[2])))
 

@@ -52,7 +52,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter("pii.strict", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    return found.select("doc_id", *map(count, pii.STRICT), F.sha2(listed("pii.strict"), 256).alias("base_sha256"), listed("pii.spans").alias("spans"))
+    return found.select("doc_id", *map(count, pii.PLAIN), F.sha2(listed("pii.strict"), 256).alias("base_sha256"), listed("pii.spans").alias("spans"))
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:

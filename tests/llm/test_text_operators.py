@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -111,6 +112,50 @@ def test_packed_pieces_give_back_every_id(spark, odd_docs, odd_texts, vocabulari
     assert packing.pack(odd_docs.limit(0), path).count() == 0
 
 
+def test_odd_words_have_the_ids_of_the_tokenizer(vocabularies):
+    path = os.path.join(vocabularies, "word_bpe_49k.json")
+    known, own, draw = packing.WordIds(path), Tokenizer.from_file(path), random.Random(3)
+    odd = "aZé İıßΣςﬁ①²٣一𝒜\u0308\u0300\u0345\x1c\x7f\x00\u200b\xad.,(!'<|>=9Å\u212b#@ǅŉẞ"
+    for _ in range(20_000):
+        text = "".join(draw.choices(odd, k=draw.randint(1, 7)))
+        ids = b"".join(map(known.__getitem__, text.encode().split()))
+        assert np.frombuffer(ids, "<u4").tolist() == own.encode(text, add_special_tokens=False).ids, repr(text)
+
+
+PLAIN_PATTERNS = {
+    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+    "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+    "card": r"[0-9]([\x20-]?[0-9])+",
+    "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+}
+
+
+def test_plain_spans_are_those_of_the_patterns():
+    draw, patterns = random.Random(4), [(k, re.compile(p)) for k, p in PLAIN_PATTERNS.items()]
+    for _ in range(40_000):
+        text = "".join(draw.choices("ab@@..10_-+ 9", k=draw.randint(1, 30)))
+        found = [(m.start(), i, m.end(), kind) for i, (kind, p) in enumerate(patterns) for m in p.finditer(text) if pii.passes(kind, m[0])]
+        assert pii.strict_spans(text) == [(a, b, kind) for a, _, b, kind in sorted(found)], repr(text)
+
+
+@pytest.mark.parametrize(
+    "text,spans",
+    [
+        ("0" * 5_000 + "1.2.3.4", 1),
+        ("x" * 1_000_000 + " a@mail.test", 1),
+        ("7" * 1_000_000 + " a@mail.test", 1),
+        ("1." * 200_000, 50_000),
+        ("a@mail.test " * 50_000, 50_000),
+    ],
+    ids=["zeros", "letters", "digits", "dots", "addresses"],
+)
+def test_long_runs_and_many_spans_take_seconds(text, spans):
+    began = time.monotonic()
+    strict = pii.strict_spans(text)
+    assert len(strict) == spans and len(pii.accepted(text, strict, pii.Trees([], [], {}))) >= spans
+    assert time.monotonic() - began < 20
+
+
 def test_personal_data_is_found_and_redacted(spark, odd_docs):
     cards = ["4000000000000002", "4111111111111111"]  # well-known test numbers
     texts = [f"{' '.join(prose(i, 9))} {x} {' '.join(prose(i + 1, 9))}" for i in range(60) for x in (f"a.{i}@mail.test", f"10.2.3.{i}", cards[i % 2], f"+1 (555) 010-{1000 + i}", f"{4000000000000003 + 10 * i}", f'token = "{hashlib.sha1(str(i).encode()).hexdigest()}"')]
