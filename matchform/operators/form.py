@@ -13,6 +13,7 @@ dropped match still feeds later ones.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -645,3 +646,35 @@ def refreshed_sums(
     return sums.where(~F.col("_seed")).select(
         *MATCH_ATTRS, F.col("side").cast("int").alias("side"), "team", *[F.col(m).cast("double").alias(m) for m in MEASURES]
     )
+
+
+def venue_conditions(
+    base: DataFrame,
+    half_life: float = DEFAULT_HALF_LIFE,
+    bucket_days: int = DEFAULT_BUCKET_DAYS,
+) -> DataFrame:
+    """How freely runs came and wickets fell lately in each match's city, whoever played.
+
+    ``base`` also holds ``city``.  Sums are those of the form features, with the city in place of the team, over the
+    earlier matches there.  ``scoring_rate`` is runs per six balls, ``batting_average`` runs per wicket and
+    ``first_win_percentage`` how often the side batting first won; each is null where its denominator is 0.
+    """
+    first = F.col("toss_winner").bitwiseXOR(F.col("toss_decision"))
+    rows = base.select(
+        "match_id",
+        "start_date",
+        "city",
+        *[(F.col(f"{x}_0") + F.col(f"{x}_1")).alias(x) for x in ("runs", "wickets", "deliveries")],
+        (F.col("result") == first).cast("int").alias("first_won"),
+        F.lit(1).alias("matches"),
+    )
+    sums = {x: (x, half_life) for x in ("runs", "wickets", "deliveries", "first_won", "matches")} | {"earlier": ("matches", math.inf)}
+    known = prior_sums(rows, sums, keys=["city"], bucket_days=bucket_days)
+    return known.select(
+        "match_id",
+        "city",
+        F.col("earlier").cast("bigint").alias("earlier_matches"),
+        ratio(F.col("runs") * 6, F.col("deliveries")).alias("scoring_rate"),
+        ratio(F.col("runs"), F.col("wickets")).alias("batting_average"),
+        ratio(F.col("first_won") * 100, F.col("matches")).alias("first_win_percentage"),
+    )

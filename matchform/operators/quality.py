@@ -6,6 +6,9 @@ header fields, a content fingerprint), so the only shuffles carry small rows.
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -173,3 +176,32 @@ def base_table_conflicts(docs: DataFrame, venues: DataFrame) -> DataFrame:
     }
     found = F.array_compact(F.array(*[F.when(holds, F.lit(name)) for name, holds in conflicts.items()]))
     return base.select("match_id", F.explode(found).alias("conflict"))
+
+
+def venue_city_repairs(docs: DataFrame, venues: DataFrame) -> DataFrame:
+    """What each unknown spelling of a city stands for, and what it costs the base table.
+
+    One row per city in current documents that the lookup doesn't list: its ``documents``; ``known_city`` and
+    ``country``, the listed city (the first by code point) that is the same but for letter case, outer white space and
+    composed or decomposed letters; and ``lost_matches``, the base rows that listing the city as written would add.
+    """
+
+    @F.pandas_udf("string")
+    def plain(names: pd.Series) -> pd.Series:
+        """A spelling without case, outer space and Unicode form."""
+
+        def same(name: str | None) -> str | None:
+            return name and unicodedata.normalize("NFC", unicodedata.normalize("NFD", name.strip()).casefold())
+
+        return names.map(same)
+
+    unknown = document_cities(docs, venues).where("city is not null and not mapped").select("city", "documents")
+    listed = venues.groupBy(plain("city").alias("_plain")).agg(F.min(F.struct("city", "country")).alias("_known"))
+    repaired = unknown.withColumn("_plain", plain("city")).join(small_side(listed), "_plain", "left")
+    # with every unknown city listed, the documents that only lacked it make a row
+    every = venues.select("city", "country").unionByName(unknown.select("city", F.lit("").alias("country")))
+    verdict = matches.verdicts(docs, every)
+    gained = matches.base_rows(verdict, carry=["city"]).where("country = ''").groupBy("city").agg(F.count(F.lit(1)).alias("lost_matches"))
+    return repaired.join(gained, "city", "left").select(
+        "city", "documents", F.col("_known.city").alias("known_city"), F.col("_known.country").alias("country"), F.coalesce("lost_matches", F.lit(0)).alias("lost_matches")
+    )

@@ -265,7 +265,7 @@ def feature_profile(labelled: DataFrame) -> DataFrame:
 
     def profile(name: str) -> Column:
         x = F.col(name).cast("double")
-        varies = (F.min(x) < F.max(x)) & (F.min(result) < F.max(result))
+        related = F.try_divide(F.covar_pop(x, result), F.stddev_pop(x) * F.stddev_pop(result))
         return F.struct(
             F.lit(name).alias("feature"),
             F.count(F.lit(1)).alias("matches"),
@@ -274,7 +274,7 @@ def feature_profile(labelled: DataFrame) -> DataFrame:
             F.min(x).alias("min"),
             F.median(x).alias("median"),
             F.max(x).alias("max"),
-            F.when(varies, F.corr(x, result)).alias("correlation"),
+            related.alias("correlation"),
         )
 
     return labelled.agg(F.array(*map(profile, FEATURES)).alias("_rows")).select(F.inline("_rows"))

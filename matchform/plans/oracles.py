@@ -413,6 +413,28 @@ FROM lf"""
     )
 )
 
+# Every match against all earlier ones in its city.
+VENUE_CONDITIONS_SQL = (
+    "WITH "
+    + BASE_CTE
+    + """,
+placed AS (
+  SELECT b.*, v.city, runs_0 + runs_1 AS runs, wickets_0 + wickets_1 AS wickets, deliveries_0 + deliveries_1 AS deliveries,
+         CAST(b.result = xor(b.toss_winner, b.toss_decision) AS INTEGER) AS first_won
+  FROM base b JOIN verdicts v USING (match_id)
+),
+paired AS (
+  SELECT a.match_id, a.city, e.*, pow(2.0, -(a.start_date - e.start_date) / 180.0) AS w
+  FROM placed a LEFT JOIN (SELECT match_id AS id, city AS at, start_date, runs, wickets, deliveries, first_won FROM placed) e
+    ON e.at = a.city AND (e.start_date < a.start_date OR (e.start_date = a.start_date AND e.id < a.match_id))
+)
+SELECT match_id, city, count(id) AS earlier_matches,
+       CASE WHEN sum(w * deliveries) > 0 THEN 6 * sum(w * runs) / sum(w * deliveries) END AS scoring_rate,
+       CASE WHEN sum(w * wickets) > 0 THEN sum(w * runs) / sum(w * wickets) END AS batting_average,
+       CASE WHEN count(id) > 0 THEN 100 * sum(w * first_won) / sum(w) END AS first_win_percentage
+FROM paired GROUP BY match_id, city"""
+)
+
 BASE_TABLE_CONFLICTS_SQL = (
     "WITH "
     + BASE_CTE
@@ -874,6 +896,7 @@ def all_sql() -> dict[str, str]:
         "features_as_known": FEATURES_AS_KNOWN_SQL,
         "fixture_features": FIXTURE_FEATURES_SQL,
         "feature_profile": FEATURE_PROFILE_SQL,
+        "venue_conditions": VENUE_CONDITIONS_SQL,
         "base_table_conflicts": BASE_TABLE_CONFLICTS_SQL,
         "base_table_from_json_files": BASE_TABLE_SQL,
         "form_calibration": FORM_CALIBRATION_SQL,

@@ -155,6 +155,10 @@ def base_table_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.base_table_conflicts(_docs(spark, folder), read_venues(spark, folder))
 
 
+def venue_city_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.venue_city_repairs(_docs(spark, folder), read_venues(spark, folder))
+
+
 def rejection_summary(spark: SparkSession, folder: str) -> DataFrame:
     return quality.rejection_summary(_verdicts(spark, folder))
 
@@ -241,6 +245,12 @@ def full_grid_form(spark: SparkSession, folder: str) -> DataFrame:
     return form.full_grid_form(_base_cut(spark, folder), read_roster(spark, folder))
 
 
+def venue_conditions(spark: SparkSession, folder: str) -> DataFrame:
+    """Pre-match scoring conditions in the city of each base match."""
+    checkpoint_root(spark)
+    return form.venue_conditions(matches.base_rows(_verdicts(spark, folder), carry=["city"]).checkpoint())
+
+
 def latest_team_form(spark: SparkSession, folder: str) -> DataFrame:
     return form.latest_team_form(_base_cut(spark, folder))
 
