@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from matchform.operators import deliveries as balls
-from matchform.operators import as_known, form, matches, model, quality, reports
+from matchform.operators import as_known, backtest, form, in_play, matches, model, quality, ratings, reports
 from matchform.operators.decay import decay_weights as weights_of
 from matchform.operators.lookups import roster_only
 from matchform.plans import jobs
@@ -309,3 +309,17 @@ def fixture_predictions(spark: SparkSession, folder: str) -> DataFrame:
     base, fixtures = _base_cut(spark, folder), read_fixtures(spark, folder)
     features = form.fixture_features(base, fixtures, read_venues(spark, folder))
     return model.fixture_predictions(form.labelled_features(base).checkpoint(), fixtures, features)
+
+
+def tournament_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every match predicted by a model that knew only what came before its tournament."""
+    base = _base_cut(spark, folder)
+    return backtest.tournament_backtest(base, form.labelled_features(base).checkpoint())
+
+
+def team_strength(spark: SparkSession, folder: str) -> DataFrame:
+    return ratings.team_strength(_base_cut(spark, folder))
+
+
+def in_play_win_probability(spark: SparkSession, folder: str) -> DataFrame:
+    return in_play.in_play_win_probability(_docs(spark, folder), read_venues(spark, folder))
