@@ -4,7 +4,7 @@ A rule is a host and the start of a path, such as ``example.org/news/``; it fits
 and its subdomains, and ``*`` stands for any characters.  Every rule is filed under its
 rarest literal token, counted over all addresses.  The tokens of an address fetch the
 rules filed under them, and only these run as regular expressions; so the work per
-address hardly depends on the number of rules.
+address hardly depends on the number of rules.  Lists of rules may be tables: see ``listed``.
 """
 
 from __future__ import annotations
@@ -13,11 +13,14 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchform.operators.lookups import small_side
+
 _TOKEN = re.compile(r"[A-Za-z0-9]+")
 
 
@@ -63,6 +66,16 @@ def address_parts(url: Column) -> dict[str, Column]:
     return {"host": host, "path": part(2), "address": F.concat(host, part(2), part(3))}
 
 
+def listed(table: DataFrame) -> tuple[Rule, ...]:
+    """The rules of a table with columns ``verdict`` (``allow`` or ``block``) and ``pattern``.
+
+    Repeated rows count once.  Rows with a null, an empty pattern or another verdict are no rules.
+    Tasks hold the whole list, so it should be one that people maintain, not one row per page.
+    """
+    rows = table.where("verdict in ('allow', 'block') and pattern <> ''").select("verdict", "pattern").distinct()
+    return tuple(Rule(*row) for row in sorted(map(tuple, rows.collect())))
+
+
 def filed(rules: Iterable[Rule], counts: dict[str, int]) -> dict[str, list[Rule]]:
     """The rules under their rarest token; those without a token under the empty string."""
     index = defaultdict(list)
@@ -71,30 +84,36 @@ def filed(rules: Iterable[Rule], counts: dict[str, int]) -> dict[str, list[Rule]
     return dict(index)
 
 
+def token_counts(addresses: DataFrame, wanted: Iterable[str]) -> dict[str, int]:
+    """In how many addresses each of the ``wanted`` tokens occurs; those that never do are missing."""
+    tokens = addresses.select(F.explode(F.array_distinct(F.regexp_extract_all("address", F.lit("([A-Za-z0-9]+)"), 1))).alias("token"))
+    known = addresses.sparkSession.createDataFrame(pd.DataFrame({"token": sorted(wanted)}, dtype=object), "token string")
+    return dict(tokens.join(small_side(known), "token").groupBy("token").count().collect())
+
+
 def judge_urls(pages: DataFrame, site_rules: Iterable[Rule] = SITE_RULES, other_rules: Iterable[Rule] = SPAM_RULES) -> DataFrame:
     """One row per page: ``page_id, host, path, rule, verdict, other_rule``.
 
     ``rule`` is the longest fitting one of ``site_rules``, whose verdict holds.  Without
     any, the longest fitting one of ``other_rules`` decides; without that too, the page is
     allowed.  Null urls and urls without ``://`` have an empty host and path and no rule.
+    Repeated pages each get their row.
     """
-    site, other = tuple(site_rules), tuple(other_rules)
+    site, other = frozenset(site_rules), frozenset(other_rules)
+    rules = sorted(site | other, key=lambda r: (r.pattern, r.verdict))
     parts = address_parts(F.col("url"))
     addresses = pages.select("page_id", *(column.alias(name) for name, column in parts.items()))
-    wanted = sorted(set().union(*(r.tokens() for r in (*site, *other)), [""]))
-    tokens = F.array_intersect(F.regexp_extract_all("address", F.lit("([A-Za-z0-9]+)"), 1), F.array(*map(F.lit, wanted)))
-    counts = dict(addresses.select(F.explode(tokens).alias("token")).groupBy("token").count().collect())
-    index = filed((*site, *other), counts)
+    index = filed(rules, token_counts(addresses, set().union(*(r.tokens() for r in rules))))
 
     @F.pandas_udf("rule string, site_verdict string, other_rule string, other_verdict string")
     def look_up(series: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        found = {token: [(rule, rule.regex(), rule in site) for rule in rules] for token, rules in index.items()}
-        longest = lambda rules: max(rules, key=lambda r: (len(r.pattern), r.pattern), default=None)
+        regex = cache(Rule.regex)  # most rules of a long list are never tried
+        longest = lambda rules: max(rules, key=lambda r: (len(r.pattern), r.pattern, r.verdict), default=None)
         for addresses in series:
             rows = []
             for address in addresses:
-                fitting = [x for t in {"", *_TOKEN.findall(address)} for x in found.get(t, ()) if x[1].match(address)]
-                best = (longest(r for r, _, own in fitting if own), longest(r for r, _, own in fitting if not own))
+                fitting = [r for t in {"", *_TOKEN.findall(address)} for r in index.get(t, ()) if regex(r).match(address)]
+                best = (longest(r for r in fitting if r in site), longest(r for r in fitting if r not in site))
                 rows.append([y for r in best for y in ((r.pattern, r.verdict) if r else (None, None))])
             yield pd.DataFrame(rows, columns=["rule", "site_verdict", "other_rule", "other_verdict"], dtype=object)
 
