@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchform.llm.text import Words, blocks, filled, kinds
+from matchform.llm.text import Words, blocks, filled, kinds, mixed
 
 WINDOW = 10
 #: Bytes of item text that one lookup carries to the tasks.
@@ -41,10 +41,12 @@ class Items:
     ids: list[str]
     vocabulary: np.ndarray
     codes: np.ndarray
-    item: np.ndarray  # of every suffix that starts a window
+    window: np.ndarray  # of every suffix that starts one: the number of its window, equal for equal ones of an item
+    first: np.ndarray  # of every item: its first suffix
+    item: np.ndarray  # of every window, where it first stands: the item
     start: np.ndarray  # its place in ``codes``
     position: np.ndarray  # its place in the item
-    width: np.ndarray  # its window: WINDOW words, or the whole of a shorter item
+    width: np.ndarray  # WINDOW words, or the whole of a shorter item
 
 
 def prepare(ids: list[str], texts: list[bytes], window: int = WINDOW) -> Items:
@@ -56,7 +58,13 @@ def prepare(ids: list[str], texts: list[bytes], window: int = WINDOW) -> Items:
     starts = np.where(lengths > 0, lengths - widths + 1, 0)
     item = np.repeat(np.arange(len(texts)), starts)
     position = np.arange(len(item)) - np.repeat(np.cumsum(starts) - starts, starts)
-    return Items(ids, vocabulary, codes, item, words.first[item] + item + position, position, widths[item])
+    start, width = words.first[item] + item + position, widths[item]
+    value = mixed(item.astype(np.uint64))
+    for i in range(window):
+        use = np.flatnonzero(width > i)
+        value[use] = mixed(value[use] * np.uint64(3) + vocabulary[codes[start[use] + i]])
+    _, once, number = np.unique(value, return_index=True, return_inverse=True)
+    return Items(ids, vocabulary, codes, number, np.cumsum(starts) - starts, item[once], start[once], position[once], width[once])
 
 
 def suffix_order(words: np.ndarray, depth: int) -> np.ndarray:
@@ -112,16 +120,55 @@ def longest_matches(texts: list[bytes], items: Items) -> tuple[np.ndarray, pd.Da
     found = last - first
     suffix = np.repeat(np.arange(len(found)), found)
     place = order[np.arange(len(suffix)) + np.repeat(first - (np.cumsum(found) - found), found)]
+    if not len(place):
+        return counts, none
     start = source[place]
     doc = words.doc[start]
     start = start - words.first[doc]
-    item, position = items.item[suffix], items.position[suffix]
-    by = np.lexsort((start, start - position, item, doc))
-    doc, item, start, position, width = doc[by], item[by], start[by], position[by], items.width[suffix][by]
-    goes_on = (np.diff(doc) == 0) & (np.diff(item) == 0) & (np.diff(start) == 1) & (np.diff(position) == 1)
-    head = np.flatnonzero(np.concatenate([[True], ~goes_on])) if len(doc) else np.zeros(0, np.int64)
-    tail = np.append(head[1:], len(doc)) - 1 if len(doc) else head
-    return counts, pd.DataFrame({"doc": doc[head], "item": item[head], "item_start": position[head], "start": start[head], "end": start[tail] + width[tail]})
+    by = np.lexsort((start, items.item[suffix], doc))
+    return counts, stretches(doc[by], start[by], suffix[by], items)
+
+
+def stretches(doc: np.ndarray, start: np.ndarray, window: np.ndarray, items: Items) -> pd.DataFrame:
+    """Joins windows found in texts, sorted by text, item and ``start``, into the longest stretches that an item has too.
+
+    A window that an item repeats was found once, at its first place there, so that repeated words don't multiply.
+    Where the next window stands elsewhere in the item, the stretch may still go on, or the next one begin earlier.
+    """
+    item, position = items.item[window], items.position[window]
+    near = (np.diff(doc) == 0) & (np.diff(item) == 0) & (np.diff(start) == 1)
+    runs = np.flatnonzero(np.concatenate([[True], ~near]))
+    jumps = np.flatnonzero(near & (np.diff(position) != 1)) + 1
+    jumpy = np.zeros(len(runs), bool)
+    jumpy[np.searchsorted(runs, jumps, "right") - 1] = True
+    ends = np.append(runs[1:], len(doc))
+    rows = [np.stack([runs, ends - 1, position[runs]], axis=1)[~jumpy]]
+    for a, b in zip(runs[jumpy].tolist(), ends[jumpy].tolist(), strict=True):
+        own = items.first[item[a]]
+        there = items.window[own : items.first[item[a] + 1] if item[a] + 1 < len(items.first) else None].tolist()
+        rows.append(np.array(followed(window[a:b].tolist(), position[a:b].tolist(), there)) + [a, a, 0])
+    head, tail, at = np.concatenate(rows).T
+    return pd.DataFrame({"doc": doc[head], "item": item[head], "item_start": at, "start": start[head], "end": start[tail] + items.width[window[tail]]})
+
+
+def followed(windows: list[int], places: list[int], there: list[int]) -> list[tuple[int, int, int]]:
+    """First and last of each stretch of ``windows`` that ``there`` has in the same order, and its place there.
+
+    ``places`` says where each window first stands in ``there``.
+    """
+    found, begin, at = [], 0, places[0]
+    for i in range(1, len(windows) + 1):
+        after = at + i - begin
+        if i < len(windows) and after < len(there) and there[after] == windows[i]:
+            continue
+        found.append((begin, i - 1, at))
+        if i < len(windows):
+            begin, at = i, places[i]
+            while begin and at and there[at - 1] == windows[begin - 1]:
+                begin, at = begin - 1, at - 1
+            while found and begin <= found[-1][0]:
+                found.pop()  # the new stretch holds it
+    return found
 
 
 def item_blocks(benchmark: DataFrame) -> Iterator[Items]:
@@ -161,7 +208,8 @@ def with_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` with ``n_words`` and ``matches``: item, and first and following word of each longest match.
 
     Null and empty texts have no words and no matches; items without words or id are
-    never found; an item that is there twice is found twice.
+    never found; an item that is there twice is found twice.  Repeated documents each get their matches.
+    Of several places where an item has the same stretch, one is named.
     """
     parts = [lookup(items) for items in item_blocks(benchmark)]
     found = docs.withColumns({f"_found_{i}": part for i, part in enumerate(parts)})
