@@ -2,17 +2,18 @@
 
 Every template is cut into runs of three words.  Winnowing keeps the smallest hash of each
 few neighbouring runs as a fingerprint; an inverted index says where in which template a
-fingerprint stands.  A document's runs that the index knows point to a template and a place,
-and only there a banded alignment compares word by word, which bears changed, missing and
-added words.
+fingerprint stands.  A document's runs that the index knows point to a template and a place.
+Where enough of them agree, a banded alignment compares word by word, which bears changed,
+missing and added words.
 
-Templates are a small list given by the caller, so the index goes to every task and
-documents are never shuffled.
+Templates are a small list given by the caller, or a table of them (``listed``), so the index
+goes to every task and documents are never shuffled.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
@@ -26,10 +27,23 @@ RUN = 3
 NEIGHBOURS = 3
 #: Least share of a template's words, in order, that make a match.
 LEAST_COVERAGE = 0.8
+#: Of so many fingerprints of a template, one must agree on the place (in a text with every fifth word changed, two in five do).
+FINGERPRINTS_A_HIT = 10
 
 WORDS = kinds(bytes(b for b in range(256) if b >= 128 or chr(b).isalnum()))
 
 
+def listed(table: DataFrame) -> dict[str, list[str]]:
+    """The texts of each license in a table with columns ``license`` and ``text``, for ``scan_licenses``.
+
+    Repeated rows count once; rows with a null are left out.  Tasks hold all of them.
+    """
+    texts = defaultdict(list)
+    for name, text in sorted(map(tuple, table.select("license", "text").dropna().distinct().collect())):
+        texts[name].append(text)
+    return dict(texts)
+
+
 class Templates:
     """Templates as word hashes, with the winnowed fingerprints of all of them."""
 
@@ -47,6 +61,8 @@ class Templates:
                 least = some[np.argmin(runs[some])]
                 index[int(runs[least])].add((template, int(first[least] - words.first[template])))
         self.index = dict(index)
+        counts = Counter(template for places in index.values() for template, _ in places)
+        self.least_hits = [-(-counts[template] // FINGERPRINTS_A_HIT) for template in range(len(named))]
         self.fingerprints = np.array(sorted(index), np.uint64)
 
 
@@ -79,17 +95,18 @@ def found_licenses(texts: list[bytes], templates: Templates, least: float) -> li
     words = Words(texts, WORDS, lower=True)
     first, runs = words.windows(RUN)
     hits = np.flatnonzero(np.isin(runs, templates.fingerprints))
-    places = defaultdict(set)
+    places = defaultdict(list)
     for at, run in zip(first[hits].tolist(), runs[hits].tolist(), strict=True):
         for template, position in templates.index[run]:
-            places[int(words.doc[at]), template].add(at - position)
+            places[int(words.doc[at]), template].append(at - position)
     matches = []
     for (doc, template), starts in places.items():
         own = templates.words[template]
         band, done = max(2, len(own) // 10), -1
         begin, end = words.first[doc], words.first[doc + 1]
-        for start in sorted(starts):
-            if start <= done:
+        starts.sort()
+        for start in sorted(set(starts)):
+            if start <= done or bisect_right(starts, start + band) - bisect_left(starts, start - band) < templates.least_hits[template]:
                 continue
             matched, a, b = align(words.hash[begin:end], own, int(start - begin), band)
             if matched >= least * len(own):
