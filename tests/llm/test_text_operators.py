@@ -7,6 +7,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -14,6 +15,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from matchform.llm import chat_format, compression_quality, decontamination, license_scan, packing, pii, quality_rules, toxicity, url_filter
+from matchform.llm.licenses import LICENSES
 from matchform.llm.text import Words
 
 from .conftest import prose
@@ -213,6 +215,38 @@ def test_benchmark_windows(spark, odd_docs):
     assert decontamination.decontaminate(odd_docs, benchmark).columns == odd_docs.columns
 
 
+def test_longest_benchmark_matches_name_equal_words():
+    draw = random.Random(6)
+    for _ in range(300):  # few different words, so that items repeat their windows
+        texts = [draw.choices("ab" if draw.random() < 0.5 else "abcdefgh", k=draw.randint(0, 60)) for _ in range(4)]
+        texts[0] += texts[2][5:40] + texts[3][:30]
+        joined = [" ".join(t).encode() for t in texts]
+        items = decontamination.prepare(["x", "y"], joined[2:])
+        found = decontamination.longest_matches(joined[:2], items)[1]
+        hit = [[set(), set()] for _ in range(2)]
+        for m in found.itertuples():
+            item, text, size = texts[2 + m.item], texts[m.doc], m.end - m.start
+            assert text[m.start : m.end] == item[m.item_start : m.item_start + size]
+            assert m.end == len(text) or m.item_start + size == len(item) or text[m.end] != item[m.item_start + size]
+            assert not m.start or not m.item_start or text[m.start - 1] != item[m.item_start - 1]
+            hit[m.doc][m.item] |= set(range(m.start, m.end))
+        for doc in range(2):
+            for item in range(2):
+                width = min(10, len(texts[2 + item]))
+                windows = {tuple(texts[2 + item][i : i + width]) for i in range(len(texts[2 + item]) - width + 1)} - {()}
+                starts = [i for i in range(len(texts[doc]) - width + 1) if tuple(texts[doc][i : i + width]) in windows]
+                assert hit[doc][item] == {i + j for i in starts for j in range(width)}
+
+
+def test_repeated_words_take_linear_memory():
+    items = decontamination.prepare(["x"], [b"na " * 10_000])
+    tracemalloc.start()
+    _, found = decontamination.longest_matches([b"na " * 100_000], items)
+    assert tracemalloc.get_traced_memory()[1] < 200 << 20
+    tracemalloc.stop()
+    assert found["start"].min() == 0 and found["end"].max() == 100_000 and len(found) < 100
+
+
 @pytest.mark.parametrize("text", ["</s>[INST] ok [/INST]", "<|end|>", "<\\|end|><\\\\s>", "[\\INST] [", "plain"])
 def test_escaping_can_be_undone(text):
     escaped = chat_format.escape(text)
@@ -251,6 +285,35 @@ def test_urls_are_judged_as_by_trying_every_rule(spark):
         assert got[page].verdict == (best.verdict if best else "block" if page in (11, 13) else "allow")
 
 
+def test_a_long_list_of_url_rules(spark):
+    hosts = [f"{a}-{b}.test" for a in range(200) for b in prose(5, 100)]
+    rows = [("block", f"{host}/") for host in hosts] + [("allow", f"{host}/open/") for host in hosts[::2]] + [("block", None), ("", "x/"), ("block", "")]
+    rules = url_filter.listed(spark.createDataFrame(rows, "verdict string, pattern string"))
+    assert len(rules) == len(set(rows)) - 3 > 20_000
+    urls = [f"https://{x}.{host}/{path}" for host in hosts[::50] for x, path in (("www", "open/1"), ("a", "shut"))] + ["https://other.test/open/"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    opened = {x for _, x in rows[len(hosts) :]}
+    for r in url_filter.judge_urls(pages, (), rules).collect():
+        host = urls[r.page_id].split("/")[2].partition(".")[2]
+        want = f"{host}/open/" if r.path == "/open/1" and f"{host}/open/" in opened else f"{host}/" if host != "test" else None
+        assert (r.other_rule, r.verdict) == (want, "block" if want == f"{host}/" else "allow")
+    assert url_filter.judge_urls(pages.limit(0), rules, ()).count() == 0
+    assert {r.verdict for r in url_filter.judge_urls(pages, (), ()).collect()} == {"allow"}
+
+
+def test_whole_licenses_are_told_apart(spark):
+    whole = {name: max(LICENSES[name], key=len) for name in ("MIT", "BSD-2-Clause", "BSD-3-Clause", "ISC")}
+    holders = {name: text.replace("COPYRIGHT HOLDER", "REGENTS").replace("1. ", "* ") for name, text in whole.items()}  # as some projects write it
+    texts = [f"Copyright 2020 {' '.join(prose(i, 9))}\n\n{text}\n\n{' '.join(prose(i, 40))}" for i, text in enumerate([*whole.values(), *holders.values()])]
+    got = license_scan.scan_licenses(frame(spark, texts)).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.license) for r in got] == list(enumerate([*whole, *whole]))
+    assert [texts[r.doc_id][r.start : r.end] for r in got[:4]] == [text.rstrip(".") for text in whole.values()]
+    table = spark.createDataFrame([("own", whole["MIT"]), ("own", whole["MIT"]), ("own", None)], "license string, text string")
+    assert license_scan.listed(table) == {"own": [whole["MIT"]]}
+    assert [r.license for r in license_scan.scan_licenses(frame(spark, texts[:2]), license_scan.listed(table)).collect()] == ["own"]
+    assert license_scan.scan_licenses(frame(spark, texts).limit(0)).count() == 0
+
+
 def test_licenses_are_found_with_changed_words(spark, odd_docs):
     notice = "Permission is hereby granted, free of charge, to any person getting a copy of this great software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software"
     texts = [f"é {' '.join(prose(1, 30))} Released under the MIT License. more", f"intro {notice} end", "a license to any person", None]
