@@ -40,6 +40,10 @@ SUBSET_COST = 2
 BLOCK_SETS = 2_000
 BLOCK_SHINGLES = 1_000_000
 LIST_CHUNK = 2_048
+#: Shingles with more than this share of all postings, and so many sets in the sample, are hot; one set in so many is looked at.
+HOT_SHARE = 1e-4
+HOT_LEAST = 50
+HOT_SAMPLE = 32
 
 #: The tasks in which a set meets the others of its cluster.
 PLACES = "array<struct<root: long, task: long, i: long, j: long>>"
@@ -122,13 +126,28 @@ def full_sets(docs: DataFrame) -> DataFrame:
     return keyed_texts(docs, "node", "places").mapInPandas(read, f"node long, shingles array<long>, places {PLACES}")
 
 
+def hot_shingles(postings: DataFrame) -> DataFrame:
+    """``shingle`` and ``about``, its number of sets, for those that would fill a task: over ``HOT_SHARE`` of all ``postings``.
+
+    Found in the postings of one set in ``HOT_SAMPLE``.  At most ``1 / HOT_SHARE`` shingles can be hot.
+    """
+    some = postings.where(F.pmod(F.xxhash64("node"), F.lit(HOT_SAMPLE)) == 0)
+    least = max(some.count() * HOT_SHARE, HOT_LEAST)
+    hot = some.groupBy("shingle").agg((F.count("*") * HOT_SAMPLE).alias("about")).where(F.col("about") > least * HOT_SAMPLE)
+    return postings.sparkSession.createDataFrame(hot.collect(), "shingle long, about long")
+
+
 def shared_postings(signed: DataFrame) -> DataFrame:
     """``node``, ``size`` and ``shared``: the posted shingles that other postings have too, rarest first.
 
-    Sets with too few of them to link are left out.
+    Sets with too few of them to link are left out.  The sets of a shingle are counted where its postings are
+    together.  Those of a hot one stay where they are: many sets have it for certain, and any number will do
+    to order it, as long as all of them see the same.
     """
     postings = signed.select("node", F.col("n_shingles").alias("size"), F.explode("first").alias("shingle"))
-    postings = postings.withColumn("sets", F.count("*").over(Window.partitionBy("shingle"))).where("sets > 1")
+    hot = F.broadcast(hot_shingles(postings))
+    counted = postings.join(hot, "shingle", "left_anti").withColumn("sets", F.count("*").over(Window.partitionBy("shingle"))).where("sets > 1")
+    postings = counted.unionByName(postings.join(hot, "shingle").withColumnRenamed("about", "sets"))
     shared = F.array_sort(F.collect_set(F.struct("sets", "shingle")))["shingle"]
     least = 2 + F.floor(F.ceil(F.col("size") * PERCENT / 100) / 20)  # sure(size)
     return postings.groupBy("node", "size").agg(shared.alias("shared")).where(F.size("shared") >= least)

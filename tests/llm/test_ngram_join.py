@@ -6,6 +6,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from matchform.llm import ngram_join
 from matchform.llm.components import components
@@ -63,6 +64,17 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, block):
     assert 20 < len({c for _, c in expected.values()}) < len(rows)
 
 
+def test_hot_shingles_change_no_group(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "HOT_SAMPLE", 2)
+    monkeypatch.setattr(ngram_join, "HOT_LEAST", 3)
+    rows = near_copies()
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    postings = ngram_join.signatures(docs).select("node", F.explode("first").alias("shingle"))
+    hot = ngram_join.hot_shingles(postings)
+    assert 0 < hot.count() < postings.select("shingle").distinct().count() / 4
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.similar_groups(docs).collect()} == by_all_pairs(rows)
+
+
 def test_odd_rows_and_empty_tables(spark, odd_docs, odd_texts):
     found = [r for r in ngram_join.similar_groups(odd_docs).collect()]
     expected = by_all_pairs(list(enumerate(odd_texts)))
