@@ -86,7 +86,9 @@ def test_odd_rows_and_empty_tables(spark, odd_docs, odd_texts):
     assert ngram_join.one_of_each_group(odd_docs.limit(0)).count() == 0
 
 
-def test_components_of_a_chain_a_star_and_a_ring(spark):
+@pytest.mark.parametrize("hub", [500, 5])
+def test_components_of_a_chain_a_star_and_a_ring(spark, monkeypatch, hub):
+    monkeypatch.setattr("matchform.llm.components.LEAST_HUB", hub)
     edges = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)] + [(200 + i, 200 + (i + 1) % 9) for i in range(9)] + [(7, 7)]
     found = dict(components(spark.createDataFrame(edges, "a long, b long")).collect())
     assert found == {**dict.fromkeys(range(41), 0), **dict.fromkeys(range(100, 130), 100), **dict.fromkeys(range(200, 209), 200)}
