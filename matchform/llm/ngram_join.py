@@ -37,7 +37,7 @@ PERCENT = 80
 #: How many list entries may be scanned at the cost of one subset key.
 SUBSET_COST = 2
 #: Sets and shingles that one task compares at a time, and lists that it lays out at once.
-BLOCK_SETS = 2_000
+BLOCK_SETS = 3_000
 BLOCK_SHINGLES = 1_000_000
 LIST_CHUNK = 2_048
 #: Shingles with more than this share of all postings, and so many sets in the sample, are hot; one set in so many is looked at.
