@@ -12,7 +12,10 @@ Two documents link when their sets of distinct five-word shingles overlap by at
     (large) sets, with far more pairs, post single shingles to inverted lists.  The boundary is
     where the pairs cost more than scanning the lists.
 4.  A key links each of its sets to one of them, not to all: that gives clusters outside which no
-    two sets can link.  Within a cluster the full sets are compared, in blocks of bounded size, by
+    two sets can link.  Passages that many texts quote can chain unrelated ones together.  Clusters too
+    large for one task therefore go through step 3 again with all their shingles, of which linked
+    sets share four in five: a common passage no longer suffices.
+5.  Within a cluster the full sets are compared, in blocks of bounded size, by
     going through the lists of their shingles.  Each block hands on who links with whom as a tree.
 """
 
@@ -24,7 +27,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchform.llm.components import components
@@ -114,7 +117,7 @@ def signatures(docs: DataFrame) -> DataFrame:
 
 
 def full_sets(docs: DataFrame) -> DataFrame:
-    """``node``, ``shingles`` and ``places`` (a column of ``docs``) of each document whose set is its ``node``."""
+    """``node``, ``shingles`` and ``places`` (a column of ``docs``) of each document, if its set is its ``node``."""
 
     def read(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in blocks(frames):
@@ -126,6 +129,12 @@ def full_sets(docs: DataFrame) -> DataFrame:
     return keyed_texts(docs, "node", "places").mapInPandas(read, f"node long, shingles array<long>, places {PLACES}")
 
 
+def stored(frame: DataFrame, path: str) -> DataFrame:
+    """``frame``, written to ``path`` and read from there."""
+    frame.write.parquet(path)
+    return frame.sparkSession.read.parquet(path)
+
+
 def hot_shingles(postings: DataFrame) -> DataFrame:
     """``shingle`` and ``about``, its number of sets, for those that would fill a task: over ``HOT_SHARE`` of all ``postings``.
 
@@ -137,20 +146,18 @@ def hot_shingles(postings: DataFrame) -> DataFrame:
     return postings.sparkSession.createDataFrame(hot.collect(), "shingle long, about long")
 
 
-def shared_postings(signed: DataFrame) -> DataFrame:
-    """``node``, ``size`` and ``shared``: the posted shingles that other postings have too, rarest first.
+def shared_postings(postings: DataFrame) -> DataFrame:
+    """``node``, ``size``, ``least`` and ``shared``: the shingles that other ``postings`` have too, rarest first.
 
-    Sets with too few of them to link are left out.  The sets of a shingle are counted where its postings are
+    Sets with fewer than ``least`` of them, which any linked set shares, are left out.  The sets of a shingle are counted where its postings are
     together.  Those of a hot one stay where they are: many sets have it for certain, and any number will do
     to order it, as long as all of them see the same.
     """
-    postings = signed.select("node", F.col("n_shingles").alias("size"), F.explode("first").alias("shingle"))
     hot = F.broadcast(hot_shingles(postings))
     counted = postings.join(hot, "shingle", "left_anti").withColumn("sets", F.count("*").over(Window.partitionBy("shingle"))).where("sets > 1")
     postings = counted.unionByName(postings.join(hot, "shingle").withColumnRenamed("about", "sets"))
     shared = F.array_sort(F.collect_set(F.struct("sets", "shingle")))["shingle"]
-    least = 2 + F.floor(F.ceil(F.col("size") * PERCENT / 100) / 20)  # sure(size)
-    return postings.groupBy("node", "size").agg(shared.alias("shared")).where(F.size("shared") >= least)
+    return postings.groupBy("node", "size", "least").agg(shared.alias("shared")).where(F.size("shared") >= F.col("least"))
 
 
 def boundary(mean_list: float) -> int:
@@ -164,15 +171,15 @@ def boundary(mean_list: float) -> int:
 def candidate_keys(sets: DataFrame, light: int) -> DataFrame:
     """``key, node, pair, heavy``: what a set must share with another one to be compared.
 
-    ``sets`` is as from ``shared_postings``.  Linked sets have ``sure(size)`` of their ``shared`` shingles in
-    common, so one of these stands among the first if at most ``sure(size) - 1`` follow, and two if one fewer.
+    ``sets`` is as from ``shared_postings``.  Linked sets have ``least`` of their ``shared`` shingles in
+    common, so one of these stands among the first if at most ``least - 1`` follow, and two if one fewer.
     """
 
     def post(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             keys, nodes, pairs, heavy = [np.zeros(0, np.int64)], [], [], []
-            for node, size, shared in zip(frame["node"], frame["size"], frame["shared"], strict=True):
-                singles = len(shared) - sure(size) + 1
+            for node, size, least, shared in zip(frame["node"], frame["size"], frame["least"], frame["shared"], strict=True):
+                singles = len(shared) - least + 1
                 made = []
                 if size <= light:
                     first = np.asarray(shared[: singles + 1], np.int64).view(np.uint64)
@@ -191,6 +198,26 @@ def candidate_keys(sets: DataFrame, light: int) -> DataFrame:
     return sets.mapInPandas(post, "key long, node long, pair boolean, heavy boolean")
 
 
+def candidate_clusters(postings: DataFrame, folder: str) -> DataFrame:
+    """``node``, ``size`` and ``root`` of the sets that may link with another: only with one of the same ``root``.
+
+    ``postings`` has a row for each ``shingle`` of a set, with its ``node`` and ``size`` and how many of them a linked set
+    has at ``least``.  Steps on the way are stored in ``folder``.
+    """
+    shared = stored(shared_postings(postings), f"{folder}/shared")
+    entries, lists = shared.select(F.explode("shared").alias("shingle")).agg(F.count("*"), F.approx_count_distinct("shingle")).first()
+    keys = stored(candidate_keys(shared, boundary(entries / max(lists, 1))), f"{folder}/keys")
+    heads = keys.groupBy("key", "pair").agg(F.min("node").alias("head"), F.max("node").alias("last"), F.max("heavy").alias("any_heavy"))
+    heads = heads.where("head <> last and (pair or any_heavy)").select("key", "pair", "head")
+    clusters = components(keys.join(heads, ["key", "pair"]).select(F.col("head").alias("a"), F.col("node").alias("b")))
+    return stored(clusters.join(shared.select("node", "size"), "node"), f"{folder}/clusters")
+
+
+def load() -> Column:
+    """How many blocks the sets of a cluster fill."""
+    return F.greatest(F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_SHINGLES)
+
+
 def links(sets: list[np.ndarray]) -> np.ndarray:
     """For each set the first one that links reach from it; diagonal overlaps don't matter."""
     count, sizes = len(sets), np.array([len(s) for s in sets])
@@ -227,8 +254,7 @@ def placed(clusters: DataFrame) -> DataFrame:
     two parts meet in one task; small clusters share a task.
     """
     shared_tasks = clusters.count() // BLOCK_SETS + 1
-    load = F.greatest(F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_SHINGLES)
-    sizes = clusters.groupBy("root").agg(F.when(load > 1, F.ceil(2 * load)).otherwise(1).alias("parts"))
+    sizes = clusters.groupBy("root").agg(F.when(load() > 1, F.ceil(2 * load())).otherwise(1).alias("parts"))
     own = F.pmod(F.xxhash64("node"), F.col("parts"))
     place = lambda task, i, j: F.struct("root", task.cast("long").alias("task"), i.cast("long").alias("i"), j.cast("long").alias("j"))
     together = F.array(place(F.pmod(F.xxhash64("root"), F.lit(shared_tasks)), F.lit(-1), F.lit(-1)))
@@ -260,25 +286,23 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     rows are copies of each other.  A row with a null ``doc_id``
     links only with equal texts.
     """
-    spark = docs.sparkSession
-    folder = run_folder(spark, "similar-groups")
-
-    def stored(frame: DataFrame, name: str) -> DataFrame:
-        frame.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
-
-    signed = stored(signatures(docs), "signatures")
+    folder = run_folder(docs.sparkSession, "similar-groups")
+    signed = stored(signatures(docs), f"{folder}/signatures")
     classes = signed.where("n_shingles > 0").groupBy("node", "check").agg(F.min("doc_id").alias("doc_id"))
-    shared = stored(shared_postings(signed), "shared")
-    postings, lists = shared.select(F.explode("shared").alias("shingle")).agg(F.count("*"), F.approx_count_distinct("shingle")).first()
 
-    keys = stored(candidate_keys(shared, boundary(postings / max(lists, 1))), "keys")
-    heads = keys.groupBy("key", "pair").agg(F.min("node").alias("head"), F.max("node").alias("last"), F.max("heavy").alias("any_heavy"))
-    heads = heads.where("head <> last and (pair or any_heavy)").select("key", "pair", "head")
-    clusters = components(keys.join(heads, ["key", "pair"]).select(F.col("head").alias("a"), F.col("node").alias("b")))
-    clusters = stored(clusters.join(shared.select("node", "size"), "node"), "clusters")
-    again = stored(classes.join(placed(clusters), "node").select("doc_id", "node", "places"), "again")
-    groups = components(verified(full_sets(keyed_texts(docs).join(small_side(again), "doc_id"))))
+    def sets_of(placed: DataFrame, name: str) -> DataFrame:
+        again = stored(classes.join(placed, "node").select("doc_id", "node", "places"), f"{folder}/{name}")
+        return full_sets(keyed_texts(docs).join(small_side(again), "doc_id"))
+
+    least = 2 + F.floor(F.ceil(F.col("n_shingles") * PERCENT / 100) / 20)  # sure(size)
+    first = signed.select("node", F.col("n_shingles").alias("size"), least.alias("least"), F.explode("first").alias("shingle"))
+    clusters = candidate_clusters(first, f"{folder}/first")
+    large = clusters.groupBy("root").agg(load().alias("load")).where("load > 1").select("root")
+    chained = sets_of(clusters.join(large, "root", "left_semi").select("node", F.array().cast(PLACES).alias("places")), "chained")
+    size = F.size("shingles").cast("long")
+    every = chained.select("node", size.alias("size"), F.ceil(size * PERCENT / 100).alias("least"), F.explode("shingles").alias("shingle"))
+    clusters = clusters.join(large, "root", "left_anti").unionByName(candidate_clusters(every, f"{folder}/every"))
+    groups = components(verified(sets_of(placed(clusters), "compared")))
 
     nodes = classes.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     named = nodes.groupBy("root").agg(F.min("doc_id").alias("component_id"))
