@@ -92,3 +92,16 @@ def test_components_of_a_chain_a_star_and_a_ring(spark, monkeypatch, hub):
     edges = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)] + [(200 + i, 200 + (i + 1) % 9) for i in range(9)] + [(7, 7)]
     found = dict(components(spark.createDataFrame(edges, "a long, b long")).collect())
     assert found == {**dict.fromkeys(range(41), 0), **dict.fromkeys(range(100, 130), 100), **dict.fromkeys(range(200, 209), 200)}
+
+
+def test_a_common_passage_chains_no_texts(spark, monkeypatch):
+    """Texts around one passage are first taken for one cluster, and none of them is compared in the end."""
+    monkeypatch.setattr(ngram_join, "BLOCK_SETS", 20)
+    compared = []
+    placed = ngram_join.placed
+    monkeypatch.setattr(ngram_join, "placed", lambda clusters: compared.append(clusters.count()) or placed(clusters))
+    passage = prose(99, 60)
+    rows = [(i, " ".join(passage + prose(500 + i, 60))) for i in range(60)]
+    found = ngram_join.similar_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i for i, _ in rows}
+    assert compared == [0]
