@@ -11,6 +11,8 @@ from matchform.plans.workspace import checkpoint_root
 #: A hub has more edges than one in so many of all; there are at most twice as many hubs.
 MOST_HUBS = 1_000
 LEAST_HUB = 500
+#: Edges for which a task of their own pays; every task leaves files behind in each round.
+TASK_EDGES = 10_000
 
 
 def with_root(edges: DataFrame, least: DataFrame, most: int) -> DataFrame:
@@ -38,5 +40,5 @@ def components(edges: DataFrame) -> DataFrame:
         larger = with_root(both.where("b > a"), least, max(now[0] // MOST_HUBS, LEAST_HUB)).select(F.col("b").alias("a"), F.col("root").alias("b")).distinct()
         least = larger.groupBy("a").agg(F.min("b").alias("root"))
         smaller = larger.join(least, "a").select(F.when(F.col("b") == F.col("root"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("root").alias("b"))
-        at = smaller.distinct().checkpoint()
+        at = smaller.distinct().coalesce(now[0] // TASK_EDGES + 1).checkpoint()
     return at.select(F.col("a").alias("node"), F.col("b").alias("root")).union(at.select("b", "b").distinct())
