@@ -179,3 +179,21 @@ def test_ball_tables_from_compacted_copy(spark, data_root, tmp_path):
         assert _rows(from_copy) == _rows(build(docs)), build.__name__
     for build in map_only:
         assert "Exchange" not in _plan(build(copy, already_current=True)), build.__name__
+
+
+def test_readers_of_the_compacted_copy_skip_row_groups_without_their_match(spark, tmp_path):
+    tables = jobs.Tables(str(tmp_path / "t"))
+    rows = [landed(match, info(), TWO) for match in ["c", "a", "e"]]
+    jobs.compact(spark, frame(spark, rows).coalesce(1), tables)
+    for match, read in [("b", 0), ("c", 3)]:  # "b" lies between the ids of the only row group
+        found = jobs.stored(spark, tables, jobs.DOCUMENTS).where(F.col("match_id") == match).select("path")
+        assert len(found.collect()) == (read > 0)
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().apply(0)
+        assert scan.metrics().apply("numOutputRows").value() == read
+
+
+def test_compaction_does_not_sort_nested_documents(spark, tmp_path, monkeypatch):
+    plans = []
+    monkeypatch.setattr(store, "write_snapshot", lambda df, *a, _write=store.write_snapshot, **k: plans.append(_plan(df)) or _write(df, *a, **k))
+    jobs.compact(spark, frame(spark, [landed("a", info(), TWO)]), jobs.Tables(str(tmp_path / "t")))
+    assert len(plans) == 1 and "Sort [" not in plans[0]
