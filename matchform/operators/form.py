@@ -614,8 +614,8 @@ def refreshed_sums(
     window then sums the seed and the rows from ``since`` on, and
     ``S_p + x_p`` decays from ``p``'s date exactly as the matches it stands
     for would.  The work grows with the changed suffix, not the history.
-    ``since`` is one row per team; the joins with it and with the seeds are
-    left to the runtime planner, which broadcasts them at their measured size.
+    ``since`` is one row per team, which the caller may broadcast; the seeds meet their own
+    measures by a shuffle, as these grow with the matches and should not pass through the driver.
     """
     key = F.struct("start_date", "match_id")
     rows = (
@@ -631,7 +631,7 @@ def refreshed_sums(
     own = measure_rows_with_match(base).select(
         "match_id", "team", *[F.col(m).alias(f"_own_{m}") for m in MEASURES]
     )
-    seeds = last.join(own, ["match_id", "team"]).select(
+    seeds = last.join(own.hint("merge"), ["match_id", "team"]).select(
         "match_id",
         "start_date",
         *[F.lit(None).alias(c) for c in ("team_0", "team_1", "home_adv_0", "result", "side")],

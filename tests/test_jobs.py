@@ -197,3 +197,8 @@ def test_compaction_does_not_sort_nested_documents(spark, tmp_path, monkeypatch)
     monkeypatch.setattr(store, "write_snapshot", lambda df, *a, _write=store.write_snapshot, **k: plans.append(_plan(df)) or _write(df, *a, **k))
     jobs.compact(spark, frame(spark, [landed("a", info(), TWO)]), jobs.Tables(str(tmp_path / "t")))
     assert len(plans) == 1 and "Sort [" not in plans[0]
+
+
+def test_versions_are_compared_without_a_broadcast(spark):
+    rows = spark.createDataFrame([("a", T0, "a.json")], "match_id string, received_at timestamp_ntz, path string")
+    assert "Broadcast" not in _plan(jobs.newer_versions(rows, rows))
