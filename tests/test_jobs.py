@@ -202,3 +202,14 @@ def test_compaction_does_not_sort_nested_documents(spark, tmp_path, monkeypatch)
 def test_versions_are_compared_without_a_broadcast(spark):
     rows = spark.createDataFrame([("a", T0, "a.json")], "match_id string, received_at timestamp_ntz, path string")
     assert "Broadcast" not in _plan(jobs.newer_versions(rows, rows))
+
+
+def test_counting_arrivals_does_not_read_innings(spark, tmp_path):
+    frame(spark, [landed("a", info(), TWO), landed("b", None, None)]).write.parquet(str(tmp_path / "landing" / "drop"))
+    tables = jobs.Tables(str(tmp_path / "t"))
+    stream = streaming.read_landed(spark, str(tmp_path / "landing" / "*"), files_per_batch=100)
+    query = streaming.count_arrivals(stream, tables, str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    plan = query._jsq.explainInternal(False)
+    assert "ReadSchema" in plan and "innings" not in plan
+    assert sum(r.malformed for r in streaming.arrivals(spark, tables).collect()) == 1
