@@ -1,7 +1,7 @@
 """Words, hashes and word windows of whole texts, for functions that run inside tasks.
 
 Texts arrive as UTF-8 bytes (Spark's ``binary``), so a word is a run of bytes and
-nothing is decoded.  A task joins a megabyte of texts and finds and hashes all
+nothing is decoded.  A task joins a quarter of a megabyte of texts, whose arrays stay small beside it, and finds and hashes all
 their words with array operations.  A hash is a 64-bit number that depends on the
 word alone: it is the same in every task, executor and run.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Bytes of text that a task works on in one go (a single longer text still goes through whole).
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _LONG_WORD = 256
