@@ -150,12 +150,12 @@ def shared_postings(postings: DataFrame) -> DataFrame:
     """``node``, ``size``, ``least`` and ``shared``: the shingles that other ``postings`` have too, rarest first.
 
     Sets with fewer than ``least`` of them, which any linked set shares, are left out.  The sets of a shingle are counted where its postings are
-    together.  Those of a hot one stay where they are: many sets have it for certain, and any number will do
+    together.  Those of a hot one are spread over the tasks instead: many sets have it for certain, and any number will do
     to order it, as long as all of them see the same.
     """
-    hot = F.broadcast(hot_shingles(postings))
-    counted = postings.join(hot, "shingle", "left_anti").withColumn("sets", F.count("*").over(Window.partitionBy("shingle"))).where("sets > 1")
-    postings = counted.unionByName(postings.join(hot, "shingle").withColumnRenamed("about", "sets"))
+    marked = postings.join(F.broadcast(hot_shingles(postings)), "shingle", "left")
+    together = Window.partitionBy("shingle", F.when(F.col("about").isNotNull(), F.col("node")))
+    postings = marked.withColumn("sets", F.coalesce("about", F.count("*").over(together))).where("sets > 1")
     shared = F.array_sort(F.collect_set(F.struct("sets", "shingle")))["shingle"]
     return postings.groupBy("node", "size", "least").agg(shared.alias("shared")).where(F.size("shared") >= F.col("least"))
 
