@@ -140,3 +140,16 @@ def test_the_pipeline_packs_clean_documents(spark, folder, texts, vocabularies):
         assert ids[-1] == 1
         if not pii.proposals(texts[doc_id]):  # nothing to redact
             assert ids[:-1] == own.encode(texts[doc_id], add_special_tokens=False).ids
+
+
+def test_long_texts_reach_python_workers_in_small_batches(spark, vocabularies):
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    docs = spark.range(0, 60, numPartitions=1).selectExpr("id doc_id", "repeat('word ', 20000) text")
+    corpus_pipeline.pack_sequences(spark, docs, "")
+
+    def sizes(frames):
+        for frame in frames:
+            yield frame.assign(size=frame["text"].str.len().sum())[["size"]]
+
+    got = [r["size"] for r in docs.mapInPandas(sizes, "size long").collect()]
+    assert len(got) == 60 and max(got) <= 1_200_000
